@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import ranking, windows
 from eventide.operators.scan import Scan, ordered_scan
+from eventide.plans.behavior import BEHAVIOR_CTES
 from eventide.sources.feeds import activity_rejects, activity_rows, read_table
 
 
@@ -26,11 +27,11 @@ def activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_rows(_raw(spark, data_dir))
 
 
-# Reference SQL: the valid activity lines.
-ACTIVITY_ROWS_SQL = """
-WITH sp AS (SELECT seq, received_at, string_split(line, ',') AS p FROM activity_lines),
+# Reference SQL: common table expressions ending in ``act``, the valid activity lines.
+ACTIVITY_CTES = """
+asp AS (SELECT seq, received_at, string_split(line, ',') AS p FROM activity_lines),
 tr AS (SELECT seq, received_at, len(p) AS n, trim(p[1]) AS a, trim(p[2]) AS u,
-              trim(p[3]) AS m FROM sp),
+              trim(p[3]) AS m FROM asp),
 act AS (
   SELECT seq, received_at, TRY_CAST(a AS INTEGER) AS act_id, TRY_CAST(u AS INTEGER) AS user_id,
          TRY_CAST(m AS INTEGER) AS amount
@@ -39,6 +40,7 @@ act AS (
     AND regexp_full_match(m, '[+-]?[0-9]+') AND TRY_CAST(a AS INTEGER) IS NOT NULL
     AND TRY_CAST(u AS INTEGER) IS NOT NULL AND TRY_CAST(m AS INTEGER) IS NOT NULL)
 """
+ACTIVITY_ROWS_SQL = "WITH " + ACTIVITY_CTES
 
 
 # ------------------------------------------------------- running results
@@ -354,3 +356,11 @@ def connect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         b, lambda d: d.select(F.lit("behavior").alias("source"), "topic_partition",
                               F.col("record_offset").alias("ref"),
                               (F.col("behavior") == "refund").alias("alert")))
+
+
+CONNECT_ALERTS_SQL = "WITH " + ACTIVITY_CTES + ", " + BEHAVIOR_CTES + """
+SELECT 'activity' AS source, CAST(NULL AS INTEGER) AS topic_partition, seq AS ref,
+       amount > 400 AS alert FROM act
+UNION ALL
+SELECT 'behavior', topic_partition, record_offset, behavior = 'refund' FROM beh
+"""

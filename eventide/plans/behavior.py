@@ -27,21 +27,22 @@ def behaviors(spark: SparkSession, data_dir: str, dedup: bool = True) -> DataFra
     return behavior_rows(_raw(spark, data_dir), dedup=dedup)
 
 
-# Reference SQL: the valid behavior rows, each record once.
-BEHAVIOR_ROWS_SQL = r"""
-WITH raw AS (SELECT DISTINCT ON (topic_partition, record_offset) * FROM behavior_feed),
-m AS (SELECT *, regexp_extract(value, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$',
-                               ['f0', 'f1']) AS f FROM raw),
-u AS (SELECT *, CASE WHEN starts_with(f.f0, '"') THEN replace(f.f0[2:-2], '""', '"')
+# Reference SQL: common table expressions ending in ``beh``, the valid behavior rows.
+BEHAVIOR_CTES = r"""
+braw AS (SELECT DISTINCT ON (topic_partition, record_offset) * FROM behavior_feed),
+bm AS (SELECT *, regexp_extract(value, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$',
+                               ['f0', 'f1']) AS f FROM braw),
+bu AS (SELECT *, CASE WHEN starts_with(f.f0, '"') THEN replace(f.f0[2:-2], '""', '"')
                      ELSE f.f0 END AS s0,
                 CASE WHEN starts_with(f.f1, '"') THEN replace(f.f1[2:-2], '""', '"')
-                     ELSE f.f1 END AS s1 FROM m
+                     ELSE f.f1 END AS s1 FROM bm
       WHERE regexp_full_match(value, '("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)')),
 beh AS (SELECT topic_partition, record_offset, record_time,
                TRY_CAST(trim(s0) AS BIGINT) AS user_id, s1 AS behavior
-        FROM u WHERE regexp_full_match(s0, '\s*[+-]?[0-9]+\s*')
+        FROM bu WHERE regexp_full_match(s0, '\s*[+-]?[0-9]+\s*')
           AND TRY_CAST(trim(s0) AS BIGINT) IS NOT NULL AND s1 <> '')
 """
+BEHAVIOR_ROWS_SQL = "WITH " + BEHAVIOR_CTES
 
 
 # ------------------------------------------------------------- metrics

@@ -9,7 +9,7 @@ also drops redelivered copies inside its single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import text
@@ -17,6 +17,7 @@ from eventide.operators import windows
 from eventide.operators.lateness import LATE, ON_TIME, TOO_LATE, lateness, with_watermark
 from eventide.operators.scan import Scan, ordered_scan
 from eventide.operators.sessions import session_summary
+from eventide.plans.behavior import BEHAVIOR_CTES
 from eventide.sources.feeds import (ARRIVAL_ORDER, behavior_rows, chat_parse_status, chat_rows,
                                     once_per_record, read_table)
 
@@ -32,17 +33,18 @@ def chats(spark: SparkSession, data_dir: str, dedup: bool = True) -> DataFrame:
     return chat_rows(_raw(spark, data_dir), dedup=dedup)
 
 
-# Reference SQL: the valid chat rows, each record once.
-CHAT_ROWS_SQL = """
-WITH raw AS (SELECT DISTINCT ON (topic_partition, record_offset) * FROM chat_feed),
-sp AS (SELECT *, string_split(value, ':') AS parts FROM raw),
+# Reference SQL: common table expressions ending in ``chat``, the valid chat rows.
+CHAT_CTES = """
+craw AS (SELECT DISTINCT ON (topic_partition, record_offset) * FROM chat_feed),
+csp AS (SELECT *, string_split(value, ':') AS parts FROM craw),
 chat AS (
   SELECT topic_partition, record_offset, record_time, parts[1] AS "user",
          parts[2] AS message, make_timestamp(TRY_CAST(parts[3] AS BIGINT) * 1000) AS ts
-  FROM sp
+  FROM csp
   WHERE value <> '' AND len(parts) = 3 AND parts[1] <> ''
     AND regexp_full_match(parts[3], '[0-9]+'))
 """
+CHAT_ROWS_SQL = "WITH " + CHAT_CTES
 
 _WM = ("max(epoch_us(ts)) OVER (ORDER BY record_time, topic_partition, record_offset "
        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
@@ -549,3 +551,103 @@ def union_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("behavior").alias("source"), F.col("user_id").cast("string").alias("user"),
         F.col("record_time").alias("event_time"), F.col("behavior").alias("detail"))
     return c.unionByName(b)
+
+
+UNION_USER_EVENTS_SQL = "WITH " + CHAT_CTES + ", " + BEHAVIOR_CTES + """
+SELECT 'chat' AS source, "user", ts AS event_time, message AS detail FROM chat
+UNION ALL
+SELECT 'behavior', CAST(user_id AS VARCHAR), make_timestamp(epoch_us(record_time)), behavior
+FROM beh
+"""
+
+
+# ------------------------------------------------------------ encryption
+
+def encrypt_values(records: DataFrame, key: Column) -> DataFrame:
+    """``topic_partition, record_offset`` and the value as AES-GCM ciphertext in
+    base64 without line breaks. ``aes_encrypt`` raises on a bad key, so a failed
+    encryption fails the job instead of writing plaintext."""
+    b64 = F.regexp_replace(F.base64(F.aes_encrypt(F.col("value"), key, F.lit("GCM"))),
+                           r"[\r\n]", "")
+    return records.select("topic_partition", "record_offset", b64.alias("cipher"))
+
+
+def write_encrypted(records: DataFrame, key: Column, path: str) -> None:
+    """Write one line ``partition<TAB>offset<TAB>base64 ciphertext`` per record."""
+    e = encrypt_values(records, key)
+    (e.select(F.concat_ws("\t", F.col("topic_partition").cast("string"),
+                          F.col("record_offset").cast("string"), "cipher").alias("value"))
+     .write.mode("overwrite").text(path))
+
+
+def read_encrypted(spark: SparkSession, path: str, key: Column) -> DataFrame:
+    """Read the lines back and decrypt them; a line that fails gives a null value."""
+    parts = F.split(F.col("value"), "\t", 3)
+    plain = F.try_aes_decrypt(F.try_to_binary(F.get(parts, 2), F.lit("base64")), key,
+                              F.lit("GCM"))
+    return spark.read.text(path).select(
+        F.get(parts, 0).cast("int").alias("topic_partition"),
+        F.get(parts, 1).cast("bigint").alias("record_offset"),
+        plain.cast("string").alias("value"))
+
+
+def encrypted_relay_job(spark: SparkSession, data_dir: str, key_hex: str | None = None) -> DataFrame:
+    """Encrypt every chat value under a 128-bit key, write the lines, read them
+    back and decrypt them.
+
+    The key comes from the argument, else from the session setting
+    ``eventide.relay.key`` (hex), else a fresh random key for this run.
+    """
+    import os
+    from eventide.session import work_dir
+    key_hex = key_hex or spark.conf.get("eventide.relay.key", None) or os.urandom(16).hex()
+    key = F.unhex(F.lit(key_hex))
+    out = work_dir(spark, "encrypted-relay") + "/lines"
+    write_encrypted(once_per_record(_raw(spark, data_dir)), key, out)
+    return read_encrypted(spark, out, key)
+
+
+ENCRYPTED_RELAY_JOB_SQL = """
+SELECT DISTINCT ON (topic_partition, record_offset) topic_partition, record_offset, value
+FROM chat_feed
+"""
+
+
+# ------------------------------------------------------- user callbacks
+
+def _word_rows(rec: dict, state: dict):
+    """Callback of ``row_callback_process``: one output row per word of a message."""
+    state["rows"] += 1
+    for w in str(rec["message"]).split():
+        yield (rec["topic_partition"], rec["record_offset"], state["task"], w)
+
+
+def _task_state(task: int) -> dict:
+    return {"task": task, "rows": 0}
+
+
+def row_callback_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a per-row callback with per-task setup and teardown over the chat
+    messages, emitting one row per word with the index of the task that made it."""
+    from eventide.operators.dataflow import process_rows
+    c = chats(spark, data_dir).select("topic_partition", "record_offset", "message")
+    return process_rows(c, _word_rows,
+                        "topic_partition int, record_offset bigint, task int, word string",
+                        setup=_task_state)
+
+
+def _count_for_key(key, pdf):
+    import pandas as pd
+    return pd.DataFrame({"word": [key[0]], "n": [int(pdf["n"].sum())]})
+
+
+def keyed_callback_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a key-aware callback over chat words keyed by word; it reads its
+    current key and passes the ``(word, count)`` pair on.
+
+    Words are counted by Spark first (map-side partial counts), so a very
+    frequent word reaches its callback as one row, not as all its occurrences.
+    """
+    from eventide.operators.dataflow import process_keyed
+    counts = word_counts(chats(spark, data_dir))
+    return process_keyed(counts, ["word"], _count_for_key, "word string, n bigint")
