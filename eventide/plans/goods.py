@@ -80,7 +80,7 @@ def top_category_names_per_window(spark: SparkSession, data_dir: str) -> DataFra
 
 
 TOP_CATEGORY_NAMES_PER_WINDOW_SQL = f"""
-WITH names AS (SELECT type, arg_max(tname, ts) AS tname FROM goods_types GROUP BY type),
+WITH names AS (SELECT type, max({{'ts': ts, 'n': tname}}).n AS tname FROM goods_types GROUP BY type),
 g AS (
   SELECT {_wstart('p.ts', 5)} AS window_start, p.type, sum(p.price) AS total
   FROM goods_prices p WHERE p.price IS NOT NULL AND p.type IN (SELECT type FROM names)
