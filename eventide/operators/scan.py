@@ -37,6 +37,11 @@ Kinds of scan (``Scan.kind``):
 ``next_nonnull``         first non-null ``col`` strictly after this row
 ``argmax``               running maximum of ``col`` and the ``payload`` columns of
                          the earliest row holding it
+``session``              gap sessions over ``col`` (a time in microseconds, and the
+                         first order column): the start of the row's session and,
+                         as ``<name>_pos``, the row's position in it. A new session
+                         starts when the gap to the previous row exceeds ``gap``
+                         (or reaches it, with ``strict=False``)
 
 Numeric inputs are treated as 64-bit integers (timestamps should be passed as
 ``unix_micros``); other inputs as strings.
@@ -55,7 +60,7 @@ from pyspark.sql import types as T
 
 LONG_MIN = -(2 ** 63)
 _KINDS = {"count", "sum", "max", "max_excl", "first", "prev", "next", "lag",
-          "last_nonnull", "last_nonnull_excl", "next_nonnull", "argmax"}
+          "last_nonnull", "last_nonnull_excl", "next_nonnull", "argmax", "session"}
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,8 @@ class Scan:
     col: str | None = None
     payload: tuple = field(default_factory=tuple)
     k: int = 1
+    gap: int = 0
+    strict: bool = True
 
     def __post_init__(self):
         if self.kind not in _KINDS:
@@ -148,6 +155,10 @@ def _local(c: _Cols, s: Scan) -> dict[str, np.ndarray]:
         for p in s.payload:
             out[f"{s.name}_{p}"] = c.pdf[p].to_numpy()[h]
         return out
+    if s.kind == "session":
+        new = _session_breaks(v, start, s)
+        m = np.maximum.accumulate(np.where(new, pos, -1))
+        return {s.name: v[m], f"{s.name}_pos": (pos - m + 1).astype(np.int64)}
     if s.kind == "first":
         return {s.name: v[gstart]}
     if s.kind == "prev":
@@ -168,8 +179,26 @@ def _local(c: _Cols, s: Scan) -> dict[str, np.ndarray]:
     raise ValueError(s.kind)
 
 
+def _session_breaks(v: np.ndarray, start: np.ndarray, s: Scan) -> np.ndarray:
+    """Rows that start a new local session (every group start does)."""
+    v = v.astype(np.int64)
+    new = start.copy()
+    if len(v) > 1:
+        d = v[1:] - v[:-1]
+        new[1:] |= (d > s.gap) if s.strict else (d >= s.gap)
+    return new
+
+
 def _summary(v_slice: np.ndarray, pdf_slice: pd.DataFrame, s: Scan) -> dict:
     """Fields a neighbour partition needs about one key's rows here."""
+    if s.kind == "session":
+        st = np.zeros(len(v_slice), dtype=bool)
+        st[0] = True
+        new = _session_breaks(v_slice, st, s)
+        last_new = int(np.flatnonzero(new)[-1])
+        return {"first": int(v_slice[0]), "last": int(v_slice[-1]),
+                "lstart": int(v_slice[last_new]), "ntail": len(v_slice) - last_new,
+                "brk": int(new[1:].any())}
     if s.kind == "count":
         return {"cnt": len(pdf_slice)}
     if s.kind == "sum":
@@ -218,6 +247,9 @@ def _field_types(s: Scan, schema: T.StructType) -> dict[str, T.DataType]:
     vt = schema[s.col].dataType if s.col else T.LongType()
     if s.kind == "count":
         return {"cnt": T.LongType()}
+    if s.kind == "session":
+        return {f: T.LongType() for f in ("first", "last", "lstart", "ntail", "brk",
+                                          "cmax", "cstart", "ccnt")}
     if s.kind == "sum":
         return {"sum": T.LongType()}
     if s.kind in ("max", "max_excl"):
@@ -247,6 +279,8 @@ def _out_types(s: Scan, schema: T.StructType) -> dict[str, T.DataType]:
     vt = schema[s.col].dataType if s.col else T.LongType()
     if s.kind in ("count", "sum", "max", "max_excl"):
         return {s.name: T.LongType()}
+    if s.kind == "session":
+        return {s.name: T.LongType(), f"{s.name}_pos": T.LongType()}
     if s.kind == "argmax":
         d = {s.name: T.LongType()}
         d.update({f"{s.name}_{p}": schema[p].dataType for p in s.payload})
@@ -261,20 +295,47 @@ def _is_int_type(dt: T.DataType) -> bool:
 
 
 def _bucket_bounds(work: DataFrame, cols: list[str], n: int, seed: int = 7) -> list[tuple]:
-    """``n - 1`` quantile bounds of ``cols`` from a sample of about ``30 n`` rows."""
-    total = work.count()
-    if total == 0 or n <= 1:
+    """``n - 1`` approximate quantile bounds of ``cols`` from one sampling pass.
+
+    Every input partition keeps a uniform reservoir of ``k`` rows (random
+    priorities, ``O(k)`` memory) and reports its row count; the driver collects
+    at most ``k`` rows per input partition and picks weighted quantiles. The
+    bounds only balance the buckets; results do not depend on them.
+    """
+    if n <= 1:
         return []
-    frac = min(1.0, 30.0 * n / total)
-    rows = [tuple(r) for r in work.select(*cols).sample(False, frac, seed).collect()]
-    rows.sort(key=lambda r: tuple((v is not None, v if v is not None else "") for v in r))
+    spark = work.sparkSession
+    k = max(16, -(-30 * n // max(1, spark.sparkContext.defaultParallelism)))
+    schema = T.StructType([work.schema[c] for c in cols] + [T.StructField("_w", T.DoubleType())])
+
+    def reservoir(it):
+        rng = np.random.default_rng(seed)
+        keep, total = None, 0
+        for pdf in it:
+            if not len(pdf):
+                continue
+            total += len(pdf)
+            pdf = pdf.assign(_pr=rng.random(len(pdf)))
+            keep = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
+            if len(keep) > k:
+                keep = keep.nsmallest(k, "_pr")
+        if keep is not None:
+            yield keep.drop(columns="_pr").assign(_w=float(total) / len(keep))
+
+    rows = work.select(*cols).mapInPandas(reservoir, schema).collect()
     if not rows:
         return []
-    bounds = []
-    for i in range(1, n):
-        b = rows[min(len(rows) - 1, (i * len(rows)) // n)]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
+    keyed = sorted(((tuple(r[c] for c in cols), r["_w"]) for r in rows),
+                   key=lambda kw: tuple((v is not None, v if v is not None else "")
+                                        for v in kw[0]))
+    total = sum(w for _, w in keyed)
+    bounds, acc, i = [], 0.0, 1
+    for key, w in keyed:
+        acc += w
+        while i < n and acc >= i * total / n:
+            if not bounds or key != bounds[-1]:
+                bounds.append(key)
+            i += 1
     return bounds
 
 
@@ -487,7 +548,21 @@ def _fold_rows(pdf: pd.DataFrame, gkeys: list[str], scans: list[Scan]) -> list[d
         before, after = pdf.iloc[:r], pdf.iloc[r + 1:]
         for i, s in enumerate(scans):
             p, q = f"s{i}_", f"c{i}_"
-            if s.kind == "count":
+            if s.kind == "session":
+                state = None
+                for t in range(r):
+                    b = before.iloc[t]
+                    first, last = int(b[p + "first"]), int(b[p + "last"])
+                    cont = state is not None and not (
+                        (first - state[0] > s.gap) if s.strict else (first - state[0] >= s.gap))
+                    if cont and not int(b[p + "brk"]):
+                        state = (max(state[0], last), state[1], state[2] + int(b[p + "ntail"]))
+                    else:
+                        mx = last if state is None else max(state[0], last)
+                        state = (mx, int(b[p + "lstart"]), int(b[p + "ntail"]))
+                if state is not None:
+                    row[q + "cmax"], row[q + "cstart"], row[q + "ccnt"] = state
+            elif s.kind == "count":
                 row[q + "cnt"] = int(before[p + "cnt"].sum())
             elif s.kind == "sum":
                 row[q + "sum"] = int(before[p + "sum"].sum())
@@ -529,6 +604,19 @@ def _apply(c: _Cols, pdf: pd.DataFrame, s: Scan, q: str, lhas, rhas) -> dict:
     """Local scan of one partition with the carries from its neighbours applied."""
     loc = _local(c, s)
     o = loc[s.name]
+    if s.kind == "session":
+        v = c.pdf[s.col].to_numpy().astype(np.int64)
+        cmax = pdf[q + "cmax"].to_numpy()
+        gap = v[c.gstart] - cmax
+        cont = lhas & ~((gap > s.gap) if s.strict else (gap >= s.gap))
+        new = _session_breaks(v, c.start, s)
+        m = np.maximum.accumulate(np.where(new, c.pos, -1))
+        first_sess = cont & (m == c.gstart)
+        o = np.where(first_sess, pdf[q + "cstart"].to_numpy(), o)
+        loc[f"{s.name}_pos"] = np.where(first_sess, pdf[q + "ccnt"].to_numpy() + (c.pos - c.gstart + 1),
+                                        loc[f"{s.name}_pos"])
+        loc[s.name] = o
+        return loc
     if s.kind in ("count", "sum"):
         f = "cnt" if s.kind == "count" else "sum"
         o = o + np.where(lhas, pdf[q + f].to_numpy(), 0)

@@ -1,9 +1,9 @@
 """Gap sessions: a session ends when the next event is more than ``gap`` later.
 
-Events exactly ``gap`` apart stay together. Sessions are found with two ordered
-scans (the previous time of the key, then the start of the latest session), so
-a key with very many events, or the unkeyed stream as a whole, is processed by
-many tasks instead of one window partition.
+Events exactly ``gap`` apart stay together. Sessions are found with one ordered
+scan whose carries join sessions across bucket edges, so a key with very many
+events, or the unkeyed stream as a whole, is processed by many tasks instead of
+one window partition.
 """
 
 from __future__ import annotations
@@ -18,17 +18,11 @@ from eventide.operators.scan import Scan, ordered_scan
 
 def assign_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_s: float,
                     start_col: str = "session_start") -> DataFrame:
-    """Add the start time of each row's session (per ``keys``)."""
+    """Add the start time of each row's session (per ``keys``) in one ordered scan."""
     gap_us = int(gap_s * 1_000_000)
-    keys = list(keys)
-    s1 = ordered_scan(df, keys, [time_col], [Scan("_prev_us", "max_excl", time_col)])
-    t_us = F.unix_micros(F.col(time_col))
-    s1 = s1.withColumn("_new", F.col("_prev_us").isNull() | (t_us - F.col("_prev_us") > gap_us))
-    s1 = s1.withColumns({"_nn": F.when(F.col("_new"), 0).otherwise(1),
-                         "_new_us": F.when(F.col("_new"), t_us)})
-    s2 = ordered_scan(s1, keys, [time_col, "_nn"], [Scan("_start_us", "last_nonnull", "_new_us")])
-    return (s2.withColumn(start_col, F.timestamp_micros("_start_us"))
-            .drop("_prev_us", "_new", "_nn", "_new_us", "_start_us"))
+    s = ordered_scan(df, list(keys), [time_col],
+                     [Scan("_sess", "session", time_col, gap=gap_us, strict=True)])
+    return s.withColumn(start_col, F.timestamp_micros("_sess")).drop("_sess", "_sess_pos")
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_s: float) -> DataFrame:

@@ -115,14 +115,10 @@ def chat_idle_reset_counter(spark: SparkSession, data_dir: str, ttl_s: int = 10)
     more starts again at one.
     """
     c = chats(spark, data_dir, dedup=False)
-    s1 = ordered_scan(c, ["user"], ORDER,
-                      [Scan("_rn", "count"), Scan("_prev_us", "prev", "record_time")], dedup=True)
-    gap = F.unix_micros("record_time") - F.col("_prev_us")
-    reset = F.col("_prev_us").isNull() | (gap >= ttl_s * 1_000_000)
-    s1 = s1.withColumn("_reset_rn", F.when(reset, F.col("_rn")))
-    s2 = ordered_scan(s1, ["user"], ORDER, [Scan("_last_reset", "last_nonnull", "_reset_rn")])
-    return s2.select("topic_partition", "record_offset", "user",
-                     (F.col("_rn") - F.col("_last_reset") + 1).alias("count"))
+    s = ordered_scan(c, ["user"], ORDER,
+                     [Scan("_s", "session", "record_time", gap=ttl_s * 1_000_000, strict=False)],
+                     dedup=True)
+    return s.select("topic_partition", "record_offset", "user", F.col("_s_pos").alias("count"))
 
 
 CHAT_IDLE_RESET_COUNTER_SQL = CHAT_ROWS_SQL + """,
