@@ -35,6 +35,7 @@ Kinds of scan (``Scan.kind``):
 ``lag``                  ``col`` of the row ``k`` places before
 ``last_nonnull``         latest non-null ``col`` up to this row (``_excl``: before it)
 ``next_nonnull``         first non-null ``col`` strictly after this row
+``min``                  running minimum of ``col`` (a running maximum of ``-col``)
 ``argmax``               running maximum of ``col`` and the ``payload`` columns of
                          the earliest row holding it
 ``session``              gap sessions over ``col`` (a time in microseconds, and the
@@ -59,7 +60,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LONG_MIN = -(2 ** 63)
-_KINDS = {"count", "sum", "max", "max_excl", "first", "prev", "next", "lag",
+_KINDS = {"count", "sum", "max", "max_excl", "min", "first", "prev", "next", "lag",
           "last_nonnull", "last_nonnull_excl", "next_nonnull", "argmax", "session"}
 
 
@@ -391,6 +392,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     spark = df.sparkSession
     keys, order, scans = list(keys), list(order), list(scans)
+    mins = [s for s in scans if s.kind == "min"]
+    if mins:
+        df = df.withColumns({f"_neg_{s.name}": -F.col(s.col).cast("bigint") for s in mins})
+        scans = [Scan(s.name, "max", f"_neg_{s.name}") if s.kind == "min" else s for s in scans]
+        out = ordered_scan(df, keys, order, scans, num_partitions, dedup)
+        return out.withColumns({s.name: -F.col(s.name) for s in mins}).drop(
+            *[f"_neg_{s.name}" for s in mins])
     n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     gkeys = keys or ["_k0"]
     work = df.withColumn("_k0", F.lit(0)) if not keys else df
