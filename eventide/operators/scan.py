@@ -295,22 +295,29 @@ def _is_int_type(dt: T.DataType) -> bool:
     return isinstance(dt, T.IntegralType)
 
 
-def _bucket_bounds(work: DataFrame, cols: list[str], n: int, seed: int = 7) -> list[tuple]:
+def _bucket_bounds(work: DataFrame, cols: list[str], n: int, seed: int = 7,
+                   per_bucket: int = 30) -> list[tuple]:
     """``n - 1`` approximate quantile bounds of ``cols`` from one sampling pass.
 
-    Every input partition keeps a uniform reservoir of ``k`` rows (random
-    priorities, ``O(k)`` memory) and reports its row count; the driver collects
-    at most ``k`` rows per input partition and picks weighted quantiles. The
-    bounds only balance the buckets; results do not depend on them.
+    Every input partition keeps a small uniform reservoir (about one wave's
+    share of ``per_bucket * n`` rows, at most 256) and gives each kept row a
+    weighted priority (Efraimidis and Spirakis), so that Spark's top-k keeps a
+    weighted sample of ``per_bucket * n`` rows across all partitions. Only that
+    fixed-size sample reaches the driver, however many input partitions there
+    are. The bounds only balance the buckets; results never depend on them.
     """
     if n <= 1:
         return []
-    spark = work.sparkSession
-    k = max(16, -(-30 * n // max(1, spark.sparkContext.defaultParallelism)))
-    schema = T.StructType([work.schema[c] for c in cols] + [T.StructField("_w", T.DoubleType())])
+    cores = max(1, work.sparkSession.sparkContext.defaultParallelism)
+    per_partition = min(256, max(8, -(-per_bucket * n // cores)))
+    schema = T.StructType([work.schema[c] for c in cols]
+                          + [T.StructField("_w", T.DoubleType()),
+                             T.StructField("_key", T.DoubleType())])
 
     def reservoir(it):
-        rng = np.random.default_rng(seed)
+        from pyspark import TaskContext
+        ctx = TaskContext.get()
+        rng = np.random.default_rng([seed, ctx.partitionId() if ctx else 0])
         keep, total = None, 0
         for pdf in it:
             if not len(pdf):
@@ -318,15 +325,18 @@ def _bucket_bounds(work: DataFrame, cols: list[str], n: int, seed: int = 7) -> l
             total += len(pdf)
             pdf = pdf.assign(_pr=rng.random(len(pdf)))
             keep = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
-            if len(keep) > k:
-                keep = keep.nsmallest(k, "_pr")
+            if len(keep) > per_partition:
+                keep = keep.nsmallest(per_partition, "_pr")
         if keep is not None:
-            yield keep.drop(columns="_pr").assign(_w=float(total) / len(keep))
+            w = float(total) / len(keep)
+            u = rng.random(len(keep))
+            yield keep.drop(columns="_pr").assign(_w=w, _key=-np.log1p(-u) / w)
 
-    rows = work.select(*cols).mapInPandas(reservoir, schema).collect()
-    if not rows:
+    sample = (work.select(*cols).mapInPandas(reservoir, schema)
+              .orderBy("_key").limit(per_bucket * n).collect())
+    if not sample:
         return []
-    keyed = sorted(((tuple(r[c] for c in cols), r["_w"]) for r in rows),
+    keyed = sorted(((tuple(r[c] for c in cols), r["_w"]) for r in sample),
                    key=lambda kw: tuple((v is not None, v if v is not None else "")
                                         for v in kw[0]))
     total = sum(w for _, w in keyed)
