@@ -295,8 +295,8 @@ def _is_int_type(dt: T.DataType) -> bool:
     return isinstance(dt, T.IntegralType)
 
 
-def _bucket_bounds(work: DataFrame, cols: list[str], n: int, seed: int = 7,
-                   per_bucket: int = 30) -> list[tuple]:
+def _bucket_bounds(work: DataFrame, cols: list[str], n: int, rows_per_bucket: int,
+                   seed: int = 7, per_bucket: int = 30) -> list[tuple]:
     """``n - 1`` approximate quantile bounds of ``cols`` from one sampling pass.
 
     Every input partition keeps a small uniform reservoir (about one wave's
@@ -336,6 +336,13 @@ def _bucket_bounds(work: DataFrame, cols: list[str], n: int, seed: int = 7,
               .orderBy("_key").limit(per_bucket * n).collect())
     if not sample:
         return []
+    # while the top-k kept every reservoir row, the weights add up to the exact
+    # row count and size the buckets; a truncated sample means a large input
+    if len(sample) < per_bucket * n:
+        rows = int(round(sum(r["_w"] for r in sample)))
+        n = max(1, min(n, -(-rows // max(1, rows_per_bucket))))
+    if n <= 1:
+        return []
     keyed = sorted(((tuple(r[c] for c in cols), r["_w"]) for r in sample),
                    key=lambda kw: tuple((v is not None, v if v is not None else "")
                                         for v in kw[0]))
@@ -389,7 +396,7 @@ def _bucket_expr(cols: list[str], schema: T.StructType, bounds: list[tuple]):
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  scans: Sequence[Scan], num_partitions: int | None = None,
-                 dedup: bool = False) -> DataFrame:
+                 dedup: bool = False, rows_per_bucket: int | None = None) -> DataFrame:
     """Add the prefix results ``scans`` to every row of ``df``.
 
     ``order`` must be a total order within each key (ties give an arbitrary
@@ -397,8 +404,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Integral scan inputs are widened to ``bigint``; a null numeric input is
     treated as missing. Timestamp columns of ``df`` are scanned as
     ``unix_micros`` values, so a scan over a timestamp returns microseconds.
-    ``num_partitions`` is the number of buckets (default: shuffle partitions);
-    size it so one bucket fits comfortably in a Python worker.
+    ``num_partitions`` caps the number of buckets (default: shuffle
+    partitions); the scan uses fewer when the input is small, about one bucket
+    per ``rows_per_bucket`` rows (session setting
+    ``eventide.scan.rowsPerBucket``, default one million). One bucket must fit
+    comfortably in a Python worker.
     """
     spark = df.sparkSession
     keys, order, scans = list(keys), list(order), list(scans)
@@ -406,7 +416,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if mins:
         df = df.withColumns({f"_neg_{s.name}": -F.col(s.col).cast("bigint") for s in mins})
         scans = [Scan(s.name, "max", f"_neg_{s.name}") if s.kind == "min" else s for s in scans]
-        out = ordered_scan(df, keys, order, scans, num_partitions, dedup)
+        out = ordered_scan(df, keys, order, scans, num_partitions, dedup, rows_per_bucket)
         return out.withColumns({s.name: -F.col(s.name) for s in mins}).drop(
             *[f"_neg_{s.name}" for s in mins])
     n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -430,10 +440,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     scans = [Scan(s.name, s.kind, f"_sum_{s.col}", s.payload, s.k) if s.kind == "sum" else s
              for s in scans]
     sort_cols = gkeys + order
-    bounds = _bucket_bounds(work, sort_cols, n)
+    if rows_per_bucket is None:
+        rows_per_bucket = int(spark.conf.get("eventide.scan.rowsPerBucket", "1000000"))
+    bounds = _bucket_bounds(work, sort_cols, n, rows_per_bucket)
     work = work.withColumn("_b", _bucket_expr(sort_cols, work.schema, bounds))
     schema = work.schema
-    bucketed = work.repartition(n, "_b")
+    bucketed = work.repartition(len(bounds) + 1, "_b")
     bkeys = ["_b"] + gkeys
 
     # ---- pass 1: at most two summary rows per bucket
@@ -484,11 +496,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carries = summaries.groupBy(*gkeys).applyInPandas(fold, car_schema)
 
     # ---- pass 2: scan again with the carries of each bucket's edge keys
-    cond = [bucketed[k].eqNullSafe(carries[k]) for k in bkeys]
     extra = [f.name for f in car_fields[len(bkeys):]]
-    # the carries hold at most two rows per bucket: a size fixed by n
-    joined = bucketed.join(F.broadcast(carries), cond, "left").select(
-        bucketed["*"], *[carries[c] for c in extra])
+    if not bounds:
+        # a single bucket needs no carries
+        joined = bucketed.withColumns({f.name: F.lit(None).cast(f.dataType)
+                                       for f in car_fields[len(bkeys):]})
+    else:
+        cond = [bucketed[k].eqNullSafe(carries[k]) for k in bkeys]
+        # the carries hold at most two rows per bucket: a size fixed by n
+        joined = bucketed.join(F.broadcast(carries), cond, "left").select(
+            bucketed["*"], *[carries[c] for c in extra])
     fix = {"_L_has": F.coalesce(F.col("_L_has"), F.lit(False)),
            "_R_has": F.coalesce(F.col("_R_has"), F.lit(False))}
     for f in car_fields[len(bkeys) + 2:]:

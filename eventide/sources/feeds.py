@@ -22,7 +22,13 @@ _INT = r"^[+-]?[0-9]+$"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load one Parquet table ``{data_dir}/{name}.parquet``."""
+    """Load one Parquet table ``{data_dir}/{name}.parquet``.
+
+    Jobs bucket time by UTC days and hours, so the session time zone is pinned
+    to UTC before any plan is built on the table.
+    """
+    from eventide.session import ensure_utc
+    ensure_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

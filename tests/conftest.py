@@ -23,6 +23,8 @@ def spark():
     s = build_session("local[4]", app_name="eventide-tests", shuffle_partitions=8,
                       extra_conf={"spark.driver.memory": "8g"})
     s.sparkContext.setLogLevel("ERROR")
+    # small scan buckets, so the tests cross bucket edges on small tables too
+    s.conf.set("eventide.scan.rowsPerBucket", "700")
     if not s.conf.get("spark.checkpoint.dir", None):
         d = tempfile.mkdtemp(prefix="eventide-tests-")
         s.conf.set("spark.checkpoint.dir", d)

@@ -72,7 +72,8 @@ def test_keyed_scan_matches_model(spark, buckets):
     rows = _rows()
     df = spark.createDataFrame(rows, "k int, o long, v int, s string, t long")
     got = {r["o"]: r.asDict() for r in
-           ordered_scan(df, ["k"], ["o"], SCANS, num_partitions=buckets).collect()}
+           ordered_scan(df, ["k"], ["o"], SCANS, num_partitions=buckets,
+                        rows_per_bucket=50).collect()}
     # the session kind needs its time as the first order column
     exp = _model(rows, gap=10)
     assert len(got) == len(rows)
@@ -90,7 +91,7 @@ def test_session_scan_matches_model(spark, strict):
     df = spark.createDataFrame(rows, "k int, o long, v int, s string, t long")
     got = {r["o"]: (r["se"], r["se_pos"]) for r in ordered_scan(
         df, ["k"], ["t", "o"], [Scan("se", "session", "t", gap=10, strict=strict)],
-        num_partitions=9).collect()}
+        num_partitions=9, rows_per_bucket=50).collect()}
     by_key = {}
     for r in rows:
         by_key.setdefault(r[0], []).append(r)
@@ -110,7 +111,7 @@ def test_unkeyed_scan_and_dedup(spark):
     rows = [(i // 2, i % 5) for i in range(400)]  # every order value twice: copies
     df = spark.createDataFrame(rows, "o long, v int")
     got = ordered_scan(df, [], ["o", "v"], [Scan("c", "count"), Scan("m", "max_excl", "v")],
-                       num_partitions=7, dedup=True).orderBy("o", "v").collect()
+                       num_partitions=7, dedup=True, rows_per_bucket=20).orderBy("o", "v").collect()
     uniq = sorted(set(rows))
     assert [r.c for r in got] == list(range(1, len(uniq) + 1))
     best = None
