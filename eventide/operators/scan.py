@@ -407,7 +407,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``num_partitions`` caps the number of buckets (default: shuffle
     partitions); the scan uses fewer when the input is small, about one bucket
     per ``rows_per_bucket`` rows (session setting
-    ``eventide.scan.rowsPerBucket``, default one million). One bucket must fit
+    ``eventide.scan.rowsPerBucket``, default 50,000). One bucket must fit
     comfortably in a Python worker.
     """
     spark = df.sparkSession
@@ -441,7 +441,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              for s in scans]
     sort_cols = gkeys + order
     if rows_per_bucket is None:
-        rows_per_bucket = int(spark.conf.get("eventide.scan.rowsPerBucket", "1000000"))
+        rows_per_bucket = int(spark.conf.get("eventide.scan.rowsPerBucket", "50000"))
     bounds = _bucket_bounds(work, sort_cols, n, rows_per_bucket)
     work = work.withColumn("_b", _bucket_expr(sort_cols, work.schema, bounds))
     schema = work.schema
