@@ -364,3 +364,23 @@ SELECT 'activity' AS source, CAST(NULL AS INTEGER) AS topic_partition, seq AS re
 UNION ALL
 SELECT 'behavior', topic_partition, record_offset, behavior = 'refund' FROM beh
 """
+
+
+def sql_view_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign totals written in SQL over a temporary view of the parsed lines.
+
+    The parsed lines are registered as the view ``activity``; SQL and DataFrame
+    code mix freely and Catalyst plans them as one query.
+    """
+    activities(spark, data_dir).createOrReplaceTempView("activity")
+    return spark.sql("""
+        SELECT act_id, count(*) AS n_lines, count(DISTINCT user_id) AS n_users,
+               sum(amount) AS amount_sum, max(amount) AS max_amount
+        FROM activity GROUP BY act_id""")
+
+
+SQL_VIEW_CAMPAIGN_TOTALS_SQL = ACTIVITY_ROWS_SQL + """
+SELECT act_id, count(*) AS n_lines, count(DISTINCT user_id) AS n_users,
+       sum(amount) AS amount_sum, max(amount) AS max_amount
+FROM act GROUP BY act_id
+"""

@@ -58,9 +58,11 @@ def _wstart(col: str, seconds: int) -> str:
 # ------------------------------------------------------------- validation
 
 def chat_parse_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record once, labelled valid (``error`` null) or with the first rule it breaks."""
-    s = chat_parse_status(_raw(spark, data_dir))
-    return s.select("topic_partition", "record_offset", "user", "message", "ts", "error")
+    """Every record once, labelled valid (``error`` null) or with the first rule it
+    breaks; the invalid records are written to a quarantine table first."""
+    from eventide.session import work_dir
+    return validate_chat_job(spark, _raw(spark, data_dir),
+                             work_dir(spark, "chat-validate") + "/quarantine")
 
 
 CHAT_PARSE_VALIDATE_SQL = """
@@ -482,13 +484,14 @@ def observed_words(chat: DataFrame):
 
 
 def observe_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty and empty tokens met when splitting messages on single spaces."""
-    toks = F.split(F.col("message"), " ", -1)
-    return chats(spark, data_dir).agg(
-        F.coalesce(F.sum(F.size(F.filter(toks, lambda t: t != ""))), F.lit(0)).cast("bigint")
-        .alias("n_words"),
-        F.coalesce(F.sum(F.size(F.filter(toks, lambda t: t == ""))), F.lit(0)).cast("bigint")
-        .alias("n_empty"))
+    """Write the words of all messages (split on single spaces) and report, as job
+    metrics of that same write, the words passed on and the empty tokens met."""
+    from eventide.session import work_dir
+    words, obs = observed_words(chats(spark, data_dir))
+    words.write.mode("overwrite").parquet(work_dir(spark, "observed-words") + "/words")
+    m = obs.get
+    return spark.createDataFrame([(int(m.get("n_words") or 0), int(m.get("n_empty") or 0))],
+                                 "n_words bigint, n_empty bigint")
 
 
 OBSERVE_EMPTY_TOKENS_SQL = CHAT_ROWS_SQL + """,
@@ -500,12 +503,34 @@ FROM t
 
 # ------------------------------------------------------------ relays
 
-def kafka_upper_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's value upper-cased (full Unicode mapping), ready for a topic."""
-    r = once_per_record(_raw(spark, data_dir))
+def upper_messages(raw: DataFrame) -> DataFrame:
+    """Every record once with its value upper-cased (full Unicode mapping)."""
+    r = once_per_record(raw)
     return r.select("topic_partition", "record_offset", F.upper("value").alias("value"))
 
 
+def kafka_upper_relay(spark: SparkSession, data_dir: str, servers: str | None = None,
+                      topic: str = "chat_upper") -> DataFrame:
+    """Relay every record of the chat topic, from its earliest offset, to another
+    topic with the value upper-cased; returns the messages read back.
+
+    The source position travels as the message key (``partition:offset``), so
+    a consumer can drop the copies an at-least-once retry may publish.
+    """
+    from eventide.session import work_dir
+    from eventide.sources import kafka
+    msgs = upper_messages(_raw(spark, data_dir))
+    landing = None if servers else work_dir(spark, "upper-relay") + "/topic"
+    key = F.concat_ws(":", F.col("topic_partition").cast("string"),
+                      F.col("record_offset").cast("string"))
+    kafka.publish(msgs.select(key.alias("key"), "value"), topic, servers=servers,
+                  landing_dir=landing)
+    back = kafka.read_published(spark, topic, servers=servers, landing_dir=landing)
+    parts = F.split(F.col("key"), ":", 2)
+    return back.select(F.get(parts, 0).cast("int").alias("topic_partition"),
+                       F.get(parts, 1).cast("bigint").alias("record_offset"), "value")
+
+
 KAFKA_UPPER_RELAY_SQL = """
 SELECT DISTINCT ON (topic_partition, record_offset) topic_partition, record_offset,
        upper(value) AS value
@@ -647,3 +672,36 @@ def keyed_callback_process(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventide.operators.dataflow import process_keyed
     counts = word_counts(chats(spark, data_dir))
     return process_keyed(counts, ["word"], _count_for_key, "word string, n bigint")
+
+
+def late_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each window's result is emitted under 5 s allowed lateness.
+
+    With a 1 s delay and 10 s windows, a window fires once when the watermark
+    passes its end (if it has on-time rows) and fires again for every late row
+    it still accepts; too-late rows change nothing. One row per
+    ``(user, window_start)`` with an accepted row: the emissions and the final
+    count.
+    """
+    r = _late_rows(chats(spark, data_dir, dedup=False))
+    kept = r.where(F.col("_class") != TOO_LATE)
+    g = kept.groupBy("user", "window_start", "window_end").agg(
+        F.count_if(F.col("_class") == ON_TIME).alias("_on"),
+        F.count_if(F.col("_class") == LATE).alias("n_late"),
+        F.count(F.lit(1)).alias("final_count"))
+    return g.select("user", "window_start", "window_end",
+                    ((F.col("_on") > 0).cast("bigint") + F.col("n_late")).alias("n_emissions"),
+                    "final_count")
+
+
+LATE_WINDOW_UPDATES_SQL = CHAT_ROWS_SQL + f""",
+w AS (SELECT *, {_wstart('ts', 10)} AS window_start,
+             {_wstart('ts', 10)} + INTERVAL 10 SECOND AS window_end,
+             make_timestamp({_WM} - 1000000) AS wm FROM chat),
+k AS (SELECT * FROM w WHERE wm IS NULL OR wm < window_end + INTERVAL 5 SECOND)
+SELECT "user", window_start, window_end,
+       CAST(count(*) FILTER (WHERE wm IS NULL OR wm < window_end) > 0 AS BIGINT)
+         + count(*) FILTER (WHERE wm >= window_end) AS n_emissions,
+       count(*) AS final_count
+FROM k GROUP BY 1, 2, 3
+"""

@@ -88,3 +88,59 @@ def test_keyed_callback_reads_its_key(spark, mid):
     got = chat.keyed_callback_process(spark, mid)
     ref = chat.word_counts(chat.chats(spark, mid))
     assert sorted(got.collect()) == sorted(ref.collect())
+
+
+def test_upsert_replay_leaves_table_unchanged(spark, mid, tmp_path):
+    from eventide.plans import behavior
+    from eventide.sources import versions
+    from eventide.sources.feeds import behavior_rows
+    raw = spark.read.parquet(os.path.join(mid, "behavior_feed.parquet"))
+    rows = behavior_rows(raw, dedup=False)
+    table = str(tmp_path / "latest")
+    cut = F.lit("2026-03-05 00:00:00").cast("timestamp")
+    first, second = rows.where(F.col("record_time") < cut), rows.where(F.col("record_time") >= cut)
+    behavior.upsert_latest(spark, first, table)
+    behavior.upsert_latest(spark, second, table)
+    once = sorted(versions.read_current(spark, table).drop("_pos").collect())
+    behavior.upsert_latest(spark, first, table)
+    again = sorted(versions.read_current(spark, table).drop("_pos").collect())
+    assert once == again
+    full = sorted(behavior.latest_per_user(rows).drop("_pos").collect())
+    assert once == full
+
+
+def test_mirror_replay_from_start_gives_same_table(spark, mid, tmp_path):
+    from eventide.plans import tables
+    changes = spark.read.parquet(os.path.join(mid, "dept_changes.parquet"))
+    table = str(tmp_path / "dept")
+    tables.mirror_job(spark, changes.where("seq < 500"), table)
+    tables.mirror_job(spark, changes.where("seq >= 500"), table)
+    before = sorted(tables.current_departments(spark, table).collect())
+    tables.mirror_job(spark, changes, table)
+    assert sorted(tables.current_departments(spark, table).collect()) == before
+
+
+def test_layout_puts_each_user_in_one_file(spark, mid, tmp_path):
+    out = str(tmp_path / "by_user")
+    chat.layout_by_key(chat.chats(spark, mid), out, num_files=5)
+    per_user = (spark.read.parquet(out).withColumn("f", F.input_file_name())
+                .groupBy("user").agg(F.count_distinct("f").alias("files")))
+    assert per_user.where("files > 1").count() == 0
+
+
+def test_order_messages_parse_back_to_source(spark, mid):
+    from eventide.plans import tables
+    back = tables.orders_to_topic_job(spark, mid)
+    parsed = back.select(F.from_csv("value", "id BIGINT, type INT, weight INT, price INT").alias("r")) \
+        .select("r.*")
+    src = spark.read.parquet(os.path.join(mid, "weighted_orders.parquet"))
+    assert sorted(parsed.collect()) == sorted(src.select("id", "type", "weight", "price").collect())
+
+
+def test_observed_metric_matches_aggregate(spark, mid):
+    words, obs = chat.observed_words(chat.chats(spark, mid))
+    n = words.count()
+    toks = F.split(F.col("message"), " ", -1)
+    agg = chat.chats(spark, mid).agg(
+        F.sum(F.size(F.filter(toks, lambda t: t == ""))).alias("e")).first().e
+    assert obs.get["n_words"] == n and obs.get["n_empty"] == agg
