@@ -62,3 +62,35 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
     rw = rw.withColumnsRenamed({"window_start": "_rws", "window_end": "_rwe"})
     cond = [lw[k] == rw[k] for k in keys] + [lw["window_start"] == rw["_rws"]]
     return lw.join(rw, cond, "inner").drop("_rws", "_rwe")
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str,
+                   max_dim_rows: int = 2_000_000) -> DataFrame:
+    """Join a large fact table to a small dimension on one key, any join type.
+
+    A hot key in the fact table would put a third of the rows into one task of
+    a shuffle join, and Spark can neither broadcast nor split the fact side of
+    a right or full outer join. With a dimension under ``max_dim_rows`` rows
+    (counted, then broadcast):
+
+    * inner and left joins stream the fact table against the broadcast dimension;
+    * right and full joins add the dimension rows no fact row matches, found by
+      an anti-join against the fact table's distinct keys (a map-side aggregate).
+
+    A larger dimension falls back to Spark's own join with adaptive skew handling.
+    Null keys never match.
+    """
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError(how)
+    if dim.count() > max_dim_rows:
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    small = F.broadcast(dim)
+    base = fact.join(small, fact[fact_key] == small[dim_key],
+                     "left" if how in ("left", "full") else "inner")
+    if how in ("inner", "left"):
+        return base
+    keys = fact.select(F.col(fact_key).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
+    unmatched = dim.join(keys, dim[dim_key] == keys["_fk"], "left_anti")
+    pad = unmatched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fact.schema],
+                           *[F.col(c) for c in dim.columns])
+    return base.unionByName(pad)

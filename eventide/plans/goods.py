@@ -293,11 +293,14 @@ _JOIN_COLS = ["gid", "type", "price", "ts", "tname", "type_ts"]
 
 
 def _type_join(spark, data_dir, how: str) -> DataFrame:
+    """Price events joined to the (small, size-checked) category table; a hot
+    goods type never meets in one shuffle task."""
     p = _prices(spark, data_dir)
     t = _types(spark, data_dir).select(F.col("type").alias("t_type"), "tname",
                                        F.col("ts").alias("type_ts"))
-    j = p.join(t, p["type"] == t["t_type"], how)
-    type_col = F.coalesce(p["type"], t["t_type"]) if how in ("right", "full") else p["type"]
+    j = joins.join_dimension(p, t, "type", "t_type", how)
+    type_col = F.coalesce(F.col("type"), F.col("t_type")) if how in ("right", "full") \
+        else F.col("type")
     return j.select("gid", type_col.alias("type"), "price", "ts", "tname", "type_ts")
 
 
