@@ -244,3 +244,28 @@ def read_hourly_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
     bucket = F.concat_ws("/", F.lpad(F.col("y").cast("string"), 4, "0"),
                          F.lpad(F.col("m").cast("string"), 2, "0"), F.col("dh").cast("string"))
     return t.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+# ---------------------------------------------------- running totals stream
+
+ACTIVITY_SCHEMA = "seq BIGINT, received_at TIMESTAMP, line STRING"
+
+
+def run_activity_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                        timeout_s: float | None = 600) -> None:
+    """Per activity line, the campaign's running line count and amount, as a stream.
+
+    Lines must land in ``seq`` order across micro-batches. Each campaign's
+    carry (count and sum so far) lives in the state store; results go to an
+    exactly-once Parquet file sink.
+    """
+    from eventide.operators.scan import Scan
+    from eventide.sources.feeds import activity_rows
+    from eventide.streaming.operators import ordered_scan_stream
+    lines = activity_rows(read_folder(spark, source_dir, ACTIVITY_SCHEMA))
+    totals = ordered_scan_stream(lines, ["act_id"], ["seq"],
+                                 [Scan("user_cnt", "count"), Scan("amount_cnt", "sum", "amount")])
+    q = (totals.select("seq", "act_id", "user_cnt", "amount_cnt").writeStream
+         .format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)

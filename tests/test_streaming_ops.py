@@ -86,3 +86,28 @@ def test_stream_interval_join_matches_batch(spark, tmp_path):
     out = _run(j.select("l.gid", "lt", "rt"), str(tmp_path), "j")
     exp = batch_interval_join(lb, rb, ["gid"], "lt", "rt", -3, 3).select(lb["gid"], "lt", "rt")
     assert sorted(out.collect()) == sorted(exp.collect())
+
+
+def test_stream_scan_matches_batch_scan(spark, tmp_path):
+    from eventide.operators.scan import Scan, ordered_scan
+    # made-up activity rows, landed in seq order over several micro-batches
+    rows = [(i, [1, 1, 2, 7][i % 4], (i * 37) % 11 - 3, f"u{i % 5}") for i in range(1, 161)]
+    schema = "seq long, k int, v int, u string"
+    for c in range(4):
+        (spark.createDataFrame(rows[c * 40:(c + 1) * 40], schema).coalesce(1)
+         .write.parquet(f"{tmp_path}/in/c={c}"))
+    scans = [Scan("cnt", "count"), Scan("sm", "sum", "v"), Scan("mx", "max", "v"),
+             Scan("mxe", "max_excl", "v"), Scan("fs", "first", "u"), Scan("pv", "prev", "v"),
+             Scan("lg", "lag", "v", k=2), Scan("am", "argmax", "v", payload=("seq",)),
+             Scan("se", "session", "seq", gap=3, strict=False)]
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .parquet(f"{tmp_path}/in"))
+    q = (so.ordered_scan_stream(stream, ["k"], ["seq"], scans).writeStream
+         .format("parquet").option("path", f"{tmp_path}/out")
+         .option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    assert q.exception() is None
+    got = spark.read.parquet(f"{tmp_path}/out")
+    exp = ordered_scan(spark.createDataFrame(rows, schema), ["k"], ["seq"], scans)
+    cols = sorted(exp.columns)
+    assert _sorted(got.select(cols).collect()) == _sorted(exp.select(cols).collect())
