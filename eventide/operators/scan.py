@@ -289,7 +289,7 @@ def _out_types(s: Scan, schema: T.StructType) -> dict[str, T.DataType]:
     return {s.name: vt}
 
 
-# ------------------------------------------------------------------- driver
+# ------------------------------------------------------------ entry point
 
 def _is_int_type(dt: T.DataType) -> bool:
     return isinstance(dt, T.IntegralType)

@@ -27,7 +27,7 @@ def activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_rows(_raw(spark, data_dir))
 
 
-# Reference SQL: common table expressions ending in ``act``, the valid activity lines.
+# Expected-result SQL: common table expressions ending in ``act``, the valid activity lines.
 ACTIVITY_CTES = """
 asp AS (SELECT seq, received_at, string_split(line, ',') AS p FROM activity_lines),
 tr AS (SELECT seq, received_at, len(p) AS n, trim(p[1]) AS a, trim(p[2]) AS u,

@@ -27,7 +27,7 @@ def behaviors(spark: SparkSession, data_dir: str, dedup: bool = True) -> DataFra
     return behavior_rows(_raw(spark, data_dir), dedup=dedup)
 
 
-# Reference SQL: common table expressions ending in ``beh``, the valid behavior rows.
+# Expected-result SQL: common table expressions ending in ``beh``, the valid behavior rows.
 BEHAVIOR_CTES = r"""
 braw AS (SELECT DISTINCT ON (topic_partition, record_offset) * FROM behavior_feed),
 bm AS (SELECT *, regexp_extract(value, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$',

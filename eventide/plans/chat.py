@@ -33,7 +33,7 @@ def chats(spark: SparkSession, data_dir: str, dedup: bool = True) -> DataFrame:
     return chat_rows(_raw(spark, data_dir), dedup=dedup)
 
 
-# Reference SQL: common table expressions ending in ``chat``, the valid chat rows.
+# Expected-result SQL: common table expressions ending in ``chat``, the valid chat rows.
 CHAT_CTES = """
 craw AS (SELECT DISTINCT ON (topic_partition, record_offset) * FROM chat_feed),
 csp AS (SELECT *, string_split(value, ':') AS parts FROM craw),

@@ -66,7 +66,7 @@ def staff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(F.col("reason").isNull()).drop("reason")
 
 
-# Reference SQL: the lines that fit the employee schema, as typed rows.
+# Expected-result SQL: the lines that fit the employee schema, as typed rows.
 STAFF_CTES = """
 sj AS (SELECT line FROM staff_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
 st AS (SELECT line,

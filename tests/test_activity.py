@@ -1,4 +1,4 @@
-"""Activity-line jobs against their reference SQL on the shared tables and the odd rows."""
+"""Activity-line jobs against their expected-result SQL on the shared tables and the odd rows."""
 
 import os
 

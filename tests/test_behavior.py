@@ -1,4 +1,4 @@
-"""Behavior-topic jobs against their reference SQL on the shared tables and the odd rows."""
+"""Behavior-topic jobs against their expected-result SQL on the shared tables and the odd rows."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Goods jobs against their reference SQL on the shared tables and the odd rows."""
+"""Goods jobs against their expected-result SQL on the shared tables and the odd rows."""
 
 import os
 
