@@ -123,3 +123,18 @@ def test_unkeyed_scan_and_dedup(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k int, o long, v int")
     assert ordered_scan(df, ["k"], ["o"], [Scan("c", "count")]).collect() == []
+
+
+def test_string_keys_with_unicode_and_nulls(spark):
+    rnd = random.Random(11)
+    keys = [None, "", "a", "B", "é", "ü", "象", "🙂", "a b", "zz"]
+    rows = [(rnd.choice(keys), rnd.choice(keys), i, rnd.randint(-9, 9)) for i in range(2500)]
+    df = spark.createDataFrame(rows, "k string, k2 string, o long, v int")
+    got = {r.o: (r.c, r.s) for r in ordered_scan(
+        df, ["k", "k2"], ["o"], [Scan("c", "count"), Scan("s", "sum", "v")],
+        num_partitions=13, rows_per_bucket=100).collect()}
+    seen = {}
+    for k, k2, o, v in sorted(rows, key=lambda r: r[2]):
+        c, s = seen.get((k, k2), (0, 0))
+        seen[(k, k2)] = (c + 1, s + v)
+        assert got[o] == seen[(k, k2)]
