@@ -269,3 +269,125 @@ def run_activity_totals(spark: SparkSession, source_dir: str, checkpoint_dir: st
          .format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+# ------------------------------------------------ exact late-data windows
+
+def _latest_before(spark: SparkSession, path: str, batch_id: int):
+    """The newest ``batch_id=<n>`` folder under ``path`` with ``n < batch_id``."""
+    from eventide.sources import versions
+    fs, root = versions._fs(spark, path)
+    if not fs.exists(root):
+        return None
+    ids = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            b = int(name.split("=", 1)[1])
+            if b < batch_id:
+                ids.append(b)
+    return f"{path}/batch_id={max(ids):012d}" if ids else None
+
+
+def run_late_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                     delay_ms: int = 1000, size_s: int = 10, lateness_ms: int = 5000,
+                     timeout_s: float | None = 600) -> None:
+    """Count chat messages per user in event-time windows with a delay and an
+    allowed lateness, exactly as a row-by-row watermark would, on a stream.
+
+    Spark moves its own watermark only between micro-batches, so which rows it
+    drops depends on how the stream is cut. Here every micro-batch reads the
+    greatest event time seen before it (``progress``), gives each row the
+    watermark of the rows that arrived before it (an ordered scan within the
+    batch plus that carry), and writes:
+
+    * ``quarantine``: records that do not parse;
+    * ``too_late``: rows that arrived after their window closed for good;
+    * ``open``: the current results of windows that can still change;
+    * ``closed``: windows past their allowed lateness, appended once;
+    * ``progress``: the greatest event time so far.
+
+    Every output is written under ``batch_id=<n>`` and each batch reads only the
+    outputs of earlier batches, so a replayed batch rewrites the same files.
+    Records must reach the stream in arrival order across micro-batches.
+    """
+    from eventide.operators import windows as win
+    from eventide.operators.lateness import LATE, TOO_LATE, lateness
+    from eventide.operators.scan import Scan, ordered_scan
+    from eventide.sources.feeds import ARRIVAL_ORDER, chat_parse_status
+
+    order = list(ARRIVAL_ORDER)
+    delay_us = int(delay_ms) * 1000
+    raw = once_per_record(read_folder(spark, source_dir, TOPIC_SCHEMA))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        status = chat_parse_status(batch)
+        (status.where(F.col("error").isNotNull())
+         .select("topic_partition", "record_offset", "record_time", "value", "error")
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id:012d}"))
+        rows = status.where(F.col("error").isNull()).select(
+            "topic_partition", "record_offset", "record_time", "user", "message", "ts")
+        prev_path = _latest_before(sp, f"{out_dir}/progress", batch_id)
+        prev = sp.read.parquet(prev_path).first()["max_us"] if prev_path else None
+        s = ordered_scan(rows.withColumn("_us", F.unix_micros("ts")), [], order,
+                         [Scan("_mx", "max_excl", "_us")])
+        best = F.greatest(F.col("_mx"), F.lit(prev).cast("bigint")) if prev is not None \
+            else F.col("_mx")
+        s = win.tumble(s.withColumn("wm", F.timestamp_micros(best - delay_us)), "ts", size_s)
+        s = s.withColumn("_class", lateness(F.col("wm"), F.col("window_end"), lateness_ms))
+        (s.where(F.col("_class") == TOO_LATE)
+         .select("topic_partition", "record_offset", "user", "message", "ts", "wm",
+                 "window_start", "window_end")
+         .write.mode("overwrite").parquet(f"{out_dir}/too_late/batch_id={batch_id:012d}"))
+        pos = F.struct("record_time", "topic_partition", "record_offset")
+        delta = (s.where(F.col("_class") != TOO_LATE)
+                 .groupBy("user", "window_start", "window_end")
+                 .agg(F.count(F.lit(1)).alias("n_rows"),
+                      F.count_if(F.col("_class") == LATE).alias("n_late"),
+                      F.max_by("message", pos).alias("last_message"),
+                      F.max(pos).alias("_pos")))
+        open_path = _latest_before(sp, f"{out_dir}/open", batch_id)
+        if open_path:
+            delta = delta.unionByName(sp.read.parquet(open_path).drop("batch_id"))
+        merged = (delta.groupBy("user", "window_start", "window_end")
+                  .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"),
+                       F.max_by("last_message", "_pos").alias("last_message"),
+                       F.max("_pos").alias("_pos")))
+        seen = s.agg(F.max("_us").alias("m")).first()["m"]
+        top = max(x for x in (prev, seen) if x is not None) if (prev or seen) else None
+        # a window is closed once no later row can still be accepted into it
+        closing = F.lit(top - delay_us if top is not None else None).cast("bigint") >= (
+            F.unix_micros("window_end") + int(lateness_ms) * 1000)
+        merged = merged.withColumn("_closed", F.coalesce(closing, F.lit(False)))
+        merged.persist()
+        try:
+            (merged.where("_closed").drop("_closed")
+             .write.mode("overwrite").parquet(f"{out_dir}/closed/batch_id={batch_id:012d}"))
+            (merged.where(~F.col("_closed")).drop("_closed")
+             .write.mode("overwrite").parquet(f"{out_dir}/open/batch_id={batch_id:012d}"))
+        finally:
+            merged.unpersist()
+        (sp.createDataFrame([(top,)], "max_us bigint")
+         .write.mode("overwrite").parquet(f"{out_dir}/progress/batch_id={batch_id:012d}"))
+
+    q = (raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+    _run(q, timeout_s)
+
+
+def read_late_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Window results: every closed window plus the latest open ones."""
+    cols = ["user", "window_start", "window_end", "n_rows", "n_late", "last_message"]
+    latest_open = _latest_before(spark, f"{out_dir}/open", 1 << 62)
+    parts = []
+    if latest_open:
+        parts.append(spark.read.parquet(latest_open).select(*cols))
+    try:
+        parts.append(spark.read.parquet(f"{out_dir}/closed").select(*cols))
+    except Exception:
+        pass
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
