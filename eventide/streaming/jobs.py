@@ -391,3 +391,18 @@ def read_late_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------- flagship stream
+
+def run_top_types(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                  size_s: int = 5, delay_s: int = 0, n: int = 3,
+                  timeout_s: float | None = 600) -> None:
+    """Top ``n`` goods types by total price in each tumbling window, as a stream
+    appending each window's ranking once the watermark has passed it."""
+    from eventide.streaming.operators import top_groups_per_window
+    prices = read_folder(spark, source_dir, GOODS_SCHEMA)
+    top = top_groups_per_window(prices, "type", "price", "ts", size_s, delay_s, n)
+    q = (top.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)

@@ -177,3 +177,30 @@ def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[
                                if c in stream.columns})
     drop = [c for c in res.columns if c.startswith("_sum_")] + ([] if keys else ["_k0"])
     return res.drop(*drop)
+
+
+def top_groups_per_window(stream: DataFrame, group: str, value: str, time_col: str, size, delay,
+                          n: int = 3) -> DataFrame:
+    """Sum ``value`` per ``group`` and tumbling window, then keep the ``n`` groups
+    with the highest totals in each window (ties: smaller group first; null
+    totals and the null group last).
+
+    Two chained aggregations in append mode: the first emits each window's
+    totals once the watermark passes the window; the second collects those few
+    rows per window (one per group) and keeps the top ``n``. Output columns:
+    ``window_start, window_end, <group>, total, rn``.
+    """
+    totals = (stream.withWatermark(time_col, _sec(delay))
+              .groupBy(F.window(F.col(time_col), _sec(size)).alias("window"), F.col(group))
+              .agg(F.sum(value).alias("total")))
+    # sort key: total descending with nulls last, then group ascending with nulls last
+    item = F.struct(F.col("total").isNull().alias("_tn"), (-F.col("total")).alias("_neg"),
+                    F.col(group).isNull().alias("_gn"), F.col(group).alias("_g"),
+                    F.col("total").alias("_t"))
+    ranked = (totals.groupBy("window")
+              .agg(F.slice(F.sort_array(F.collect_list(item)), 1, n).alias("_top")))
+    return (ranked.select("window", F.posexplode("_top").alias("_i", "_x"))
+            .select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"),
+                    F.col("_x._g").alias(group), F.col("_x._t").alias("total"),
+                    (F.col("_i") + 1).cast("int").alias("rn")))

@@ -111,3 +111,25 @@ def test_stream_scan_matches_batch_scan(spark, tmp_path):
     exp = ordered_scan(spark.createDataFrame(rows, schema), ["k"], ["seq"], scans)
     cols = sorted(exp.columns)
     assert _sorted(got.select(cols).collect()) == _sorted(exp.select(cols).collect())
+
+
+def test_stream_top_groups_per_window_matches_batch(spark, tmp_path):
+    from eventide.plans import goods
+    # made-up price events; a null type and a null price included
+    rows = []
+    for i in range(400):
+        t = T0 + dt.timedelta(milliseconds=350 * i)
+        typ = None if i % 17 == 0 else (i * 7) % 6
+        price = None if i % 23 == 0 else (i * 13) % 50 + 1
+        rows.append((f"g{i % 9}", typ, price, t))
+    rows.append(("end", 99, 1, T0 + dt.timedelta(days=1)))
+    schema = "gid string, type int, price int, ts timestamp"
+    _land(spark, rows, schema, str(tmp_path / "in"))
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    out = _run(so.top_groups_per_window(stream, "type", "price", "ts", 5, 0, 3), str(tmp_path), "t")
+    d = tmp_path / "tables"
+    spark.createDataFrame(rows, schema).write.parquet(str(d / "goods_prices.parquet"))
+    exp = goods.top_types_per_window(spark, str(d))
+    keep = F.col("window_start") < F.lit(T0 + dt.timedelta(hours=1))
+    cols = ["window_start", "window_end", "type", "total", "rn"]
+    assert _sorted(out.where(keep).select(cols).collect()) == _sorted(exp.where(keep).select(cols).collect())
