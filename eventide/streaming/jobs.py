@@ -406,3 +406,30 @@ def run_top_types(spark: SparkSession, source_dir: str, checkpoint_dir: str, out
     q = (top.writeStream.outputMode("append").format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+# ----------------------------------------------------------- pattern stream
+
+def run_cart_next_buy(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                      timeout_s: float | None = 600) -> None:
+    """Cart events immediately followed by a buy of the same user, as a stream.
+
+    The match is found at the buy: the user's previous event (kept in keyed
+    state by the streaming ordered scan) must be a cart. Records must reach the
+    stream in arrival order across micro-batches; redelivered copies are
+    dropped within the redelivery window.
+    """
+    from eventide.operators.scan import Scan
+    from eventide.sources.feeds import ARRIVAL_ORDER
+    from eventide.streaming.operators import ordered_scan_stream
+    rows = behavior_rows(once_per_record(read_folder(spark, source_dir, TOPIC_SCHEMA)),
+                         dedup=False)
+    s = ordered_scan_stream(rows.select("user_id", "behavior", *ARRIVAL_ORDER), ["user_id"],
+                            list(ARRIVAL_ORDER),
+                            [Scan("_pb", "prev", "behavior"), Scan("_po", "prev", "record_offset")],
+                            dedup=True)
+    hits = s.where((F.col("behavior") == "buy") & (F.col("_pb") == "cart")).select(
+        "user_id", F.col("_po").alias("cart_offset"), F.col("record_offset").alias("buy_offset"))
+    q = (hits.writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
