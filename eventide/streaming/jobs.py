@@ -433,3 +433,45 @@ def run_cart_next_buy(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     q = (hits.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+# --------------------------------------------------- over-window and sessions
+
+def run_over_rows_avg(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                      timeout_s: float | None = 600) -> None:
+    """Per goods type, the mean price of each event and the two before it, as a
+    stream; the two previous prices of each type live in keyed state. Events
+    must arrive in time order across micro-batches."""
+    from eventide.operators.scan import Scan
+    from eventide.streaming.operators import ordered_scan_stream
+    p = read_folder(spark, source_dir, GOODS_SCHEMA).where(F.col("price").isNotNull())
+    s = ordered_scan_stream(p.select("gid", "type", "price", "ts"), ["type"],
+                            ["ts", "gid", "price"],
+                            [Scan("_l1", "lag", "price", k=1), Scan("_l2", "lag", "price", k=2)])
+    vals = [F.col("price"), F.col("_l1"), F.col("_l2")]
+    total = sum((F.coalesce(v, F.lit(0)) for v in vals), F.lit(0))
+    cnt = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in vals), F.lit(0))
+    out = s.select("gid", "type", "price", "ts", (total / cnt).alias("avg_price"))
+    q = (out.writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
+
+
+def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                      gap_s: int = 5, delay: str = "13 hours",
+                      timeout_s: float | None = 600) -> None:
+    """Per-user chat sessions closing after a ``gap_s`` gap in event time, as a
+    stream. ``delay`` must cover how far event time runs behind arrival; a
+    session is appended once the watermark passes its end."""
+    from eventide.streaming.operators import sessions
+    f = chat_fields(F.col("value"))
+    raw = read_folder(spark, source_dir, TOPIC_SCHEMA)
+    rows = (raw.where(f["error"].isNull())
+            .select("topic_partition", "record_offset", f["user"].alias("user"),
+                    f["ts"].alias("ts"))
+            .withWatermark("ts", delay)
+            .dropDuplicates(["topic_partition", "record_offset", "ts"]))
+    out = sessions(rows, ["user"], "ts", gap_s, None, [F.count(F.lit(1)).alias("n_msgs")])
+    q = (out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)

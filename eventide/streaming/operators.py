@@ -34,8 +34,9 @@ def sessions(stream: DataFrame, keys: Sequence[str], time_col: str, gap, delay,
              aggs: Sequence[Column]) -> DataFrame:
     """Aggregate per key and gap session; a session closes when the watermark
     passes its last event plus the gap. Sessions over the whole stream need a
-    constant key."""
-    g = (stream.withWatermark(time_col, _sec(delay))
+    constant key. With ``delay=None`` the stream already carries its watermark."""
+    src = stream if delay is None else stream.withWatermark(time_col, _sec(delay))
+    g = (src
          .groupBy(*keys, F.session_window(F.col(time_col), _sec(gap)).alias("_s")).agg(*aggs))
     return g.select(*keys, F.col("_s.start").alias("session_start"),
                     F.col("_s.end").alias("session_end"),
