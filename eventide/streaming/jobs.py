@@ -475,3 +475,44 @@ def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     q = (out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+# ------------------------------------------------ progress audit and joins
+
+def run_watermark_audit(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                        delay_ms: int = 3001, timeout_s: float | None = 600) -> None:
+    """Each chat row's watermark (greatest earlier event time minus the delay)
+    and whether the row is behind it, as a stream. The greatest event time so
+    far is the state; records must arrive in arrival order across batches, and
+    the whole stream is one key, so each micro-batch is scanned by one task."""
+    from eventide.operators.scan import Scan
+    from eventide.sources.feeds import ARRIVAL_ORDER
+    from eventide.streaming.operators import ordered_scan_stream
+    f = chat_fields(F.col("value"))
+    raw = read_folder(spark, source_dir, TOPIC_SCHEMA)
+    rows = once_per_record(raw.where(f["error"].isNull()).select(
+        "topic_partition", "record_offset", "record_time", f["ts"].alias("ts")))
+    s = ordered_scan_stream(rows.withColumn("_us", F.unix_micros("ts")), [], list(ARRIVAL_ORDER),
+                            [Scan("_mx", "max_excl", "_us")], dedup=True)
+    wm = F.timestamp_micros(F.col("_mx") - F.lit(int(delay_ms) * 1000))
+    out = s.select("topic_partition", "record_offset", "ts", wm.alias("wm")).withColumn(
+        "behind", F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False)))
+    q = (out.writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
+
+
+def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,
+                       checkpoint_dir: str, out_dir: str, timeout_s: float | None = 600) -> None:
+    """Price events joined, as they stream in, to the static category table,
+    keeping events without a category (a stream-static left join; the table is
+    broadcast after a size check)."""
+    from eventide.operators.joins import broadcast_if_small
+    prices = read_folder(spark, source_dir, GOODS_SCHEMA)
+    t = broadcast_if_small(types.select(F.col("type").alias("t_type"), "tname",
+                                        F.col("ts").alias("type_ts")))
+    out = prices.join(t, prices["type"] == t["t_type"], "left").select(
+        "gid", "type", "price", "ts", "tname", "type_ts")
+    q = (out.writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
