@@ -89,3 +89,17 @@ def test_check_detects_a_single_partition_window(spark):
     hit = [i for i, line in enumerate(lines) if "Window [" in line
            and "Exchange SinglePartition" in " ".join(lines[i + 1:i + 4])]
     assert hit
+
+
+def test_null_filter_reaches_the_parquet_scan(spark, small):
+    plan = _plan(goods.window_top3_rows(spark, small))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert any("PushedFilters: [IsNotNull(price)" in line for line in scans)
+
+
+def test_type_joins_broadcast_the_category_table(spark, small):
+    for job in (goods.goods_type_join_inner, goods.goods_type_join_left,
+                goods.goods_type_join_right, goods.goods_type_join_full):
+        plan = _plan(job(spark, small))
+        assert "BroadcastHashJoin" in plan, job.__name__
+        assert "SortMergeJoin" not in plan or "LeftAnti" in plan, job.__name__
