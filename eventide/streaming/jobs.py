@@ -516,3 +516,32 @@ def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,
     q = (out.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+def run_activity_count_tumble(spark: SparkSession, source_dir: str, checkpoint_dir: str,
+                              out_dir: str, size: int = 3,
+                              timeout_s: float | None = 600) -> None:
+    """Per campaign, one result for every ``size`` lines, as a stream.
+
+    Each campaign's line count and its last ``size - 1`` lines live in keyed
+    state; the line that completes a window emits it at once, and an
+    incomplete tail never emits. Lines must land in ``seq`` order.
+    """
+    from eventide.operators.scan import Scan
+    from eventide.sources.feeds import activity_rows
+    from eventide.streaming.operators import ordered_scan_stream
+    lines = activity_rows(read_folder(spark, source_dir, ACTIVITY_SCHEMA))
+    scans = [Scan("rn", "count")]
+    for k in range(1, size):
+        scans += [Scan(f"_a{k}", "lag", "amount", k=k), Scan(f"_s{k}", "lag", "seq", k=k)]
+    s = ordered_scan_stream(lines, ["act_id"], ["seq"], scans)
+    total = F.col("amount").cast("bigint")
+    for k in range(1, size):
+        total = total + F.col(f"_a{k}")
+    first = F.col(f"_s{size - 1}") if size > 1 else F.col("seq")
+    out = s.where(F.col("rn") % size == 0).select(
+        "act_id", (F.col("rn") / size).cast("bigint").alias("window_no"),
+        first.alias("first_seq"), F.col("seq").alias("last_seq"), total.alias("amount_sum"))
+    q = (out.writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
