@@ -357,6 +357,23 @@ def _bucket_bounds(work: DataFrame, cols: list[str], n: int, rows_per_bucket: in
     return bounds
 
 
+def _input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files a plan reads (file metadata only), or None."""
+    try:
+        files = df.inputFiles()
+        if not files:
+            return None
+        sc = df.sparkSession.sparkContext
+        conf = sc._jsc.hadoopConfiguration()
+        total = 0
+        for f in files:
+            path = sc._jvm.org.apache.hadoop.fs.Path(f)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        return total
+    except Exception:
+        return None
+
+
 def _sort_struct(cols: list[str], schema: T.StructType):
     """A non-null struct whose ordering is ``cols`` ascending with nulls first."""
     parts = []
@@ -408,7 +425,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     partitions); the scan uses fewer when the input is small, about one bucket
     per ``rows_per_bucket`` rows (session setting
     ``eventide.scan.rowsPerBucket``, default one million). One bucket must fit
-    comfortably in a Python worker.
+    comfortably in a Python worker. When the files under the plan total at most
+    ``eventide.scan.smallInputBytes`` (default 64 MiB) the scan uses one bucket
+    and skips the sampling pass.
     """
     spark = df.sparkSession
     keys, order, scans = list(keys), list(order), list(scans)
@@ -442,7 +461,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     sort_cols = gkeys + order
     if rows_per_bucket is None:
         rows_per_bucket = int(spark.conf.get("eventide.scan.rowsPerBucket", "1000000"))
-    bounds = _bucket_bounds(work, sort_cols, n, rows_per_bucket)
+    small = int(spark.conf.get("eventide.scan.smallInputBytes", str(64 << 20)))
+    size = _input_bytes(work) if small > 0 else None
+    # a small input is one bucket: no sampling pass and no carries
+    bounds = [] if size is not None and size <= small else _bucket_bounds(
+        work, sort_cols, n, rows_per_bucket)
     work = work.withColumn("_b", _bucket_expr(sort_cols, work.schema, bounds))
     schema = work.schema
     bucketed = work.repartition(len(bounds) + 1, "_b")
