@@ -154,3 +154,35 @@ def test_pattern_runs_and_pairs_match_model(spark, events, min_len, max_len):
     pairs = patterns.pairs_followed_by_any(df, ["u"], ["o"], F.col("b") == "cart",
                                            F.col("b") == "buy", "o")
     assert {(x.u, x.first_o, x.then_o) for x in pairs.collect()} == _model_pairs(seq)
+
+
+def _model_lateness(rows, delay_ms, size_s, lateness_ms):
+    """Per row id: (wm in ms or None, class), processing rows in arrival order."""
+    out, best = {}, None
+    for rid, ts_ms in rows:
+        wm = None if best is None else best - delay_ms
+        end = (ts_ms // (size_s * 1000) + 1) * size_s * 1000
+        if wm is None or wm < end:
+            cls = "on_time"
+        elif wm < end + lateness_ms:
+            cls = "late"
+        else:
+            cls = "too_late"
+        out[rid] = (wm, cls)
+        best = ts_ms if best is None else max(best, ts_ms)
+    return out
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(0, 60_000), min_size=1, max_size=60), st.integers(0, 3000))
+def test_watermark_classification_matches_model(spark, offsets_ms, delay_ms):
+    base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = [(i, base + o) for i, o in enumerate(offsets_ms)]
+    df = spark.createDataFrame(rows, "rid long, ms long").withColumn(
+        "ts", F.timestamp_millis("ms"))
+    w = lateness.with_watermark(df, ["rid"], "ts", delay_ms)
+    w = windows.tumble(w, "ts", 10)
+    got = {r.rid: (None if r.wm is None else int(r.wm_ms), r.c) for r in w.select(
+        "rid", "wm", F.unix_millis("wm").alias("wm_ms"),
+        lateness.lateness(F.col("wm"), F.col("window_end"), 5000).alias("c")).collect()}
+    assert got == _model_lateness(rows, delay_ms, 10, 5000)
