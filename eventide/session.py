@@ -70,9 +70,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "eventide-runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    """A new folder for one run of ``job`` under the shared checkpoint folder.
+
+    Local folders (plain paths or ``file:`` URIs) are created here; folders on
+    other file systems are created by the writers that fill them.
+    """
+    root = checkpoint_root(spark).rstrip("/")
+    path = f"{root}/eventide-runs/{job}-{uuid.uuid4().hex[:12]}"
+    local = None
+    if path.startswith("file:"):
+        local = "/" + path[len("file:"):].lstrip("/")
+    elif ":" not in path.split("/", 1)[0]:
+        local = path
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path
