@@ -545,3 +545,24 @@ def run_activity_count_tumble(spark: SparkSession, source_dir: str, checkpoint_d
     q = (out.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+INFO_SCHEMA = "gid STRING, info STRING, ts TIMESTAMP"
+
+
+def run_interval_join(spark: SparkSession, prices_dir: str, infos_dir: str, checkpoint_dir: str,
+                      out_dir: str, lower_s: float = -3, upper_s: float = 3,
+                      delay: str = "1 minute", timeout_s: float | None = 600) -> None:
+    """Each price event with the description events of the same goods within the
+    interval, joined as both streams arrive. Watermarks on both sides let Spark
+    drop join state once no future row can match it."""
+    from eventide.streaming.operators import interval_join
+    p = read_folder(spark, prices_dir, GOODS_SCHEMA).select(
+        "gid", "price", F.col("ts").alias("price_ts"))
+    i = read_folder(spark, infos_dir, INFO_SCHEMA).select(
+        "gid", "info", F.col("ts").alias("info_ts"))
+    j = interval_join(p, i, ["gid"], "price_ts", "info_ts", lower_s, upper_s, delay)
+    out = j.select(F.col("l.gid").alias("gid"), "price", "price_ts", "info", "info_ts")
+    q = (out.writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
