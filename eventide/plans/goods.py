@@ -266,13 +266,15 @@ def goods_over_range_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     line = pts.unionByName(probes).withColumn("_at", F.unix_micros("_at"))
     s = ordered_scan(line, ["type"], ["_t", "_kind"],
                      [Scan("_cs", "sum", "_s"), Scan("_cc", "sum", "_c")])
-    upto = s.where("_kind = 1").select("type", "_at", F.col("_cs").alias("_hs"),
-                                       F.col("_cc").alias("_hc"))
-    before = s.where("_kind = 0").select("type", "_at", F.col("_cs").alias("_ls"),
-                                         F.col("_cc").alias("_lc"))
-    frame = upto.join(before, upto["type"].eqNullSafe(before["type"])
-                      & (upto["_at"] == before["_at"])).select(
-        upto["type"], F.timestamp_micros(upto["_at"]).alias("ts"),
+    # both running sums of each (type, time) in one aggregate: no self-join,
+    # so the scan runs once
+    frame = s.groupBy("type", "_at").agg(
+        F.max(F.when(F.col("_kind") == 1, F.col("_cs"))).alias("_hs"),
+        F.max(F.when(F.col("_kind") == 1, F.col("_cc"))).alias("_hc"),
+        F.max(F.when(F.col("_kind") == 0, F.col("_cs"))).alias("_ls"),
+        F.max(F.when(F.col("_kind") == 0, F.col("_cc"))).alias("_lc"))
+    frame = frame.select(
+        "type", F.timestamp_micros("_at").alias("ts"),
         ((F.col("_hs") - F.col("_ls")) / (F.col("_hc") - F.col("_lc"))).alias("avg_price"))
     return (p.join(frame, [p["type"].eqNullSafe(frame["type"]), p["ts"] == frame["ts"]])
             .select(p["gid"], p["type"], p["price"], p["ts"], frame["avg_price"]))
