@@ -177,14 +177,26 @@ def _top_update(n: int):
     return update
 
 
+def _local_top(n: int):
+    def keep(batches):
+        for pdf in batches:
+            best = pdf.sort_values(["price", "ts", "gid"], ascending=[False, True, True])
+            yield best.groupby("type", dropna=False, sort=False).head(n)
+    return keep
+
+
 def top_n_changelog(prices: DataFrame, n: int = 3) -> DataFrame:
     """Stream of changes to each type's top ``n`` prices (ties: earlier ``ts``, then ``gid``).
 
-    Each type keeps only its ``n`` best rows in state; every change of rank is
-    emitted as a ``-U`` of the row leaving it and a ``+I``/``+U`` of the row
-    taking it, numbered by a per-type sequence.
+    Before the shuffle, every Arrow batch keeps only its own best ``n`` rows per
+    type (the top ``n`` always lies among those), so a hot type sends ``n`` rows
+    per batch, not all its rows, to its stateful task. Each type keeps its ``n``
+    best rows in state; every change of rank is emitted as a ``-U`` of the row
+    leaving it and a ``+I``/``+U`` of the row taking it, numbered by a per-type
+    sequence.
     """
     p = prices.where(F.col("price").isNotNull()).select("type", "price", "ts", "gid")
+    p = p.mapInPandas(_local_top(n), p.schema)
     return p.groupBy("type").applyInPandasWithState(
         _top_update(n), _TOP_OUT, _TOP_STATE, "append", GroupStateTimeout.NoTimeout)
 
