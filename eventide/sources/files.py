@@ -37,7 +37,9 @@ def read_csv(spark: SparkSession, path: str, schema, streaming: bool = False,
     """Typed CSV (RFC 4180 quoting) with a declared schema."""
     r = spark.readStream if streaming else spark.read
     return (r.schema(schema).option("header", str(header).lower()).option("quote", '"')
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_text_lines(df: DataFrame, path: str, sep: str = "\t") -> None:

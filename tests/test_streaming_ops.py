@@ -133,3 +133,38 @@ def test_stream_top_groups_per_window_matches_batch(spark, tmp_path):
     keep = F.col("window_start") < F.lit(T0 + dt.timedelta(hours=1))
     cols = ["window_start", "window_end", "type", "total", "rn"]
     assert _sorted(out.where(keep).select(cols).collect()) == _sorted(exp.where(keep).select(cols).collect())
+
+
+def test_batch_sinks_feed_two_targets_and_a_database(spark, tmp_path):
+    from eventide.sources import files, jdbc
+    from eventide.streaming import sinks
+    # made-up text lines for the test
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("x 1\ny 2\nz 3\n", encoding="utf-8")
+    lines = files.stream_text_lines(spark, str(tmp_path / "in"))
+    url = jdbc.process_local_url("sinks")
+
+    def to_parquet(b, i):
+        b.write.mode("overwrite").parquet(f"{tmp_path}/p/batch_id={i}")
+
+    write = sinks.several_tables({"files": to_parquet, "db": sinks.jdbc_batches(url, "LINES")})
+    q = (lines.writeStream.foreachBatch(write).option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    assert q.exception() is None
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "p")).collect()) == \
+        ["x 1", "y 2", "z 3"]
+    db = jdbc.read(spark, url, "LINES").collect()
+    assert sorted(r.value for r in db) == ["x 1", "y 2", "z 3"]
+    assert {r.batch_id for r in db} == {0}
+
+
+def test_csv_helpers_round_trip_quotes_and_spaces(spark, tmp_path):
+    from eventide.sources import files
+    rows = [(1, 'a "quoted", field', " lead"), (2, "line\nbreak", None), (3, "", "trail ")]
+    df = spark.createDataFrame(rows, "id int, a string, b string")
+    files.write_csv(df, str(tmp_path / "c"))
+    back = files.read_csv(spark, str(tmp_path / "c"), "id INT, a STRING, b STRING")
+    got = {r.id: (r.a, r.b) for r in back.collect()}
+    assert got == {1: ('a "quoted", field', " lead"), 2: ("line\nbreak", None),
+                   3: (None, "trail ")}
