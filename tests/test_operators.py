@@ -186,3 +186,43 @@ def test_watermark_classification_matches_model(spark, offsets_ms, delay_ms):
         "rid", "wm", F.unix_millis("wm").alias("wm_ms"),
         lateness.lateness(F.col("wm"), F.col("window_end"), 5000).alias("c")).collect()}
     assert got == _model_lateness(rows, delay_ms, 10, 5000)
+
+
+def test_split_outputs_main_keeps_every_row(spark):
+    from eventide.operators import dataflow
+    df = spark.createDataFrame([("a",), ("bb",), ("ccc",), ("d",)], "w string")
+    outs = dataflow.split_outputs(df, [("one", F.length("w") == 1), ("two", F.length("w") == 2)])
+    assert sorted(r.w for r in outs["main"].collect()) == ["a", "bb", "ccc", "d"]
+    assert sorted(r.w for r in outs["one"].collect()) == ["a", "d"]
+    assert [r.w for r in outs["two"].collect()] == ["bb"]
+
+
+def test_redistribute_layouts(spark):
+    from eventide.operators import dataflow
+    df = spark.range(100).withColumn("k", F.col("id") % 7)
+    for how, kw in [("even", {}), ("key", {"keys": ["k"]}), ("range", {"keys": ["id"]}),
+                    ("custom", {"by": F.col("k")})]:
+        out = dataflow.redistribute(df, how, num=4, **kw)
+        assert out.rdd.getNumPartitions() == 4 and out.count() == 100
+    per = dataflow.redistribute(df, "key", num=4, keys=["k"]).withColumn(
+        "p", F.spark_partition_id()).groupBy("k").agg(F.count_distinct("p").alias("n"))
+    assert per.where("n > 1").count() == 0
+
+
+def test_pandas_udf_registration(spark):
+    udfs.register_pandas_udf(spark, "twice_len", lambda s: s.str.len() * 2, "long")
+    assert spark.sql("SELECT twice_len('abc') AS n").first().n == 6
+
+
+def test_dimension_join_fallback_matches_broadcast(spark):
+    from eventide.operators.joins import join_dimension
+    fact = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")],
+                                 "k int, v string")
+    dim = spark.createDataFrame([(1, "one"), (3, "three"), (3, "three again")],
+                                "dk int, name string")
+    for how in ("inner", "left", "right", "full"):
+        fast = join_dimension(fact, dim, "k", "dk", how).collect()
+        slow = join_dimension(fact, dim, "k", "dk", how, max_dim_rows=0).collect()
+        def key(r):
+            return tuple((x is None, str(x)) for x in r)
+        assert sorted(fast, key=key) == sorted(slow, key=key), how
