@@ -54,7 +54,7 @@ def activity_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACTIVITY_RUNNING_SUM_SQL = ACTIVITY_ROWS_SQL + """
-SELECT seq, act_id, first(user_id) OVER w AS user_id, sum(amount) OVER w AS amount_sum
+SELECT seq, act_id, first(user_id) OVER w AS user_id, CAST(sum(amount) OVER w AS BIGINT) AS amount_sum
 FROM act WINDOW w AS (PARTITION BY act_id ORDER BY seq)
 """
 
@@ -116,7 +116,7 @@ def activity_totals_job(spark: SparkSession, data_dir: str, url: str | None = No
 
 
 ACTIVITY_TOTALS_JOB_SQL = ACTIVITY_ROWS_SQL + """
-SELECT seq, act_id, count(*) OVER w AS user_cnt, sum(amount) OVER w AS amount_cnt
+SELECT seq, act_id, count(*) OVER w AS user_cnt, CAST(sum(amount) OVER w AS BIGINT) AS amount_cnt
 FROM act WINDOW w AS (PARTITION BY act_id ORDER BY seq)
 """
 
@@ -141,7 +141,7 @@ def activity_count_tumble(spark: SparkSession, data_dir: str, size: int = 3) ->
 ACTIVITY_COUNT_TUMBLE_SQL = ACTIVITY_ROWS_SQL + """,
 n AS (SELECT *, row_number() OVER (PARTITION BY act_id ORDER BY seq) AS rn FROM act)
 SELECT act_id, (rn - 1) // 3 + 1 AS window_no, min(seq) AS first_seq, max(seq) AS last_seq,
-       sum(amount) AS amount_sum
+       CAST(sum(amount) AS BIGINT) AS amount_sum
 FROM n GROUP BY 1, 2 HAVING count(*) = 3
 """
 
@@ -160,7 +160,7 @@ def activity_count_slide(spark: SparkSession, data_dir: str, size: int = 5,
 
 ACTIVITY_COUNT_SLIDE_SQL = ACTIVITY_ROWS_SQL + """,
 n AS (SELECT *, row_number() OVER (PARTITION BY act_id ORDER BY seq) AS rn FROM act)
-SELECT a.act_id, a.rn, count(*) AS n_lines, sum(b.amount) AS amount_sum
+SELECT a.act_id, a.rn, count(*) AS n_lines, CAST(sum(b.amount) AS BIGINT) AS amount_sum
 FROM n a JOIN n b ON a.act_id = b.act_id AND b.rn BETWEEN a.rn - 4 AND a.rn
 WHERE a.rn % 2 = 0 GROUP BY 1, 2
 """
@@ -183,7 +183,7 @@ def activity_count_window_all(spark: SparkSession, data_dir: str, size: int = 3)
 ACTIVITY_COUNT_WINDOW_ALL_SQL = ACTIVITY_ROWS_SQL + """,
 n AS (SELECT *, row_number() OVER (ORDER BY seq) AS rn FROM act)
 SELECT (rn - 1) // 3 + 1 AS window_no, min(seq) AS first_seq, max(seq) AS last_seq,
-       sum(amount) AS amount_sum
+       CAST(sum(amount) AS BIGINT) AS amount_sum
 FROM n GROUP BY 1 HAVING count(*) = 3
 """
 
@@ -207,7 +207,7 @@ def activity_count_trigger(spark: SparkSession, data_dir: str, every: int = 5,
 ACTIVITY_COUNT_TRIGGER_SQL = ACTIVITY_ROWS_SQL + """,
 n AS (SELECT *, row_number() OVER (PARTITION BY act_id ORDER BY seq) AS rn FROM act)
 SELECT a.act_id, a.rn, string_agg(CAST(b.user_id AS VARCHAR), '__' ORDER BY b.rn) AS users,
-       sum(b.amount) AS amount_sum
+       CAST(sum(b.amount) AS BIGINT) AS amount_sum
 FROM n a JOIN n b ON a.act_id = b.act_id AND b.rn BETWEEN a.rn - 4 AND a.rn
 WHERE a.rn % 5 = 0 GROUP BY 1, 2
 """
@@ -230,7 +230,7 @@ SELECT act_id, make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 10
        make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 10000000 + 10000000)
          AS window_end,
        string_agg(CAST(user_id AS VARCHAR), '__' ORDER BY seq) AS users,
-       sum(amount) AS amount_sum
+       CAST(sum(amount) AS BIGINT) AS amount_sum
 FROM act GROUP BY 1, 2, 3
 """
 
@@ -260,7 +260,7 @@ def campaign_daily_report(spark: SparkSession, data_dir: str, top: int = 3) -> D
 
 CAMPAIGN_DAILY_REPORT_SQL = ACTIVITY_ROWS_SQL + """,
 d AS (SELECT *, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day FROM act),
-u AS (SELECT act_id, day, user_id, sum(amount) AS s, count(*) AS c FROM d GROUP BY 1, 2, 3),
+u AS (SELECT act_id, day, user_id, CAST(sum(amount) AS BIGINT) AS s, count(*) AS c FROM d GROUP BY 1, 2, 3),
 r AS (SELECT *, row_number() OVER (PARTITION BY act_id, day ORDER BY s DESC, user_id) AS rn
       FROM u)
 SELECT act_id, day, sum(c)::BIGINT AS n_lines, sum(s)::BIGINT AS amount_sum,
@@ -375,12 +375,12 @@ def sql_view_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     activities(spark, data_dir).createOrReplaceTempView("activity")
     return spark.sql("""
         SELECT act_id, count(*) AS n_lines, count(DISTINCT user_id) AS n_users,
-               sum(amount) AS amount_sum, max(amount) AS max_amount
+               CAST(sum(amount) AS BIGINT) AS amount_sum, max(amount) AS max_amount
         FROM activity GROUP BY act_id""")
 
 
 SQL_VIEW_CAMPAIGN_TOTALS_SQL = ACTIVITY_ROWS_SQL + """
 SELECT act_id, count(*) AS n_lines, count(DISTINCT user_id) AS n_users,
-       sum(amount) AS amount_sum, max(amount) AS max_amount
+       CAST(sum(amount) AS BIGINT) AS amount_sum, max(amount) AS max_amount
 FROM act GROUP BY act_id
 """

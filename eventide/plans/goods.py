@@ -53,7 +53,7 @@ def top_types_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_TYPES_PER_WINDOW_SQL = f"""
 WITH g AS (
-  SELECT {_wstart('ts', 5)} AS window_start, type, sum(price) AS total
+  SELECT {_wstart('ts', 5)} AS window_start, type, CAST(sum(price) AS BIGINT) AS total
   FROM goods_prices GROUP BY 1, 2)
 SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, type, total,
        CAST(row_number() OVER (PARTITION BY window_start
@@ -82,7 +82,7 @@ def top_category_names_per_window(spark: SparkSession, data_dir: str) -> DataFra
 TOP_CATEGORY_NAMES_PER_WINDOW_SQL = f"""
 WITH names AS (SELECT type, max({{'ts': ts, 'n': tname}}).n AS tname FROM goods_types GROUP BY type),
 g AS (
-  SELECT {_wstart('p.ts', 5)} AS window_start, p.type, sum(p.price) AS total
+  SELECT {_wstart('p.ts', 5)} AS window_start, p.type, CAST(sum(p.price) AS BIGINT) AS total
   FROM goods_prices p WHERE p.price IS NOT NULL AND p.type IN (SELECT type FROM names)
   GROUP BY 1, 2),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY total DESC, type)
@@ -140,7 +140,7 @@ def goods_tumble_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 GOODS_TUMBLE_TOTALS_SQL = f"""
 SELECT gid, {_wstart('ts', 5)} AS window_start,
        {_wstart('ts', 5)} + INTERVAL 5 SECOND AS window_end,
-       sum(price) AS total, count(*) AS n_rows
+       CAST(sum(price) AS BIGINT) AS total, count(*) AS n_rows
 FROM goods_prices GROUP BY 1, 2, 3
 """
 
@@ -159,7 +159,7 @@ x AS (
   SELECT gid, price, s0 AS window_start FROM w
   UNION ALL SELECT gid, price, s0 - INTERVAL 5 SECOND FROM w)
 SELECT gid, window_start, window_start + INTERVAL 10 SECOND AS window_end,
-       sum(price) AS total, count(*) AS n_rows
+       CAST(sum(price) AS BIGINT) AS total, count(*) AS n_rows
 FROM x GROUP BY 1, 2, 3
 """
 
@@ -179,7 +179,7 @@ x AS (
   SELECT gid, price, p, p + k * 5000000 AS e
   FROM w, range(1, 7) t(k) WHERE p + k * 5000000 > us)
 SELECT gid, make_timestamp(p) AS window_start, make_timestamp(e) AS window_end,
-       sum(price) AS total, count(*) AS n_rows
+       CAST(sum(price) AS BIGINT) AS total, count(*) AS n_rows
 FROM x GROUP BY 1, 2, 3
 """
 
