@@ -28,34 +28,37 @@ STAFF_SCHEMA = [
 ]
 
 
-def _kind(v: Column, field: str) -> Column:
-    """JSON kind of ``field``: integer, number, string, null, other, or null when absent."""
-    t = F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-    return (F.when(t.isNull(), F.lit(None))
-            .when(t == "VOID", F.lit("null"))
-            .when(t == "BIGINT", F.lit("integer"))
-            .when(t.startswith("DECIMAL") | (t == "DOUBLE"), F.lit("number"))
-            .when(t == "STRING", F.lit("string"))
-            .otherwise(F.lit("other")))
-
-
-def _fits(kind: Column, want: str) -> Column:
-    ok = kind.isNull() | (kind == "null") | (kind == want)
+def _json_type(v: Column, field: str) -> Column:
+    """Type name of ``field`` in a VARIANT object (``VOID`` for JSON null, null when absent)."""
+    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+
+
+def _fits(t: Column, want: str) -> Column:
+    """Whether a field of type name ``t`` fits the JSON kind ``want`` (absent and null fit)."""
+    ok = t.isNull() | (t == "VOID")
+    if want == "integer":
+        return ok | (t == "BIGINT")
     if want == "number":
-        ok = ok | (kind == "integer")
-    return ok
+        return ok | (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
+    return ok | (t == "STRING")
+
+
+def _present(t: Column) -> Column:
+    return t.isNotNull() & (t != "VOID")
 
 
 def parse_staff(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and ``reason`` (null when the line fits the schema)."""
     v = F.try_parse_json(F.col("line"))
-    d = lines.withColumn("_v", v)
-    kinds = {f: _kind(F.col("_v"), f) for f, _, _ in STAFF_SCHEMA}
-    is_obj = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-    reason = F.when(F.col("_v").isNull() | ~is_obj, F.lit("not_json_object"))
-    reason = reason.when(kinds["empno"].isNull() | (kinds["empno"] == "null"), F.lit("missing_empno"))
+    # every value's JSON type is worked out once per line
+    d = lines.select("line", v.alias("_v")).select(
+        "line", "_v", F.schema_of_variant(F.col("_v")).alias("_t"),
+        *[_json_type(F.col("_v"), f).alias(f"_t_{f}") for f, _, _ in STAFF_SCHEMA])
+    reason = F.when(F.col("_v").isNull() | ~F.col("_t").startswith("OBJECT"),
+                    F.lit("not_json_object"))
+    reason = reason.when(~_present(F.col("_t_empno")), F.lit("missing_empno"))
     for f, _, want in STAFF_SCHEMA:
-        reason = reason.when(~_fits(kinds[f], want), F.lit(f"bad_{f}"))
+        reason = reason.when(~_fits(F.col(f"_t_{f}"), want), F.lit(f"bad_{f}"))
     cols = [F.try_variant_get(F.col("_v"), f"$.{f}", t).alias(f) for f, t, _ in STAFF_SCHEMA]
     return d.select("line", *cols, reason.alias("reason"))
 
@@ -123,12 +126,11 @@ def salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     ``deptno`` an integer, null or absent; other fields are not checked.
     """
     lines = read_table(spark, data_dir, "staff_json").select("line").distinct()
-    v = F.try_parse_json(F.col("line"))
-    d = lines.select(v.alias("_v"))
-    ok = (F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-          & (_kind(F.col("_v"), "empno") == "integer")
-          & _fits(_kind(F.col("_v"), "sal"), "number")
-          & _fits(_kind(F.col("_v"), "deptno"), "integer"))
+    d = lines.select(F.try_parse_json(F.col("line")).alias("_v")).select(
+        "_v", F.schema_of_variant(F.col("_v")).alias("_t"),
+        *[_json_type(F.col("_v"), f).alias(f"_t_{f}") for f in ("empno", "sal", "deptno")])
+    ok = (F.col("_t").startswith("OBJECT") & (F.col("_t_empno") == "BIGINT")
+          & _fits(F.col("_t_sal"), "number") & _fits(F.col("_t_deptno"), "integer"))
     rows = d.where(ok).select(
         F.try_variant_get(F.col("_v"), "$.deptno", "bigint").alias("deptno"),
         F.try_variant_get(F.col("_v"), "$.sal", "decimal(10,2)").alias("sal"))
