@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 ARRIVAL_ORDER = ("record_time", "topic_partition", "record_offset")
 RECORD_ID = ("topic_partition", "record_offset")
 
-_DIGITS = r"^[0-9]+$"
-_INT = r"^[+-]?[0-9]+$"
+# ``\z`` is the absolute end: unlike ``$`` it does not accept a trailing newline.
+_DIGITS = r"^[0-9]+\z"
+_INT = r"^[+-]?[0-9]+\z"
+# A valid chat value in one test: non-empty user, message, all-digit millis.
+_CHAT_ROW = r"^[^:]+:[^:]*:[0-9]+\z"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,14 +78,17 @@ def chat_rows(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Valid chat rows: ``topic_partition, record_offset, record_time, user, message, ts``.
 
     ``user`` is kept exactly as written; ``ts`` is the event time carried in the
-    value (epoch milliseconds).
+    value (epoch milliseconds). Validity is one anchored regular expression, the
+    same rules ``chat_fields`` checks one by one.
     """
-    f = chat_fields(F.col("value"))
+    v = F.col("value")
     src = once_per_record(raw) if dedup else raw
-    return (src.where(f["error"].isNull())
+    return (src.where(v.rlike(_CHAT_ROW))
             .select("topic_partition", "record_offset", "record_time",
-                    f["user"].alias("user"), f["message"].alias("message"),
-                    f["ts"].alias("ts")))
+                    F.substring_index(v, ":", 1).alias("user"),
+                    F.substring_index(F.substring_index(v, ":", 2), ":", -1).alias("message"),
+                    F.timestamp_millis(F.substring_index(v, ":", -1).try_cast("bigint"))
+                    .alias("ts")))
 
 
 # ----------------------------------------------------------- behavior topic
