@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+#: Factor of polynomial hashes, and its inverse modulo 2^64.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
+
+
+@lru_cache(2)
+def _powers(size: int, back: bool) -> np.ndarray:
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, BACK if back else STEP)))
+
+
+def powers(n: int, back: bool = False) -> np.ndarray:
+    """The first ``n`` powers of ``STEP`` or of its inverse."""
+    return _powers(1 << max(18, n.bit_length()), back)[:n]
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes ``0..n-1`` and links ``a[i]``-``b[i]``: the smallest node each one can reach."""
     root = np.arange(n)

@@ -10,21 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import components, local_roots, mixed, slices, stored, table, text_bytes
+from eventide.llm.common import STEP, components, local_roots, mixed, powers, slices, stored, table, text_bytes
 
 #: Texts that should link but share no key: at most one such pair in so many.
 MISSED = 1e-7
 #: A tree holds about so many sets; larger groups are split.
 BLOCK_SETS = 2000
 FAN_OUT = 8
+#: Texts are hashed so many bytes at a time.
+CACHED_BYTES = 256 << 10
 SIGNATURE_WORDS = 16
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-BYTE_CODES = mixed(np.arange(1, 257))
-STEP = np.uint64(0x9E3779B97F4A7C15)
-BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
+LOWER_CODES = mixed(np.arange(1, 257))[LOWER]
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +41,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     edge[starts] = True
     begin = np.flatnonzero(inside & (edge[:n] | ~np.append(False, inside[:-1])))
     end = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], False))) + 1
-    powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, STEP)))
-    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, BACK)))
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[LOWER[data]] * powers))
-    return mixed((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64)), np.searchsorted(begin, starts)
+    sums = np.append(np.uint64(0), np.cumsum(LOWER_CODES[data] * powers(n)))
+    return mixed((sums[end] - sums[begin]) * powers(n, back=True)[begin] + (end - begin).astype(np.uint64)), np.searchsorted(begin, starts)
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -197,7 +195,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = text_bytes(batch.column(1))
-            for first, last in slices(starts):
+            for first, last in slices(starts, CACHED_BYTES):
                 sets = list(shingle_sets(data[starts[first]: starts[last]], starts[first: last + 1] - starts[first], words))
                 nodes = [identity(s) if len(s) else None for s in sets]
                 n = last - first

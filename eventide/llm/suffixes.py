@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,17 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import mixed, slices, stored, table, text_bytes
+from eventide.llm.common import STEP, mixed, powers, slices, stored, table, text_bytes
 
-#: Anchors are hashes of so many bytes.
-GRAM = 16
+#: Anchors are hashes of so many bytes: long enough to recur only where a passage does.
+GRAM = 100
 #: Text of one suffix array, in bytes.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: A longer text is searched for anchors in pieces of this size (positions take 24 bits).
 PIECE_BYTES = 8 << 20
+#: Shorter ones are searched together, so many bytes at a time.
+CACHED_BYTES = 64 << 10
 
-STEP = np.uint64(0x9E3779B97F4A7C15)
-BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 BYTE_CODES = mixed(np.arange(1, 257))
 PLACE = np.uint64((1 << 24) - 1)
 
@@ -32,16 +33,16 @@ PLACE = np.uint64((1 << 24) - 1)
 def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Assign each string of ``length`` bytes to the short gram in it that has the smallest hash.
 
-    Equal strings choose equal grams, wherever they are. Returns runs of neighbouring strings with the same
+    Equal strings choose equal grams, wherever they are; ``length`` must be above ``GRAM``. Returns runs of neighbouring strings with the same
     anchor: text number, first and last start in the text, and the anchor's hash.
     """
     n, window = len(data), length - GRAM + 1
     if n < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, STEP)))
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[data] * powers))
-    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(n - GRAM, BACK)))
-    grams = mixed((sums[GRAM:] - sums[:-GRAM]) * back)
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[data] * powers(n)))
+    grams = (sums[GRAM:] - sums[:-GRAM]) * powers(n - GRAM + 1, back=True)
+    grams ^= grams >> np.uint64(32)
+    grams *= STEP
     low, width = grams & ~PLACE | np.arange(len(grams)).astype(np.uint64), 1
     while 2 * width <= window:
         low = np.minimum(low[:-width], low[width:])
@@ -75,7 +76,7 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     the group of the position as far on as the agreement reaches, which doubles it.
     """
     n = len(words)
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     head = np.flatnonzero(np.append(True, np.diff(words[order]) != 0))
     group = np.repeat(head, np.diff(np.append(head, n)))
     rank = np.empty(n + 1, np.int64)
@@ -88,7 +89,7 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
             break
         at, of = order[open_], group[open_]
         key = of << 32 | (rank[np.minimum(at + width, n)] + 1)
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         at, key = at[by], key[by]
         order[open_] = at
         new = np.append(True, np.diff(key) != 0)
@@ -106,7 +107,7 @@ def common_prefixes(words: np.ndarray, order: np.ndarray, most: int) -> np.ndarr
     Kasai's rule: the next position in the text shares at most one byte less with its own neighbour. Many
     stretches of the text are walked at once, one position of each per step.
     """
-    n, steps = len(words), 1024
+    n, steps = len(words), 256
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
     padded = np.append(words, np.zeros(most + 8, np.uint64))
@@ -210,13 +211,11 @@ def repeats(groups: Iterator[tuple[int, list, bytes]], length: int, shard_bytes:
             for piece, a, b in one.covered():
                 yield owners[piece], a, b
 
-    def size(rows: list[tuple[list, bytes]]) -> int:
-        return sum(len(p) for _, p in rows)
-
+    waiting = 0
     for _, rows in groupby(groups, key=itemgetter(0)):
         seen: dict[bytes, list | None] = {}
-        total = 0
-        with tempfile.TemporaryDirectory(prefix="suffixes-") as folder:
+        total, folder = 0, None
+        with ExitStack() as files:
             held: list[tuple[Shard, list[list]]] = []
             for _, owner, piece in rows:
                 code = hashlib.blake2b(piece, digest_size=16).digest()
@@ -230,16 +229,18 @@ def repeats(groups: Iterator[tuple[int, list, bytes]], length: int, shard_bytes:
                 here.append((owner, piece))
                 total += len(piece)
                 if total >= shard_bytes:
+                    folder = folder or files.enter_context(tempfile.TemporaryDirectory(prefix="suffixes-"))
                     held.append(shard(here, folder))
                     here, total = [], 0
             if held:
                 yield from marked([*held, shard(here, folder)] if here else held)
             elif len(here) > 1:  # a single text has nothing to be compared with
                 done += here
+                waiting += total
         here = []
-        if len(done) > 1000 and size(done) >= shard_bytes:
+        if waiting >= shard_bytes:
             yield from marked([shard(done)])
-            done = []
+            done, waiting = [], 0
     if done:
         yield from marked([shard(done)])
 
@@ -262,7 +263,7 @@ def without_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
         for batch in batches:
             data, starts = text_bytes(batch.column(0))
             codes = [batch.column(k).to_numpy() for k in (1, 2)]
-            for first, last in slices(starts):
+            for first, last in slices(starts, CACHED_BYTES):
                 for at in range(int(starts[first]), max(int(starts[first]) + 1, int(starts[last]) - length + 1), PIECE_BYTES):
                     to = min(int(starts[last]), at + PIECE_BYTES + length - 1)
                     cuts = starts[first: last + 1] - starts[first] if last - first > 1 else np.array([0, to - at])
