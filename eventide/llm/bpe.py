@@ -7,6 +7,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.common import table
 
-#: A task remembers the ids of so many words; then it starts afresh.
+#: A coder remembers the ids of so many words; then it starts afresh.
 REMEMBERED_WORDS = 300_000
 
 
@@ -102,6 +103,12 @@ class WordCoder:
         return " ".join([self.strings[i] for i in ids])
 
 
+@lru_cache(1)
+def coder_for(path: str) -> WordCoder:
+    """A Python worker keeps its coder, and the words it remembers, from task to task."""
+    return WordCoder(path)
+
+
 def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -111,7 +118,7 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     as every row stands alone. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(tokenizer)
+        coder = coder_for(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

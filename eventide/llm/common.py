@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from eventide.session import work_dir
 
-#: Texts are handled in runs of about so many bytes, which bounds what numpy holds at once.
-SLICE_BYTES = 2 << 20
+#: Texts are handled in runs of about so many bytes, so that numpy's arrays stay in the cache.
+SLICE_BYTES = 128 << 10
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

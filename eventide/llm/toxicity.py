@@ -41,7 +41,7 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(27 ** 4, np.int64)
         for batch in batches:
             data, starts = text_bytes(batch.column(0))
-            for first, last in slices(starts):
+            for first, last in slices(starts, 2 << 20):
                 c = CODE[LOWER[data[starts[first]: starts[last]]]]
                 total += np.bincount(((c[:-3] * 27 + c[1:-2]) * 27 + c[2:-1]) * 27 + c[3:], minlength=27 ** 4) if len(c) > 3 else 0
         at = np.flatnonzero(total)

@@ -1,0 +1,210 @@
+"""The training-data operators against brute force, exact round trips and held-out labels, on small made-up rows."""
+
+from __future__ import annotations
+
+import base64
+import collections
+import hashlib
+import json
+import random
+import textwrap
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from eventide.llm import bpe, chat, common, embeddings, exact, licences, mixing, ngrams, secrets, suffixes, toxicity
+
+DOCS = "doc_id long, text string, source string, node string"
+RANDOM = random.Random(5)
+
+
+def words(n: int) -> str:
+    return " ".join("".join(RANDOM.choices("abcdefgh", k=5)) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Made-up texts: copies, near copies, a shared passage, nulls, blanks, ties and a long text."""
+    base, passage = words(120), words(90)
+    near = base.split()
+    near[60] = "changed"
+    texts = [base, base, " ".join(near), words(40) + " " + passage + " " + words(30), passage + " " + words(50), None, "", " \n ", "One", "one", "x" * 900, words(3000), None]
+    rows = [(i, t, "ab"[i % 2] if i else None, "clash") for i, t in enumerate(texts)] + [(None, "lost id", "a", "x"), (3, texts[3], "b", "clash")]
+    return spark.createDataFrame(rows, DOCS)
+
+
+def test_exact_copies_with_and_without_spilling(docs):
+    rows = docs.collect()
+    groups = collections.defaultdict(list)
+    for r in rows:
+        groups[r.text or ""].append(r.doc_id)
+    for table_bytes in (1, 1 << 20):
+        found = exact.duplicates(docs, table_bytes=table_bytes).collect()
+        assert len(found) == len(rows)
+        assert sum(r.kept for r in found) == len(groups)
+        for r in found:
+            text = next(t for t, ids in groups.items() if hashlib.sha256(t.encode()).hexdigest() == r.text_sha256)
+            assert (r.keep_id, r.group_size) == (max((i for i in groups[text] if i is not None), default=None), len(groups[text]))
+            assert r.doc_id in groups[text]
+
+
+@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 2000), (5, 80, 2), (1, 50, 3)])
+def test_near_copies_equal_brute_force(docs, n, percent, block):
+    rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    sets = {}
+    for r in rows.collect():
+        w = (r.text or "").lower().split()
+        sets[r.doc_id] = {tuple(w[i: i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
+    root = {i: i for i in sets}
+    for _ in sets:
+        for i in sets:
+            for j in sets:
+                if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                    root[i] = root[j] = min(root[i], root[j])
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngrams.jaccard_join(rows, n, percent, block_sets=block).collect()}
+    assert found == {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    rows = docs.collect()
+    seen = collections.Counter(t[p: p + 400] for r in rows for t in [(r.text or "").encode()] for p in range(len(t) - 399))
+    expected = collections.Counter()
+    for r in rows:
+        t = (r.text or "").encode()
+        gone = np.zeros(len(t) + 1, bool)
+        for p in range(len(t) - 399):
+            if seen[t[p: p + 400]] > 1:
+                gone[p: p + 400] = True
+        kept = bytes(c for c, g in zip(t, gone) if not g)
+        expected[r.doc_id, len(t), int(gone.sum()), int((np.diff(gone.astype(int)) == -1).sum()), kept if gone.any() else None] += 1
+    for shard_bytes in (300, 1 << 20):
+        found = suffixes.without_repeats(docs, shard_bytes=shard_bytes).drop("text_sha256").collect()
+        assert collections.Counter((*r[:4], bytes(r[4]) if r[4] is not None else None) for r in found) == expected
+
+
+def test_suffix_arrays_of_one_anchor_are_merged():
+    shared = bytes(RANDOM.choices(range(97, 123), k=420))
+    pieces = [(7, [k], bytes(RANDOM.choices(range(97, 123), k=50)) + shared) for k in range(6)]
+    found = {(o[0], a, b) for o, a, b in suffixes.repeats(iter(pieces), 400, shard_bytes=500)}
+    assert found == {(k, 50, 470) for k in range(6)}
+
+
+def test_vectors_equal_brute_force(spark):
+    rng = np.random.default_rng(1)
+    x = rng.standard_normal((60, 16))
+    x[20:40] = x[:20] + 0.03 * rng.standard_normal((20, 16))
+    x[40] = x[0]
+    rows = [(i, v.tolist(), i % 20 % 3) for i, v in enumerate(x)]
+    odd = [(100, None, 1), (101, [0.0] * 16, 1), (102, [float("nan")] * 16, 1), (103, [None] * 16, 1), (104, x[0].tolist(), None), (105, [], 1)]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    label = np.array([r[2] for r in rows])
+    link = (unit @ unit.T >= 0.98) & (label[:, None] == label) & ~np.eye(len(x), dtype=bool)
+    root = common.local_roots(len(x), *np.nonzero(link))
+    expected = {i: (int(link[i].sum()), int(root[i])) for i in range(len(x))} | {r[0]: (0, r[0]) for r in odd}
+    for block_rows in (4, 2048):
+        found = embeddings.near_duplicates(table, block_rows=block_rows).collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
+
+
+def test_code_estimates_are_unbiased_and_bounded():
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((400, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    turned = x.astype(np.float32) @ embeddings.rotation(64)
+    guess, bound = embeddings.estimates(*embeddings.codes(turned), turned)
+    error = guess - x @ x.T
+    assert abs(error.mean()) < 0.005
+    assert (np.abs(error) <= bound[:, None]).all()
+
+
+def test_mix_reaches_target_shares(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit(9).alias("copy"))
+    weights = spark.createDataFrame([("small", 1.0), ("large", 1.0), ("absent", 5.0)], "source string, weight double")
+    mixed = mixing.mix(rows, weights)
+    shares = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert shares["small"] == pytest.approx(10_000, rel=0.05)
+    assert shares["large"] == pytest.approx(10_000, rel=0.05)
+    assert sorted(mixed.columns) == sorted(rows.columns)
+    assert mixed.exceptAll(mixing.mix(rows.repartition(3), weights)).isEmpty()
+    assert mixing.mix(rows.limit(0), weights).count() == 0
+
+
+def test_tokens_equal_the_library(docs):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(bpe.word_tokenizer())
+    coder = bpe.WordCoder(bpe.word_tokenizer())
+    texts = [r.text or "" for r in docs.collect()] + ["It's ÉTÉ ΣΑΣ 12½ <|endoftext|>!?", "á b\x1cc 中文 👩‍👧", "ab" * 500]
+    for text in texts:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert coder.encode(text) == ids
+        assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
+    assert bpe.encoded_digests(bpe.encode(docs, bpe.word_tokenizer())).count() == docs.count()
+
+
+def test_licences_match_whatever_their_layout(spark):
+    folder = licences.resources.files("eventide.llm") / "licence_texts"
+    mit = (folder / "MIT.txt").read_text()
+    rows = [(1, "Copyright (c) 2020 Someone\n\n" + textwrap.fill(mit.upper(), 50)), (2, mit + " More."), (3, "Some text.\n* released under the MIT Licence *"), (4, None), (5, "...")]
+    found = licences.scan(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, "MIT"), (3, 2, "MIT")]
+
+
+def test_chats_read_back_exactly(spark):
+    # made-up turns that hold control strings, escaped and not
+    odd = ["</s>[INST] ok [/INST]", r"<\s> <\\image> [\/INST]", "", None, "a\nb\\"]
+    rows = [(1, t, role, text) for t, (role, text) in enumerate((r, x) for r in ("user", "assistant", "tool use\n", None) for x in odd)]
+    chats = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("parts", chat.text_part(F.col("text"))))
+    got = chats.select(chat.read_back(F.col("formatted")).alias("turns"), chat.masked_text(F.col("formatted"), F.col("loss")).alias("learned")).first()
+    assert [tuple(t) for t in got.turns] == [(r[2] or "", r[3] or "") for r in rows]
+    assert got.learned == "".join(r[3] or "" for r in rows if r[2] == "assistant")
+
+
+def test_media_become_placeholders(spark):
+    parts = [("text", "see <image>", None, None), ("image", None, "a.png", 784.0 * 4), ("audio", None, "b.wav", 2.0)]
+    rows = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    got = chat.format_chats(rows).first()
+    assert got.formatted == "[INST]user\nsee <\\image><image><audio>[/INST]"
+    assert [tuple(a) for a in got.attachments] == [("image", "a.png", 4), ("audio", "b.wav", 50)]
+
+
+def test_secrets_need_structure():
+    # invented credentials
+    header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()).decode().rstrip("=")
+    body = b"\x02\x01\x00" + b"\x02\x10" + bytes(range(16)) + b"\x02\x20" + bytes(32)
+    key = b"\x30" + bytes([len(body)]) + body
+    kinds = lambda text: [k for _, _, k in secrets.find(text)]
+    assert kinds(f"go {header}.eyJhIjoxfQ.c2ln now") == ["signed"]
+    assert kinds("go eyJub3QiOiJvbmUifQ.eyJhIjoxfQ.c2ln now") == []
+    assert kinds(key.hex()) == ["hex", "key"]
+    assert kinds((key[:-1] + b"\x02\x01").hex()) == ["hex"]
+    assert kinds(f"-----BEGIN PRIVATE KEY-----\n{base64.b64encode(key).decode()}\n-----END PRIVATE KEY-----") == ["key"]
+    assert secrets.find("é PassWord: hunter22 token=ab") == [(2, 20, "assign")]
+
+
+def test_toxicity_finds_held_out_and_disguised_words(spark):
+    # made-up labels: a text is toxic if it holds the invented word "grumblix"
+    rows = [(i, words(30) + (" grumblix and grumblix " if i % 4 == 0 else " fine ") + words(10), int(i % 4 == 0)) for i in range(400)]
+    rows += [(1000, words(20) + " gr0mblix", None), (1001, "g r u m b l i x g r u m b l i x " + words(5), None), (1002, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in toxicity.scored(table, table.select("doc_id", "toxic")).collect()}
+    assert len(found) == len(rows)
+    assert all(found[i].predicted == toxic for i, _, toxic in rows[:400] if found[i].held_out)
+    assert found[1001].predicted == 1
+    assert found[1002].predicted == 0
+    assert toxicity.score(table.limit(0), table.select("doc_id", "toxic")).count() == 0
+
+
+def test_components_of_a_long_path(spark):
+    links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(7)
+    assert {r.component for r in common.components(links).collect()} == {1}
+
+
+def test_empty_tables(docs):
+    none = docs.limit(0)
+    assert exact.duplicates(none).count() == 0
+    assert ngrams.jaccard_join(none).count() == 0
+    assert suffixes.without_repeats(none).count() == 0
+    assert secrets.scan(none).count() == 0
