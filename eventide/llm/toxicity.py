@@ -110,7 +110,7 @@ def disguised(data: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
         k = np.unique(np.searchsorted(cuts, at, side="right"))
         found.update((int(a) + 1, int(b)) for a, b in zip(cuts[k - 1], cuts[np.minimum(k, len(cuts) - 1)]) if 4 <= b - a - 1 <= LONGEST_WORD)
     part = letter | sign | DIGIT[low] | (low >= 128)
-    lone = np.flatnonzero((letter | sign)[:n] & ~np.append(False, part[: n - 1]) & ~part[1: n + 1])
+    lone = np.flatnonzero((letter | sign)[:n] & ~(np.append(False, part[: n - 1]) & ~gap[:n]) & ~(part[1: n + 1] & ~gap[1: n + 1]))
     if len(lone) > 3:
         ends = np.flatnonzero(np.append(np.diff(lone) != 2, True) | np.append(gap[lone[1:]] | gap[lone[1:] - 1], True))
         begins = np.append(0, ends[:-1] + 1)
