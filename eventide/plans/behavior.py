@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import patterns
 from eventide.operators.scan import Scan, ordered_scan
-from eventide.sources.feeds import ARRIVAL_ORDER, behavior_rows, read_table
+from eventide.sources.feeds import ARRIVAL_ORDER, behavior_rows, once_per_record, read_table
 
 ORDER = list(ARRIVAL_ORDER)
 
@@ -127,12 +127,13 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_dir: str) -> str:
 
 def behavior_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the behavior topic from its earliest offset and keep a table with each
-    user's latest behavior; unparsable records are counted and skipped."""
+    user's latest behavior; unparsable records are counted once each and skipped."""
     from eventide.session import work_dir
     from eventide.sources import versions
     raw = _raw(spark, data_dir)
     table = work_dir(spark, "behavior-upsert") + "/latest"
-    skipped = raw.count() - behavior_rows(raw, dedup=False).count()
+    records = once_per_record(raw)
+    skipped = records.count() - behavior_rows(records, dedup=False).count()
     spark.conf.set("eventide.behavior_upsert.skipped_records", str(skipped))
     upsert_latest(spark, behavior_rows(raw, dedup=False), table)
     return versions.read_current(spark, table).select("user_id", "behavior", "last_offset")

@@ -80,10 +80,9 @@ WHERE NOT EXISTS (SELECT 1 FROM mv WHERE mv.movie_id = m.movie_id)
 """
 
 
-# RFC 4180 style: quote fields that need it and double embedded quotes; null and
-# empty text both become an empty field; surrounding spaces are kept as written.
-CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "emptyValue": "",
-               "nullValue": "", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+# RFC 4180 style: quote fields that need it and double embedded quotes; null has
+# a mark of its own, so empty text stays text; surrounding spaces are kept as written.
+CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": "\u0001", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
 MOVIE_SCHEMA = "movie_id BIGINT, name STRING, types STRING"
@@ -91,12 +90,12 @@ MOVIE_SCHEMA = "movie_id BIGINT, name STRING, types STRING"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows as headerless CSV files."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headerless CSV files with an explicit schema (no inference)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventide.session import work_dir
     out = work_dir(spark, "csv") + "/movies"
     write_csv(read_table(spark, data_dir, "movie_scores").select("movie_id", "name", "types"), out)
-    return read_csv(spark, out, MOVIE_SCHEMA)
+    return read_csv(spark, out, MOVIE_SCHEMA).withColumn("types", F.nullif("types", F.lit("")))
 
 
 CSV_ROUNDTRIP_SQL = """

@@ -359,7 +359,7 @@ FROM x GROUP BY 1, 2, 3
 
 def chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user sessions that close after a 5 s gap in event time."""
-    c = chats(spark, data_dir).select("user", "ts")
+    c = chats(spark, data_dir).select("user", "ts").where("ts IS NOT NULL")
     return session_summary(c, ["user"], "ts", 5, [F.count(F.lit(1)).alias("n_msgs")])
 
 
@@ -382,7 +382,7 @@ CHAT_SESSIONS_SQL = _sessions_sql('"user"', "")
 
 def chat_sessions_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions over the whole chat stream, all users together, with a 5 s gap."""
-    c = chats(spark, data_dir).select("user", "ts")
+    c = chats(spark, data_dir).select("user", "ts").where("ts IS NOT NULL")
     return session_summary(c, [], "ts", 5, [F.count(F.lit(1)).alias("n_msgs"),
                                             F.count_distinct("user").alias("n_users")])
 
@@ -654,7 +654,7 @@ def row_callback_process(spark: SparkSession, data_dir: str) -> DataFrame:
     c = chats(spark, data_dir).select("topic_partition", "record_offset", "message")
     return process_rows(c, _word_rows,
                         "topic_partition int, record_offset bigint, task int, word string",
-                        setup=_task_state)
+                        setup=_task_state, teardown=dict.clear)
 
 
 def _count_for_key(key, pdf):

@@ -42,6 +42,16 @@ def once_per_record(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
 
 # ---------------------------------------------------------------- chat topic
 
+# Timestamps count microseconds in 64 bits.
+_MAX_MILLIS = (2 ** 63 - 1) // 1000
+
+
+def event_time(millis: Column) -> Column:
+    """Digits of epoch milliseconds as a timestamp; null beyond what a timestamp can hold."""
+    n = millis.try_cast("bigint")
+    return F.when(n <= _MAX_MILLIS, F.timestamp_millis(n))
+
+
 def chat_fields(value: Column) -> dict[str, Column]:
     """Split ``user:message:millis`` and test each rule.
 
@@ -57,7 +67,7 @@ def chat_fields(value: Column) -> dict[str, Column]:
              .when(n != 3, F.lit("field_count"))
              .when(user == "", F.lit("empty_user"))
              .when(~millis.rlike(_DIGITS), F.lit("bad_millis")))
-    ts = F.when(error.isNull(), F.timestamp_millis(millis.try_cast("bigint")))
+    ts = F.when(error.isNull(), event_time(millis))
     return {"user": user, "message": message, "millis": millis, "ts": ts, "error": error}
 
 
@@ -87,23 +97,27 @@ def chat_rows(raw: DataFrame, dedup: bool = True) -> DataFrame:
             .select("topic_partition", "record_offset", "record_time",
                     F.substring_index(v, ":", 1).alias("user"),
                     F.substring_index(F.substring_index(v, ":", 2), ":", -1).alias("message"),
-                    F.timestamp_millis(F.substring_index(v, ":", -1).try_cast("bigint"))
-                    .alias("ts")))
+                    event_time(F.substring_index(v, ":", -1)).alias("ts")))
 
 
 # ----------------------------------------------------------- behavior topic
 
+_END = "\u0002"
 _CSV_OPTS = {"nullValue": "\u0001", "emptyValue": "", "quote": '"', "escape": '"',
              "mode": "PERMISSIVE"}
 
 
 def behavior_fields(value: Column) -> dict[str, Column]:
-    """Read ``user_id,behavior`` as one CSV record with double quotes allowed."""
-    rec = F.from_csv(value, "f0 STRING, f1 STRING, f2 STRING", _CSV_OPTS)
+    """Read ``user_id,behavior`` as one CSV record with double quotes allowed.
+
+    An end mark follows the value as one more field. Only in a record of exactly two
+    fields does it come third, so trailing empty fields are not overlooked.
+    """
+    rec = F.from_csv(F.concat(value, F.lit("," + _END)), "f0 STRING, f1 STRING, f2 STRING", _CSV_OPTS)
     f0, f1, f2 = rec.getField("f0"), rec.getField("f1"), rec.getField("f2")
     user_id = F.when(f0.rlike(r"^\s*[+-]?[0-9]+\s*$"), f0.try_cast("bigint"))
     ok = (value.isNotNull() & (value != "") & f0.isNotNull() & f1.isNotNull()
-          & f2.isNull() & user_id.isNotNull() & (f1 != ""))
+          & (f2 == _END) & user_id.isNotNull() & (f1 != ""))
     return {"user_id": user_id, "behavior": f1, "ok": ok}
 
 

@@ -26,10 +26,6 @@ TOPIC_SCHEMA = ("topic_partition INT, record_offset BIGINT, record_time TIMESTAM
                 "msg_key STRING, value STRING")
 GOODS_SCHEMA = "gid STRING, type INT, price INT, ts TIMESTAMP"
 
-# How far broker time may run behind before a redelivered copy is no longer
-# recognised; it bounds the de-duplication state.
-REDELIVERY_WINDOW = "1 hour"
-
 
 def read_folder(spark: SparkSession, path: str, schema: str,
                 max_files: int | None = None) -> DataFrame:
@@ -41,9 +37,12 @@ def read_folder(spark: SparkSession, path: str, schema: str,
 
 
 def once_per_record(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies; the broker-time watermark bounds the state."""
-    return (stream.withWatermark("record_time", REDELIVERY_WINDOW)
-            .dropDuplicates(["topic_partition", "record_offset", "record_time"]))
+    """Drop redelivered copies, however late they or other records arrive.
+
+    The state keeps the id of every record seen (RocksDB holds it on disk): a time
+    limit would also drop first deliveries from partitions that lag behind it.
+    """
+    return stream.dropDuplicates(["topic_partition", "record_offset"])
 
 
 def batch_writer(path: str, fmt: str = "parquet"):
@@ -74,7 +73,7 @@ def word_count_stream(raw: DataFrame) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                   timeout_s: float | None = 600) -> None:
+                   timeout_s: float | None = None) -> None:
     """Process everything that has landed in ``source_dir`` and stop.
 
     Updated totals of each micro-batch are appended under ``out_dir``; starting
@@ -95,7 +94,7 @@ def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # --------------------------------------------------------- distinct users
 
 def run_behavior_uv(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                    timeout_s: float | None = 600) -> None:
+                    timeout_s: float | None = None) -> None:
     """Page views and distinct users of the behavior topic.
 
     Two queries share the source: one counts each record once (de-duplicated
@@ -203,7 +202,7 @@ def top_n_changelog(prices: DataFrame, n: int = 3) -> DataFrame:
 
 def run_top_n_changelog(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
                         n: int = 3, max_files: int | None = 1,
-                        timeout_s: float | None = 600) -> None:
+                        timeout_s: float | None = None) -> None:
     """Append the top-``n`` changelog of the landed price events under ``out_dir``."""
     ch = top_n_changelog(read_folder(spark, source_dir, GOODS_SCHEMA, max_files), n)
     q = (ch.writeStream.outputMode("append").foreachBatch(batch_writer(out_dir))
@@ -221,7 +220,7 @@ def read_top_n(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_hourly_sink(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
                     quarantine_dir: str, max_records_per_file: int = 100_000,
-                    timeout_s: float | None = 600) -> None:
+                    timeout_s: float | None = None) -> None:
     """Write each valid chat record's value as a text line under its event hour
     ``y=yyyy/m=MM/dh=dd-HH`` (UTC), exactly once across restarts, and records
     that do not parse to a quarantine.
@@ -264,7 +263,7 @@ ACTIVITY_SCHEMA = "seq BIGINT, received_at TIMESTAMP, line STRING"
 
 
 def run_activity_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                        timeout_s: float | None = 600) -> None:
+                        timeout_s: float | None = None) -> None:
     """Per activity line, the campaign's running line count and amount, as a stream.
 
     Lines must land in ``seq`` order across micro-batches. Each campaign's
@@ -303,7 +302,7 @@ def _latest_before(spark: SparkSession, path: str, batch_id: int):
 
 def run_late_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
                      delay_ms: int = 1000, size_s: int = 10, lateness_ms: int = 5000,
-                     timeout_s: float | None = 600) -> None:
+                     timeout_s: float | None = None) -> None:
     """Count chat messages per user in event-time windows with a delay and an
     allowed lateness, exactly as a row-by-row watermark would, on a stream.
 
@@ -390,15 +389,15 @@ def run_late_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 def read_late_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Window results: every closed window plus the latest open ones."""
+    from eventide.sources import versions
     cols = ["user", "window_start", "window_end", "n_rows", "n_late", "last_message"]
     latest_open = _latest_before(spark, f"{out_dir}/open", 1 << 62)
     parts = []
     if latest_open:
         parts.append(spark.read.parquet(latest_open).select(*cols))
-    try:
+    fs, closed = versions._fs(spark, f"{out_dir}/closed")
+    if fs.exists(closed):
         parts.append(spark.read.parquet(f"{out_dir}/closed").select(*cols))
-    except Exception:
-        pass
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -409,7 +408,7 @@ def read_late_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_top_types(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
                   size_s: int = 5, delay_s: int = 0, n: int = 3,
-                  timeout_s: float | None = 600) -> None:
+                  timeout_s: float | None = None) -> None:
     """Top ``n`` goods types by total price in each tumbling window, as a stream
     appending each window's ranking once the watermark has passed it."""
     from eventide.streaming.operators import top_groups_per_window
@@ -423,7 +422,7 @@ def run_top_types(spark: SparkSession, source_dir: str, checkpoint_dir: str, out
 # ----------------------------------------------------------- pattern stream
 
 def run_cart_next_buy(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      timeout_s: float | None = 600) -> None:
+                      timeout_s: float | None = None) -> None:
     """Cart events immediately followed by a buy of the same user, as a stream.
 
     The match is found at the buy: the user's previous event (kept in keyed
@@ -450,7 +449,7 @@ def run_cart_next_buy(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 # --------------------------------------------------- over-window and sessions
 
 def run_over_rows_avg(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      timeout_s: float | None = 600) -> None:
+                      timeout_s: float | None = None) -> None:
     """Per goods type, the mean price of each event and the two before it, as a
     stream; the two previous prices of each type live in keyed state. Events
     must arrive in time order across micro-batches."""
@@ -471,7 +470,7 @@ def run_over_rows_avg(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
                       gap_s: int = 5, delay: str = "13 hours",
-                      timeout_s: float | None = 600) -> None:
+                      timeout_s: float | None = None) -> None:
     """Per-user chat sessions closing after a ``gap_s`` gap in event time, as a
     stream. ``delay`` must cover how far event time runs behind arrival; a
     session is appended once the watermark passes its end."""
@@ -492,7 +491,7 @@ def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 # ------------------------------------------------ progress audit and joins
 
 def run_watermark_audit(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                        delay_ms: int = 3001, timeout_s: float | None = 600) -> None:
+                        delay_ms: int = 3001, timeout_s: float | None = None) -> None:
     """Each chat row's watermark (greatest earlier event time minus the delay)
     and whether the row is behind it, as a stream. The greatest event time so
     far is the state; records must arrive in arrival order across batches, and
@@ -515,7 +514,7 @@ def run_watermark_audit(spark: SparkSession, source_dir: str, checkpoint_dir: st
 
 
 def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,
-                       checkpoint_dir: str, out_dir: str, timeout_s: float | None = 600) -> None:
+                       checkpoint_dir: str, out_dir: str, timeout_s: float | None = None) -> None:
     """Price events joined, as they stream in, to the static category table,
     keeping events without a category (a stream-static left join; the table is
     broadcast after a size check)."""
@@ -532,7 +531,7 @@ def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,
 
 def run_activity_count_tumble(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                               out_dir: str, size: int = 3,
-                              timeout_s: float | None = 600) -> None:
+                              timeout_s: float | None = None) -> None:
     """Per campaign, one result for every ``size`` lines, as a stream.
 
     Each campaign's line count and its last ``size - 1`` lines live in keyed
@@ -564,7 +563,7 @@ INFO_SCHEMA = "gid STRING, info STRING, ts TIMESTAMP"
 
 def run_interval_join(spark: SparkSession, prices_dir: str, infos_dir: str, checkpoint_dir: str,
                       out_dir: str, lower_s: float = -3, upper_s: float = 3,
-                      delay: str = "1 minute", timeout_s: float | None = 600) -> None:
+                      delay: str = "1 minute", timeout_s: float | None = None) -> None:
     """Each price event with the description events of the same goods within the
     interval, joined as both streams arrive. Watermarks on both sides let Spark
     drop join state once no future row can match it."""
