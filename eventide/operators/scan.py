@@ -5,47 +5,39 @@ previous row of this user", "the latest event time seen so far". On a table the
 textbook form is a window function partitioned by the key, which puts every row
 of a key into one task, and with no key puts the whole table into one task.
 
-``ordered_scan`` computes the same prefix results with a parallel segmented scan:
-
-1. A bounded sample (about 30 rows per bucket, so its size is fixed by the
-   bucket count, not by the data) gives ``n - 1`` quantile bounds of the
-   composite sort key ``keys + order``. Each row gets its bucket from a
-   binary-search ``CASE`` expression over those bounds, so a hot key is split
-   over many buckets and every bucket is a contiguous slice of the order. The
-   bucket is a pure function of the row, so every pass agrees on it.
-2. Rows are hash-partitioned by bucket and each bucket is scanned locally
-   (vectorised numpy over the bucket's Arrow batches) and summarised: only the
-   first and last key of a bucket can continue in a neighbour, so a bucket
-   yields at most two summary rows.
-3. The summaries (at most ``2 n`` rows) are folded per key into the carry each
-   bucket needs from the buckets before and after it, and broadcast back.
-4. The buckets are scanned again with their carries applied.
-
-Both passes read the same bucketed exchange (Spark reuses it within the plan),
-so the cost is a count, a small sample, one shuffle of the projected columns
-and two Arrow passes.
+``ordered_scan`` splits the order into buckets of about a million rows first:
+
+1. Rows are range-partitioned by ``keys + order``, so a bucket is a contiguous
+   slice of the order and a hot key is spread over many buckets.
+2. Window functions partitioned by ``keys`` and bucket give every row its result
+   within the bucket. The rows are stored with these results: a lost executor
+   never makes Spark deal the rows anew, which could move bucket edges.
+3. The last row of a key in a bucket knows all that other buckets need. Only the
+   first and last key of a bucket can go on in a neighbour, so at most two such
+   rows per bucket are folded, by window functions again, into what each bucket
+   has to add to its own results, and joined back.
 
 Kinds of scan (``Scan.kind``):
 
 ``count``                rows of the key up to and including this one
 ``sum``                  running sum of ``col`` (nulls count as 0)
 ``max`` / ``max_excl``   running maximum including / excluding this row
+``min``                  running minimum of ``col``
 ``first``                ``col`` of the key's first row
 ``prev`` / ``next``      ``col`` of the previous / next row of the key
 ``lag``                  ``col`` of the row ``k`` places before
 ``last_nonnull``         latest non-null ``col`` up to this row (``_excl``: before it)
 ``next_nonnull``         first non-null ``col`` strictly after this row
-``min``                  running minimum of ``col`` (a running maximum of ``-col``)
-``argmax``               running maximum of ``col`` and the ``payload`` columns of
-                         the earliest row holding it
+``argmax`` / ``argmin``  running maximum / minimum of ``col`` and the ``payload``
+                         columns of the earliest row holding it (all null until
+                         ``col`` has a value)
 ``session``              gap sessions over ``col`` (a time in microseconds, and the
                          first order column): the start of the row's session and,
                          as ``<name>_pos``, the row's position in it. A new session
                          starts when the gap to the previous row exceeds ``gap``
                          (or reaches it, with ``strict=False``)
 
-Numeric inputs are treated as 64-bit integers (timestamps should be passed as
-``unix_micros``); other inputs as strings.
+Integral columns are scanned as ``bigint`` and timestamps as ``unix_micros``.
 """
 
 from __future__ import annotations
@@ -53,15 +45,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
+
+from eventide.session import work_dir
 
-LONG_MIN = -(2 ** 63)
 _KINDS = {"count", "sum", "max", "max_excl", "min", "first", "prev", "next", "lag",
-          "last_nonnull", "last_nonnull_excl", "next_nonnull", "argmax", "session"}
+          "last_nonnull", "last_nonnull_excl", "next_nonnull", "argmax", "argmin", "session"}
+START = Window.unboundedPreceding
 
 
 @dataclass(frozen=True)
@@ -80,335 +73,123 @@ class Scan:
             raise ValueError(f"unknown scan kind {self.kind!r}")
 
 
-# ---------------------------------------------------------------- numpy side
-
-class _Cols:
-    """Sorted partition with group boundaries."""
-
-    def __init__(self, pdf: pd.DataFrame, keys: list[str]):
-        self.pdf = pdf
-        n = len(pdf)
-        self.n = n
-        if keys:
-            gid = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-        else:
-            gid = np.zeros(n, dtype=np.int64)
-        self.gid = gid
-        pos = np.arange(n)
-        self.pos = pos
-        start = np.ones(n, dtype=bool)
-        start[1:] = gid[1:] != gid[:-1]
-        end = np.ones(n, dtype=bool)
-        end[:-1] = gid[1:] != gid[:-1]
-        self.start, self.end = start, end
-        self.gstart = np.maximum.accumulate(np.where(start, pos, 0))
-        self.gend = np.minimum.accumulate(np.where(end, pos, n)[::-1])[::-1]
-
-
-def _is_num(arr: np.ndarray) -> bool:
-    return arr.dtype.kind in "iu"
-
-
-def _null_of(arr: np.ndarray):
-    return LONG_MIN if _is_num(arr) else None
+def _value(schema: T.StructType, name: str) -> Column:
+    kind = schema[name].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(name)
+    return F.col(name).cast("bigint") if isinstance(kind, T.IntegralType) else F.col(name)
 
 
-def _valid(arr: np.ndarray) -> np.ndarray:
-    if _is_num(arr):
-        return arr != LONG_MIN
-    return pd.notna(arr)
+def _goes_on(gap: Column, s: Scan) -> Column:
+    """Whether a row so long after the previous one belongs to the same session."""
+    return F.coalesce(gap <= s.gap if s.strict else gap < s.gap, F.lit(False))
 
 
-def _take(arr: np.ndarray, idx: np.ndarray, ok: np.ndarray):
-    out = arr[np.clip(idx, 0, max(len(arr) - 1, 0))] if len(arr) else arr.copy()
-    out = out.copy()
-    if _is_num(arr):
-        out[~ok] = LONG_MIN
-    else:
-        out = out.astype(object)
-        out[~ok] = None
-    return out
-
-
-def _local(c: _Cols, s: Scan) -> dict[str, np.ndarray]:
-    """Scan results of one partition without carries."""
-    pos, gstart, gend, start, end = c.pos, c.gstart, c.gend, c.start, c.end
-    v = c.pdf[s.col].to_numpy() if s.col else None
+def _within(s: Scan, schema: T.StructType, part: WindowSpec, order: list[str]) -> tuple[Column, Column]:
+    """A row's result within its bucket, and what the bucket's last row tells the others."""
+    bucket = part.orderBy(*order)
+    upto, before = bucket.rowsBetween(START, 0), bucket.rowsBetween(START, -1)
+    v = _value(schema, s.col) if s.col else None
+    rn = F.col("_rn")
     if s.kind == "count":
-        return {s.name: (pos - gstart + 1).astype(np.int64)}
+        return rn, rn
     if s.kind == "sum":
-        cs = np.cumsum(v.astype(np.int64))
-        return {s.name: cs - cs[gstart] + v[gstart]}
-    if s.kind in ("max", "max_excl", "argmax"):
-        cm = pd.Series(v.astype(np.int64)).groupby(c.gid).cummax().to_numpy()
-        if s.kind == "max":
-            return {s.name: cm}
-        if s.kind == "max_excl":
-            ex = np.empty_like(cm)
-            ex[0:1] = LONG_MIN
-            ex[1:] = cm[:-1]
-            ex[start] = LONG_MIN
-            return {s.name: ex}
-        rec = start.copy()
-        rec[1:] |= cm[1:] > cm[:-1]
-        h = np.maximum.accumulate(np.where(rec, pos, -1))
-        out = {s.name: cm}
-        for p in s.payload:
-            out[f"{s.name}_{p}"] = c.pdf[p].to_numpy()[h]
-        return out
-    if s.kind == "session":
-        new = _session_breaks(v, start, s)
-        m = np.maximum.accumulate(np.where(new, pos, -1))
-        return {s.name: v[m], f"{s.name}_pos": (pos - m + 1).astype(np.int64)}
+        total = F.sum(F.coalesce(v, F.lit(0))).over(upto)
+        return total, total
+    if s.kind in ("max", "min"):
+        best = (F.max if s.kind == "max" else F.min)(v).over(upto)
+        return best, best
+    if s.kind == "max_excl":
+        return F.max(v).over(before), F.max(v).over(upto)
+    if s.kind in ("argmax", "argmin"):
+        # the place in the order settles ties in favour of the earliest row
+        sign = -1 if s.kind == "argmax" else 1
+        entry = F.struct(v.alias("v"), (sign * F.col("_b")).alias("b"), (sign * rn).alias("r"),
+                         *[_value(schema, p).alias(f"p{j}") for j, p in enumerate(s.payload)])
+        best = (F.max if s.kind == "argmax" else F.min)(F.when(v.isNotNull(), entry)).over(upto)
+        return best, best
     if s.kind == "first":
-        return {s.name: v[gstart]}
-    if s.kind == "prev":
-        return {s.name: _take(v, pos - 1, ~start)}
-    if s.kind == "lag":
-        return {s.name: _take(v, pos - s.k, pos - s.k >= gstart)}
+        first = F.first(F.struct(v.alias("v"))).over(upto)
+        return first, first
+    if s.kind in ("prev", "lag"):
+        k = s.k if s.kind == "lag" else 1
+        tail = F.collect_list(F.struct(v.alias("v"))).over(bucket.rowsBetween(1 - k, 0))
+        return F.lag(F.struct(v.alias("v")), k).over(bucket), tail
     if s.kind == "next":
-        return {s.name: _take(v, pos + 1, ~end)}
-    if s.kind in ("last_nonnull", "last_nonnull_excl"):
-        m = np.maximum.accumulate(np.where(_valid(v), pos, -1))
-        if s.kind == "last_nonnull_excl":
-            m = np.concatenate([[-1], m[:-1]])
-        return {s.name: _take(v, m, m >= gstart)}
+        return F.lead(F.struct(v.alias("v"))).over(bucket), F.first(F.struct(v.alias("v"))).over(upto)
+    if s.kind == "last_nonnull":
+        last = F.last(v, True).over(upto)
+        return last, last
+    if s.kind == "last_nonnull_excl":
+        return F.last(v, True).over(before), F.last(v, True).over(upto)
     if s.kind == "next_nonnull":
-        nn = np.minimum.accumulate(np.where(_valid(v), pos, c.n)[::-1])[::-1]
-        nn = np.concatenate([nn[1:], [c.n]])
-        return {s.name: _take(v, nn, nn <= gend)}
-    raise ValueError(s.kind)
-
+        # read backwards: a frame that reaches forward to the end costs a pass per row
+        back = part.orderBy(F.desc("_rn")).rowsBetween(START, -1)
+        return F.last(v, True).over(back), F.first(v, True).over(upto)
+    new = ~_goes_on(v - F.lag(v).over(bucket), s)
+    return F.struct(v.alias("v"), new.alias("new")), F.first(v).over(upto)
 
-def _session_breaks(v: np.ndarray, start: np.ndarray, s: Scan) -> np.ndarray:
-    """Rows that start a new local session (every group start does)."""
-    v = v.astype(np.int64)
-    new = start.copy()
-    if len(v) > 1:
-        d = v[1:] - v[:-1]
-        new[1:] |= (d > s.gap) if s.strict else (d >= s.gap)
-    return new
 
-
-def _summary(v_slice: np.ndarray, pdf_slice: pd.DataFrame, s: Scan) -> dict:
-    """Fields a neighbour partition needs about one key's rows here."""
-    if s.kind == "session":
-        st = np.zeros(len(v_slice), dtype=bool)
-        st[0] = True
-        new = _session_breaks(v_slice, st, s)
-        last_new = int(np.flatnonzero(new)[-1])
-        return {"first": int(v_slice[0]), "last": int(v_slice[-1]),
-                "lstart": int(v_slice[last_new]), "ntail": len(v_slice) - last_new,
-                "brk": int(new[1:].any())}
-    if s.kind == "count":
-        return {"cnt": len(pdf_slice)}
-    if s.kind == "sum":
-        return {"sum": int(v_slice.astype(np.int64).sum())}
-    if s.kind in ("max", "max_excl"):
-        return {"max": int(v_slice.max())}
-    if s.kind == "argmax":
-        i = int(np.argmax(v_slice))
-        d = {"max": int(v_slice[i])}
-        for p in s.payload:
-            d[p] = pdf_slice[p].iloc[i]
-        return d
+def _carried(s: Scan, told: Column, key: WindowSpec) -> Column:
+    """What the buckets around one of a key tell it, from one row per bucket."""
+    before = key.orderBy("_b").rowsBetween(START, -1)
+    if s.kind in ("count", "sum"):
+        return F.sum(told).over(before)
+    if s.kind in ("max", "max_excl", "argmax"):
+        return F.max(told).over(before)
+    if s.kind in ("min", "argmin"):
+        return F.min(told).over(before)
     if s.kind == "first":
-        return {"first": v_slice[0]}
-    if s.kind == "prev":
-        return {"last": v_slice[-1]}
+        return F.first(told).over(before)
+    if s.kind in ("prev", "lag"):
+        # every bucket holds a row at least, so k buckets hold the k rows before
+        k = s.k if s.kind == "lag" else 1
+        return F.flatten(F.collect_list(told).over(key.orderBy("_b").rowsBetween(-k, -1)))
     if s.kind == "next":
-        return {"first": v_slice[0]}
-    if s.kind == "lag":
-        tail = list(v_slice[-s.k:])[::-1]
-        tail += [_null_of(v_slice)] * (s.k - len(tail))
-        d = {f"last{j + 1}": tail[j] for j in range(s.k)}
-        d["n"] = len(v_slice)
-        return d
-    if s.kind in ("last_nonnull", "last_nonnull_excl"):
-        ok = np.flatnonzero(_valid(v_slice))
-        return {"lastnn": v_slice[ok[-1]] if len(ok) else _null_of(v_slice)}
+        return F.lead(told).over(key.orderBy("_b"))
     if s.kind == "next_nonnull":
-        ok = np.flatnonzero(_valid(v_slice))
-        return {"firstnn": v_slice[ok[0]] if len(ok) else _null_of(v_slice)}
-    raise ValueError(s.kind)
-
-
-def _sort(pdf: pd.DataFrame, keys: list[str], order: list[str], dedup: bool) -> pd.DataFrame:
-    by = keys + order
-    pdf = pdf.sort_values(by, na_position="first", kind="stable").reset_index(drop=True)
-    if dedup:
-        pdf = pdf.drop_duplicates(subset=by).reset_index(drop=True)
-    return pdf
-
+        return F.last(told, True).over(key.orderBy(F.desc("_b")).rowsBetween(START, -1))
+    return F.last(told, True).over(before)
 
-# ------------------------------------------------------------- spark schemas
 
-def _field_types(s: Scan, schema: T.StructType) -> dict[str, T.DataType]:
-    """Summary / carry fields of a scan and their Spark types."""
-    vt = schema[s.col].dataType if s.col else T.LongType()
-    if s.kind == "count":
-        return {"cnt": T.LongType()}
-    if s.kind == "session":
-        return {f: T.LongType() for f in ("first", "last", "lstart", "ntail", "brk",
-                                          "cmax", "cstart", "ccnt")}
-    if s.kind == "sum":
-        return {"sum": T.LongType()}
+def _joined(s: Scan, own: Column, carry: Column) -> dict[str, Column]:
+    """The result of a row over the whole key."""
+    if s.kind in ("count", "sum"):
+        return {s.name: (own + F.coalesce(carry, F.lit(0))).cast("bigint")}
     if s.kind in ("max", "max_excl"):
-        return {"max": T.LongType()}
-    if s.kind == "argmax":
-        d = {"max": T.LongType()}
-        d.update({p: schema[p].dataType for p in s.payload})
-        return d
-    if s.kind in ("first", "next"):
-        return {"first": vt}
-    if s.kind == "prev":
-        return {"last": vt}
-    if s.kind == "lag":
-        d = {f"last{j + 1}": vt for j in range(s.k)}
-        d["n"] = T.LongType()
-        return d
-    if s.kind in ("last_nonnull", "last_nonnull_excl"):
-        return {"lastnn": vt}
-    return {"firstnn": vt}
-
-
-def _right_side(s: Scan) -> bool:
-    return s.kind in ("next", "next_nonnull")
-
-
-def _out_types(s: Scan, schema: T.StructType) -> dict[str, T.DataType]:
-    vt = schema[s.col].dataType if s.col else T.LongType()
-    if s.kind in ("count", "sum", "max", "max_excl"):
-        return {s.name: T.LongType()}
+        return {s.name: F.greatest(own, carry)}
+    if s.kind == "min":
+        return {s.name: F.least(own, carry)}
+    if s.kind in ("argmax", "argmin"):
+        best = (F.greatest if s.kind == "argmax" else F.least)(own, carry)
+        return {s.name: best["v"]} | {f"{s.name}_{p}": best[f"p{j}"] for j, p in enumerate(s.payload)}
+    if s.kind == "first":
+        return {s.name: F.coalesce(carry, own)["v"]}
+    if s.kind in ("prev", "lag"):
+        k = s.k if s.kind == "lag" else 1
+        return {s.name: F.coalesce(own, F.get(carry, F.size(carry) - (k + 1 - F.col("_rn"))))["v"]}
+    if s.kind == "next":
+        return {s.name: F.coalesce(own, carry)["v"]}
     if s.kind == "session":
-        return {s.name: T.LongType(), f"{s.name}_pos": T.LongType()}
-    if s.kind == "argmax":
-        d = {s.name: T.LongType()}
-        d.update({f"{s.name}_{p}": schema[p].dataType for p in s.payload})
-        return d
-    return {s.name: vt}
-
-
-# ------------------------------------------------------------ entry point
+        goes_on = F.coalesce(carry["goes_on"], F.lit(False)) & (own["at"] == 1)
+        return {s.name: F.when(goes_on, carry["start"]).otherwise(own["v"]),
+                f"{s.name}_pos": F.col("_rn") - F.when(goes_on, -carry["n"]).otherwise(own["at"] - 1)}
+    return {s.name: F.coalesce(own, carry)}
 
-def _is_int_type(dt: T.DataType) -> bool:
-    return isinstance(dt, T.IntegralType)
 
+def _session_carry(last: DataFrame, s: Scan, own: str, told: str, carry: str, key: WindowSpec) -> DataFrame:
+    """Whether a bucket's first row goes on with the session before it, where that began and how many rows it has.
 
-def _bucket_bounds(work: DataFrame, cols: list[str], n: int, rows_per_bucket: int,
-                   seed: int = 7, per_bucket: int = 30) -> list[tuple]:
-    """``n - 1`` approximate quantile bounds of ``cols`` from one sampling pass.
-
-    Every input partition keeps a small uniform reservoir (about one wave's
-    share of ``per_bucket * n`` rows, at most 256) and gives each kept row a
-    weighted priority (Efraimidis and Spirakis), so that Spark's top-k keeps a
-    weighted sample of ``per_bucket * n`` rows across all partitions. Only that
-    fixed-size sample reaches the driver, however many input partitions there
-    are. The bounds only balance the buckets; results never depend on them.
+    A session began in the latest bucket that has a break inside or doesn't go on with the one before it.
     """
-    if n <= 1:
-        return []
-    cores = max(1, work.sparkSession.sparkContext.defaultParallelism)
-    per_partition = min(256, max(8, -(-per_bucket * n // cores)))
-    schema = T.StructType([work.schema[c] for c in cols]
-                          + [T.StructField("_w", T.DoubleType()),
-                             T.StructField("_key", T.DoubleType())])
-
-    def reservoir(it):
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        rng = np.random.default_rng([seed, ctx.partitionId() if ctx else 0])
-        keep, total = None, 0
-        for pdf in it:
-            if not len(pdf):
-                continue
-            total += len(pdf)
-            pdf = pdf.assign(_pr=rng.random(len(pdf)))
-            keep = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
-            if len(keep) > per_partition:
-                keep = keep.nsmallest(per_partition, "_pr")
-        if keep is not None:
-            w = float(total) / len(keep)
-            u = rng.random(len(keep))
-            yield keep.drop(columns="_pr").assign(_w=w, _key=-np.log1p(-u) / w)
-
-    sample = (work.select(*cols).mapInPandas(reservoir, schema)
-              .orderBy("_key").limit(per_bucket * n).collect())
-    if not sample:
-        return []
-    # while the top-k kept every reservoir row, the weights add up to the exact
-    # row count and size the buckets; a truncated sample means a large input
-    if len(sample) < per_bucket * n:
-        rows = int(round(sum(r["_w"] for r in sample)))
-        n = max(1, min(n, -(-rows // max(1, rows_per_bucket))))
-    if n <= 1:
-        return []
-    keyed = sorted(((tuple(r[c] for c in cols), r["_w"]) for r in sample),
-                   key=lambda kw: tuple((v is not None, v if v is not None else "")
-                                        for v in kw[0]))
-    total = sum(w for _, w in keyed)
-    bounds, acc, i = [], 0.0, 1
-    for key, w in keyed:
-        acc += w
-        while i < n and acc >= i * total / n:
-            if not bounds or key != bounds[-1]:
-                bounds.append(key)
-            i += 1
-    return bounds
-
-
-def _input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files a plan reads (file metadata only), or None."""
-    try:
-        files = df.inputFiles()
-        if not files:
-            return None
-        sc = df.sparkSession.sparkContext
-        conf = sc._jsc.hadoopConfiguration()
-        total = 0
-        for f in files:
-            path = sc._jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        return total
-    except Exception:
-        return None
-
-
-def _sort_struct(cols: list[str], schema: T.StructType):
-    """A non-null struct whose ordering is ``cols`` ascending with nulls first."""
-    parts = []
-    for c in cols:
-        dt = schema[c].dataType
-        if _is_int_type(dt):
-            parts.append(F.col(c))
-        else:
-            parts += [F.col(c).isNotNull(), F.coalesce(F.col(c), F.lit("").cast(dt))]
-    return F.struct(*parts)
-
-
-def _bound_struct(bound: tuple, cols: list[str], schema: T.StructType):
-    parts = []
-    for c, v in zip(cols, bound):
-        dt = schema[c].dataType
-        if _is_int_type(dt):
-            parts.append(F.lit(v).cast(dt))
-        else:
-            parts += [F.lit(v is not None), F.lit(v if v is not None else "").cast(dt)]
-    return F.struct(*parts)
-
-
-def _bucket_expr(cols: list[str], schema: T.StructType, bounds: list[tuple]):
-    """Number of bounds at or below the row's sort key, by binary search."""
-    key = _sort_struct(cols, schema)
-    lits = [_bound_struct(b, cols, schema) for b in bounds]
-
-    def tree(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < lits[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
+    run = key.orderBy("_b")
+    last = last.withColumns({"_on": _goes_on(F.col(told) - F.lag(F.col(f"{own}.end")).over(run), s),
+                             "_sum": F.sum("_rn").over(run.rowsBetween(START, 0))})
+    here = F.when(~F.col("_on") | (F.col(f"{own}.at") > 1), F.struct(
+        F.col(f"{own}.v").alias("start"), (F.col("_sum") - F.col("_rn") + F.col(f"{own}.at") - 1).alias("skip")))
+    began = F.last(here, True).over(run.rowsBetween(START, -1))
+    return last.withColumn(carry, F.struct(F.col("_on").alias("goes_on"), began["start"].alias("start"),
+                                           (F.col("_sum") - F.col("_rn") - began["skip"]).alias("n"))).drop("_on", "_sum")
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -417,292 +198,52 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add the prefix results ``scans`` to every row of ``df``.
 
     ``order`` must be a total order within each key (ties give an arbitrary
-    order). With ``dedup`` rows equal in ``keys + order`` are kept once.
-    Integral scan inputs are widened to ``bigint``; a null numeric input is
-    treated as missing. Timestamp columns of ``df`` are scanned as
-    ``unix_micros`` values, so a scan over a timestamp returns microseconds.
-    ``num_partitions`` caps the number of buckets (default: shuffle
-    partitions); the scan uses fewer when the input is small, about one bucket
-    per ``rows_per_bucket`` rows (session setting
-    ``eventide.scan.rowsPerBucket``, default one million). One bucket must fit
-    comfortably in a Python worker. When the files under the plan total at most
-    ``eventide.scan.smallInputBytes`` (default 64 MiB) the scan uses one bucket
-    and skips the sampling pass.
+    order); nulls come first. With ``dedup`` rows equal in ``keys + order`` are
+    kept once. The number of buckets follows from the number of rows, one per
+    ``rows_per_bucket`` (session setting ``eventide.scan.rowsPerBucket``, default
+    one million), unless ``num_partitions`` sets it.
     """
-    spark = df.sparkSession
-    keys, order, scans = list(keys), list(order), list(scans)
-    mins = [s for s in scans if s.kind == "min"]
-    if mins:
-        df = df.withColumns({f"_neg_{s.name}": -F.col(s.col).cast("bigint") for s in mins})
-        scans = [Scan(s.name, "max", f"_neg_{s.name}") if s.kind == "min" else s for s in scans]
-        out = ordered_scan(df, keys, order, scans, num_partitions, dedup, rows_per_bucket)
-        return out.withColumns({s.name: -F.col(s.name) for s in mins}).drop(
-            *[f"_neg_{s.name}" for s in mins])
-    n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    gkeys = keys or ["_k0"]
-    work = df.withColumn("_k0", F.lit(0)) if not keys else df
-    ts_cols = [f.name for f in work.schema if isinstance(f.dataType, T.TimestampType)]
-    if ts_cols:
-        work = work.withColumns({c: F.unix_micros(F.col(c)) for c in ts_cols})
-    used = set(gkeys) | set(order)
-    for s in scans:
-        used |= set(([s.col] if s.col else []) + list(s.payload))
-    # integral columns travel as non-null int64 with a sentinel for null
-    num_cols = [c for c in work.columns if c in used and _is_int_type(work.schema[c].dataType)]
-    if num_cols:
-        work = work.withColumns({
-            c: F.coalesce(F.col(c).cast("bigint"), F.lit(LONG_MIN)) for c in num_cols})
-    sum_cols = sorted({s.col for s in scans if s.kind == "sum"})
-    if sum_cols:
-        work = work.withColumns({f"_sum_{c}": F.when(F.col(c) == LONG_MIN, F.lit(0))
-                                .otherwise(F.col(c)) for c in sum_cols})
-    scans = [Scan(s.name, s.kind, f"_sum_{s.col}", s.payload, s.k) if s.kind == "sum" else s
-             for s in scans]
-    sort_cols = gkeys + order
-    if rows_per_bucket is None:
-        rows_per_bucket = int(spark.conf.get("eventide.scan.rowsPerBucket", "1000000"))
-    small = int(spark.conf.get("eventide.scan.smallInputBytes", str(64 << 20)))
-    size = _input_bytes(work) if small > 0 else None
-    # a small input is one bucket: no sampling pass and no carries
-    bounds = [] if size is not None and size <= small else _bucket_bounds(
-        work, sort_cols, n, rows_per_bucket)
-    work = work.withColumn("_b", _bucket_expr(sort_cols, work.schema, bounds))
-    schema = work.schema
-    bucketed = work.repartition(len(bounds) + 1, "_b")
-    bkeys = ["_b"] + gkeys
-
-    # ---- pass 1: at most two summary rows per bucket
-    sum_fields = [T.StructField(k, schema[k].dataType) for k in bkeys]
+    spark, keys, order = df.sparkSession, list(keys), list(order)
+    if num_partitions is None:
+        size = rows_per_bucket or int(spark.conf.get("eventide.scan.rowsPerBucket", "1000000"))
+        num_partitions = max(1, -(-df.count() // size))
+    rows = df.repartitionByRange(num_partitions, *keys, *order)
+    if dedup:
+        rows = rows.dropDuplicates([*keys, *order])  # copies share a bucket: no further shuffle
+    part, key = Window.partitionBy(*keys, "_b"), Window.partitionBy(*keys)
+    bucket = part.orderBy(*order)
+    rows = rows.withColumn("_b", F.spark_partition_id()).withColumns(
+        {"_rn": F.row_number().over(bucket).cast("bigint"), "_end": F.lead(F.lit(True)).over(bucket).isNull()})
+    within = {}
     for i, s in enumerate(scans):
-        for f, t in _field_types(s, schema).items():
-            sum_fields.append(T.StructField(f"s{i}_{f}", t))
-    sum_schema = T.StructType(sum_fields)
-
-    def summarize(it):
-        pdfs = [p for p in it if len(p)]
-        if not pdfs:
-            return
-        pdf = _sort(pd.concat(pdfs, ignore_index=True), bkeys, order, dedup)
-        c = _Cols(pdf, bkeys)
-        b = pdf["_b"].to_numpy()
-        first_of_b = np.flatnonzero(np.r_[True, b[1:] != b[:-1]])
-        last_of_b = np.r_[first_of_b[1:] - 1, c.n - 1]
-        rows = []
-        for fa, la in zip(first_of_b, last_of_b):
-            edges = [fa] if c.gid[fa] == c.gid[la] else [fa, la]
-            for e in edges:
-                a, z = int(c.gstart[e]), int(c.gend[e])
-                sl = pdf.iloc[a:z + 1]
-                row = {k: pdf[k].iloc[a] for k in bkeys}
-                for i, s in enumerate(scans):
-                    v = sl[s.col].to_numpy() if s.col else np.zeros(len(sl), dtype=np.int64)
-                    for f, val in _summary(v, sl, s).items():
-                        row[f"s{i}_{f}"] = val
-                rows.append(row)
-        yield _frame(rows, sum_schema)
-
-    summaries = bucketed.mapInPandas(summarize, sum_schema)
-
-    # ---- fold the summaries of each key in bucket order into carries
-    car_fields = [T.StructField(k, schema[k].dataType) for k in bkeys]
-    car_fields += [T.StructField("_L_has", T.BooleanType()),
-                   T.StructField("_R_has", T.BooleanType())]
+        own, told = _within(s, df.schema, part, order)
+        within |= {f"_own{i}": own, f"_told{i}": told}
+    rows = rows.withColumns(within)
     for i, s in enumerate(scans):
-        for f, t in _field_types(s, schema).items():
-            car_fields.append(T.StructField(f"c{i}_{f}", t))
-    car_schema = T.StructType(car_fields)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_b").reset_index(drop=True)
-        return _frame(_fold_rows(pdf, gkeys, scans), car_schema)
-
-    carries = summaries.groupBy(*gkeys).applyInPandas(fold, car_schema)
-
-    # ---- pass 2: scan again with the carries of each bucket's edge keys
-    extra = [f.name for f in car_fields[len(bkeys):]]
-    if not bounds:
-        # a single bucket needs no carries
-        joined = bucketed.withColumns({f.name: F.lit(None).cast(f.dataType)
-                                       for f in car_fields[len(bkeys):]})
-    else:
-        cond = [bucketed[k].eqNullSafe(carries[k]) for k in bkeys]
-        # the carries hold at most two rows per bucket: a size fixed by n
-        joined = bucketed.join(F.broadcast(carries), cond, "left").select(
-            bucketed["*"], *[carries[c] for c in extra])
-    fix = {"_L_has": F.coalesce(F.col("_L_has"), F.lit(False)),
-           "_R_has": F.coalesce(F.col("_R_has"), F.lit(False))}
-    for f in car_fields[len(bkeys) + 2:]:
-        if _is_int_type(f.dataType):
-            fix[f.name] = F.coalesce(F.col(f.name), F.lit(LONG_MIN))
-    joined = joined.withColumns(fix)
-
-    outs = {}
-    for s in scans:
-        outs.update(_out_types(s, schema))
-    out_schema = T.StructType(list(schema.fields) + [T.StructField(k, t) for k, t in outs.items()])
-
-    def scan(it):
-        pdfs = [p for p in it if len(p)]
-        if not pdfs:
-            return
-        pdf = _sort(pd.concat(pdfs, ignore_index=True), bkeys, order, dedup)
-        c = _Cols(pdf, bkeys)
-        lhas = pdf["_L_has"].to_numpy(dtype=bool)
-        rhas = pdf["_R_has"].to_numpy(dtype=bool)
-        for i, s in enumerate(scans):
-            for k, v in _apply(c, pdf, s, f"c{i}_", lhas, rhas).items():
-                pdf[k] = v
-        yield pdf[[f.name for f in out_schema.fields]]
-
-    res = joined.mapInPandas(scan, out_schema)
-    restore = {}
-    for nm, t in outs.items():
-        if _is_int_type(t):
-            restore[nm] = F.when(F.col(nm) != LONG_MIN, F.col(nm))
-    for c in num_cols:
-        back = F.when(F.col(c) != LONG_MIN, F.col(c))
-        restore[c] = back if c in ts_cols or c == "_k0" else back.cast(df.schema[c].dataType)
-    if restore:
-        res = res.withColumns(restore)
-    if ts_cols:
-        res = res.withColumns({c: F.timestamp_micros(F.col(c)) for c in ts_cols if c in df.columns})
-    drop = [c for c in res.columns if c.startswith("_sum_")] + ["_b"] + (["_k0"] if not keys else [])
-    return res.drop(*drop)
-
-
-def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
-    """Build a pandas frame whose integral columns stay exact int64."""
-    cols = {}
-    for f in schema.fields:
-        vals = [r.get(f.name) for r in rows]
-        if _is_int_type(f.dataType):
-            cols[f.name] = np.array([LONG_MIN if v is None else int(v) for v in vals],
-                                    dtype=np.int64)
-        elif isinstance(f.dataType, T.BooleanType):
-            cols[f.name] = np.array([bool(v) for v in vals], dtype=bool)
+        if s.kind == "session":
+            began = F.when(F.col(f"_own{i}.new"), F.struct(F.col(f"_own{i}.v").alias("v"), F.col("_rn").alias("at")))
+            began = F.last(began, True).over(bucket.rowsBetween(START, 0))
+            rows = rows.withColumn(f"_own{i}", F.struct(began["v"].alias("v"), began["at"].alias("at"), F.col(f"_own{i}.v").alias("end")))
+    rows = rows.withColumns({f"_told{i}": F.when(F.col("_end"), F.col(f"_told{i}")) for i in range(len(scans))})
+    path = f"{work_dir(spark, 'ordered-scan')}/rows"
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+
+    last = rows.where("_end").withColumn("_buckets", F.count("*").over(key)).where("_buckets > 1")
+    for i, s in enumerate(scans):
+        if s.kind == "session":
+            last = _session_carry(last, s, f"_own{i}", f"_told{i}", f"_carry{i}", key)
         else:
-            cols[f.name] = pd.Series(vals, dtype=object)
-    return pd.DataFrame(cols)
-
-
-def _present(x) -> bool:
-    if x is None:
-        return False
-    if isinstance(x, float) and np.isnan(x):
-        return False
-    if isinstance(x, (int, np.integer)) and x == LONG_MIN:
-        return False
-    return True
-
-
-def _fold_rows(pdf: pd.DataFrame, gkeys: list[str], scans: list[Scan]) -> list[dict]:
-    """Carry of each partition of one key: the fold of the partitions around it."""
-    out = []
-    m = len(pdf)
-    for r in range(m):
-        row = {"_b": int(pdf["_b"].iloc[r]), "_L_has": r > 0, "_R_has": r < m - 1}
-        for k in gkeys:
-            row[k] = pdf[k].iloc[r]
-        before, after = pdf.iloc[:r], pdf.iloc[r + 1:]
-        for i, s in enumerate(scans):
-            p, q = f"s{i}_", f"c{i}_"
-            if s.kind == "session":
-                state = None
-                for t in range(r):
-                    b = before.iloc[t]
-                    first, last = int(b[p + "first"]), int(b[p + "last"])
-                    cont = state is not None and not (
-                        (first - state[0] > s.gap) if s.strict else (first - state[0] >= s.gap))
-                    if cont and not int(b[p + "brk"]):
-                        state = (max(state[0], last), state[1], state[2] + int(b[p + "ntail"]))
-                    else:
-                        mx = last if state is None else max(state[0], last)
-                        state = (mx, int(b[p + "lstart"]), int(b[p + "ntail"]))
-                if state is not None:
-                    row[q + "cmax"], row[q + "cstart"], row[q + "ccnt"] = state
-            elif s.kind == "count":
-                row[q + "cnt"] = int(before[p + "cnt"].sum())
-            elif s.kind == "sum":
-                row[q + "sum"] = int(before[p + "sum"].sum())
-            elif s.kind in ("max", "max_excl"):
-                row[q + "max"] = int(before[p + "max"].max()) if r else LONG_MIN
-            elif s.kind == "argmax":
-                best, j = LONG_MIN, None
-                for t in range(r):
-                    val = int(before[p + "max"].iloc[t])
-                    if j is None or val > best:
-                        best, j = val, t
-                row[q + "max"] = best
-                for pl in s.payload:
-                    row[q + pl] = before[p + pl].iloc[j] if j is not None else None
-            elif s.kind == "first":
-                row[q + "first"] = before[p + "first"].iloc[0] if r else None
-            elif s.kind == "prev":
-                row[q + "last"] = before[p + "last"].iloc[-1] if r else None
-            elif s.kind == "next":
-                row[q + "first"] = after[p + "first"].iloc[0] if r < m - 1 else None
-            elif s.kind == "lag":
-                vals = []
-                for t in range(r - 1, -1, -1):
-                    for j in range(min(s.k, int(before[p + "n"].iloc[t]))):
-                        vals.append(before[f"{p}last{j + 1}"].iloc[t])
-                for j in range(s.k):
-                    row[f"{q}last{j + 1}"] = vals[j] if j < len(vals) else None
-                row[q + "n"] = len(vals)
-            elif s.kind in ("last_nonnull", "last_nonnull_excl"):
-                row[q + "lastnn"] = next((x for x in before[p + "lastnn"].iloc[::-1]
-                                          if _present(x)), None)
-            elif s.kind == "next_nonnull":
-                row[q + "firstnn"] = next((x for x in after[p + "firstnn"] if _present(x)), None)
-        out.append(row)
-    return out
-
-
-def _apply(c: _Cols, pdf: pd.DataFrame, s: Scan, q: str, lhas, rhas) -> dict:
-    """Local scan of one partition with the carries from its neighbours applied."""
-    loc = _local(c, s)
-    o = loc[s.name]
-    if s.kind == "session":
-        v = c.pdf[s.col].to_numpy().astype(np.int64)
-        cmax = pdf[q + "cmax"].to_numpy()
-        gap = v[c.gstart] - cmax
-        cont = lhas & ~((gap > s.gap) if s.strict else (gap >= s.gap))
-        new = _session_breaks(v, c.start, s)
-        m = np.maximum.accumulate(np.where(new, c.pos, -1))
-        first_sess = cont & (m == c.gstart)
-        o = np.where(first_sess, pdf[q + "cstart"].to_numpy(), o)
-        loc[f"{s.name}_pos"] = np.where(first_sess, pdf[q + "ccnt"].to_numpy() + (c.pos - c.gstart + 1),
-                                        loc[f"{s.name}_pos"])
-        loc[s.name] = o
-        return loc
-    if s.kind in ("count", "sum"):
-        f = "cnt" if s.kind == "count" else "sum"
-        o = o + np.where(lhas, pdf[q + f].to_numpy(), 0)
-    elif s.kind in ("max", "max_excl"):
-        o = np.where(lhas, np.maximum(o, pdf[q + "max"].to_numpy()), o)
-    elif s.kind == "argmax":
-        carry = pdf[q + "max"].to_numpy()
-        use = lhas & (carry >= o)
-        o = np.where(use, carry, o)
-        for pl in s.payload:
-            nm = f"{s.name}_{pl}"
-            loc[nm] = np.where(use, pdf[q + pl].to_numpy(), loc[nm])
-    elif s.kind == "first":
-        o = np.where(lhas, pdf[q + "first"].to_numpy(), o)
-    elif s.kind == "prev":
-        o = np.where(lhas & c.start, pdf[q + "last"].to_numpy(), o)
-    elif s.kind == "next":
-        o = np.where(rhas & c.end, pdf[q + "first"].to_numpy(), o)
-    elif s.kind == "lag":
-        j = c.pos - c.gstart
-        o = o.copy()
-        for t in range(1, s.k + 1):
-            sel = lhas & (s.k - j == t)
-            if sel.any():
-                o[sel] = pdf[f"{q}last{t}"].to_numpy()[sel]
-    elif s.kind in ("last_nonnull", "last_nonnull_excl"):
-        o = np.where(lhas & ~_valid(o), pdf[q + "lastnn"].to_numpy(), o)
-    elif s.kind == "next_nonnull":
-        o = np.where(rhas & ~_valid(o), pdf[q + "firstnn"].to_numpy(), o)
-    loc[s.name] = o
-    return loc
+            last = last.withColumn(f"_carry{i}", _carried(s, F.col(f"_told{i}"), key))
+    carries = last.select(F.col("_b").alias("_in"), *[F.col(k).alias(f"_key{j}") for j, k in enumerate(keys)],
+                          *[f"_carry{i}" for i in range(len(scans))])
+    same = F.col("_b") == F.col("_in")
+    for j, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_key{j}"))
+    # at most two rows per bucket of a million
+    whole = rows.join(F.broadcast(carries), same, "left")
+    out = {}
+    for i, s in enumerate(scans):
+        out |= _joined(s, F.col(f"_own{i}"), F.col(f"_carry{i}"))
+    kept = [c for c in df.columns if c not in out]
+    return whole.select(*kept, *[c.alias(name) for name, c in out.items()])

@@ -1,0 +1,341 @@
+"""State of a streaming ordered scan: fold a key's rows of one micro-batch into its carry.
+
+``apply_carry`` scans the sorted rows of a batch on top of the carry of everything the
+key saw before; ``fold_rows`` extends the carry by the batch. Integers travel as int64
+with a sentinel for null.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+from eventide.operators.scan import Scan
+
+LONG_MIN = -(2 ** 63)
+
+
+class Cols:
+    """Sorted partition with group boundaries."""
+
+    def __init__(self, pdf: pd.DataFrame, keys: list[str]):
+        self.pdf = pdf
+        n = len(pdf)
+        self.n = n
+        if keys:
+            gid = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        else:
+            gid = np.zeros(n, dtype=np.int64)
+        self.gid = gid
+        pos = np.arange(n)
+        self.pos = pos
+        start = np.ones(n, dtype=bool)
+        start[1:] = gid[1:] != gid[:-1]
+        end = np.ones(n, dtype=bool)
+        end[:-1] = gid[1:] != gid[:-1]
+        self.start, self.end = start, end
+        self.gstart = np.maximum.accumulate(np.where(start, pos, 0))
+        self.gend = np.minimum.accumulate(np.where(end, pos, n)[::-1])[::-1]
+
+
+def _is_num(arr: np.ndarray) -> bool:
+    return arr.dtype.kind in "iu"
+
+
+def _null_of(arr: np.ndarray):
+    return LONG_MIN if _is_num(arr) else None
+
+
+def _valid(arr: np.ndarray) -> np.ndarray:
+    if _is_num(arr):
+        return arr != LONG_MIN
+    return pd.notna(arr)
+
+
+def _take(arr: np.ndarray, idx: np.ndarray, ok: np.ndarray):
+    out = arr[np.clip(idx, 0, max(len(arr) - 1, 0))] if len(arr) else arr.copy()
+    out = out.copy()
+    if _is_num(arr):
+        out[~ok] = LONG_MIN
+    else:
+        out = out.astype(object)
+        out[~ok] = None
+    return out
+
+
+def _local(c: Cols, s: Scan) -> dict[str, np.ndarray]:
+    """Scan results of one partition without carries."""
+    pos, gstart, gend, start, end = c.pos, c.gstart, c.gend, c.start, c.end
+    v = c.pdf[s.col].to_numpy() if s.col else None
+    if s.kind == "count":
+        return {s.name: (pos - gstart + 1).astype(np.int64)}
+    if s.kind == "sum":
+        cs = np.cumsum(v.astype(np.int64))
+        return {s.name: cs - cs[gstart] + v[gstart]}
+    if s.kind in ("max", "max_excl", "argmax"):
+        cm = pd.Series(v.astype(np.int64)).groupby(c.gid).cummax().to_numpy()
+        if s.kind == "max":
+            return {s.name: cm}
+        if s.kind == "max_excl":
+            ex = np.empty_like(cm)
+            ex[0:1] = LONG_MIN
+            ex[1:] = cm[:-1]
+            ex[start] = LONG_MIN
+            return {s.name: ex}
+        rec = start.copy()
+        rec[1:] |= cm[1:] > cm[:-1]
+        h = np.maximum.accumulate(np.where(rec, pos, -1))
+        out = {s.name: cm}
+        for p in s.payload:
+            out[f"{s.name}_{p}"] = c.pdf[p].to_numpy()[h]
+        return out
+    if s.kind == "session":
+        new = _session_breaks(v, start, s)
+        m = np.maximum.accumulate(np.where(new, pos, -1))
+        return {s.name: v[m], f"{s.name}_pos": (pos - m + 1).astype(np.int64)}
+    if s.kind == "first":
+        return {s.name: v[gstart]}
+    if s.kind == "prev":
+        return {s.name: _take(v, pos - 1, ~start)}
+    if s.kind == "lag":
+        return {s.name: _take(v, pos - s.k, pos - s.k >= gstart)}
+    if s.kind == "next":
+        return {s.name: _take(v, pos + 1, ~end)}
+    if s.kind in ("last_nonnull", "last_nonnull_excl"):
+        m = np.maximum.accumulate(np.where(_valid(v), pos, -1))
+        if s.kind == "last_nonnull_excl":
+            m = np.concatenate([[-1], m[:-1]])
+        return {s.name: _take(v, m, m >= gstart)}
+    if s.kind == "next_nonnull":
+        nn = np.minimum.accumulate(np.where(_valid(v), pos, c.n)[::-1])[::-1]
+        nn = np.concatenate([nn[1:], [c.n]])
+        return {s.name: _take(v, nn, nn <= gend)}
+    raise ValueError(s.kind)
+
+
+def _session_breaks(v: np.ndarray, start: np.ndarray, s: Scan) -> np.ndarray:
+    """Rows that start a new local session (every group start does)."""
+    v = v.astype(np.int64)
+    new = start.copy()
+    if len(v) > 1:
+        d = v[1:] - v[:-1]
+        new[1:] |= (d > s.gap) if s.strict else (d >= s.gap)
+    return new
+
+
+def summary(v_slice: np.ndarray, pdf_slice: pd.DataFrame, s: Scan) -> dict:
+    """Fields a neighbour partition needs about one key's rows here."""
+    if s.kind == "session":
+        st = np.zeros(len(v_slice), dtype=bool)
+        st[0] = True
+        new = _session_breaks(v_slice, st, s)
+        last_new = int(np.flatnonzero(new)[-1])
+        return {"first": int(v_slice[0]), "last": int(v_slice[-1]),
+                "lstart": int(v_slice[last_new]), "ntail": len(v_slice) - last_new,
+                "brk": int(new[1:].any())}
+    if s.kind == "count":
+        return {"cnt": len(pdf_slice)}
+    if s.kind == "sum":
+        return {"sum": int(v_slice.astype(np.int64).sum())}
+    if s.kind in ("max", "max_excl"):
+        return {"max": int(v_slice.max())}
+    if s.kind == "argmax":
+        i = int(np.argmax(v_slice))
+        d = {"max": int(v_slice[i])}
+        for p in s.payload:
+            d[p] = pdf_slice[p].iloc[i]
+        return d
+    if s.kind == "first":
+        return {"first": v_slice[0]}
+    if s.kind == "prev":
+        return {"last": v_slice[-1]}
+    if s.kind == "next":
+        return {"first": v_slice[0]}
+    if s.kind == "lag":
+        tail = list(v_slice[-s.k:])[::-1]
+        tail += [_null_of(v_slice)] * (s.k - len(tail))
+        d = {f"last{j + 1}": tail[j] for j in range(s.k)}
+        d["n"] = len(v_slice)
+        return d
+    if s.kind in ("last_nonnull", "last_nonnull_excl"):
+        ok = np.flatnonzero(_valid(v_slice))
+        return {"lastnn": v_slice[ok[-1]] if len(ok) else _null_of(v_slice)}
+    if s.kind == "next_nonnull":
+        ok = np.flatnonzero(_valid(v_slice))
+        return {"firstnn": v_slice[ok[0]] if len(ok) else _null_of(v_slice)}
+    raise ValueError(s.kind)
+
+
+def sort_rows(pdf: pd.DataFrame, keys: list[str], order: list[str], dedup: bool) -> pd.DataFrame:
+    by = keys + order
+    pdf = pdf.sort_values(by, na_position="first", kind="stable").reset_index(drop=True)
+    if dedup:
+        pdf = pdf.drop_duplicates(subset=by).reset_index(drop=True)
+    return pdf
+
+
+
+def field_types(s: Scan, schema: T.StructType) -> dict[str, T.DataType]:
+    """Summary / carry fields of a scan and their Spark types."""
+    vt = schema[s.col].dataType if s.col else T.LongType()
+    if s.kind == "count":
+        return {"cnt": T.LongType()}
+    if s.kind == "session":
+        return {f: T.LongType() for f in ("first", "last", "lstart", "ntail", "brk",
+                                          "cmax", "cstart", "ccnt")}
+    if s.kind == "sum":
+        return {"sum": T.LongType()}
+    if s.kind in ("max", "max_excl"):
+        return {"max": T.LongType()}
+    if s.kind == "argmax":
+        d = {"max": T.LongType()}
+        d.update({p: schema[p].dataType for p in s.payload})
+        return d
+    if s.kind in ("first", "next"):
+        return {"first": vt}
+    if s.kind == "prev":
+        return {"last": vt}
+    if s.kind == "lag":
+        d = {f"last{j + 1}": vt for j in range(s.k)}
+        d["n"] = T.LongType()
+        return d
+    if s.kind in ("last_nonnull", "last_nonnull_excl"):
+        return {"lastnn": vt}
+    return {"firstnn": vt}
+
+
+def out_types(s: Scan, schema: T.StructType) -> dict[str, T.DataType]:
+    vt = schema[s.col].dataType if s.col else T.LongType()
+    if s.kind in ("count", "sum", "max", "max_excl"):
+        return {s.name: T.LongType()}
+    if s.kind == "session":
+        return {s.name: T.LongType(), f"{s.name}_pos": T.LongType()}
+    if s.kind == "argmax":
+        d = {s.name: T.LongType()}
+        d.update({f"{s.name}_{p}": schema[p].dataType for p in s.payload})
+        return d
+    return {s.name: vt}
+
+
+def _present(x) -> bool:
+    if x is None:
+        return False
+    if isinstance(x, float) and np.isnan(x):
+        return False
+    if isinstance(x, (int, np.integer)) and x == LONG_MIN:
+        return False
+    return True
+
+
+def fold_rows(pdf: pd.DataFrame, gkeys: list[str], scans: list[Scan]) -> list[dict]:
+    """Carry of each partition of one key: the fold of the partitions around it."""
+    out = []
+    m = len(pdf)
+    for r in range(m):
+        row = {"_b": int(pdf["_b"].iloc[r]), "_L_has": r > 0, "_R_has": r < m - 1}
+        for k in gkeys:
+            row[k] = pdf[k].iloc[r]
+        before, after = pdf.iloc[:r], pdf.iloc[r + 1:]
+        for i, s in enumerate(scans):
+            p, q = f"s{i}_", f"c{i}_"
+            if s.kind == "session":
+                state = None
+                for t in range(r):
+                    b = before.iloc[t]
+                    first, last = int(b[p + "first"]), int(b[p + "last"])
+                    cont = state is not None and not (
+                        (first - state[0] > s.gap) if s.strict else (first - state[0] >= s.gap))
+                    if cont and not int(b[p + "brk"]):
+                        state = (max(state[0], last), state[1], state[2] + int(b[p + "ntail"]))
+                    else:
+                        mx = last if state is None else max(state[0], last)
+                        state = (mx, int(b[p + "lstart"]), int(b[p + "ntail"]))
+                if state is not None:
+                    row[q + "cmax"], row[q + "cstart"], row[q + "ccnt"] = state
+            elif s.kind == "count":
+                row[q + "cnt"] = int(before[p + "cnt"].sum())
+            elif s.kind == "sum":
+                row[q + "sum"] = int(before[p + "sum"].sum())
+            elif s.kind in ("max", "max_excl"):
+                row[q + "max"] = int(before[p + "max"].max()) if r else LONG_MIN
+            elif s.kind == "argmax":
+                best, j = LONG_MIN, None
+                for t in range(r):
+                    val = int(before[p + "max"].iloc[t])
+                    if j is None or val > best:
+                        best, j = val, t
+                row[q + "max"] = best
+                for pl in s.payload:
+                    row[q + pl] = before[p + pl].iloc[j] if j is not None else None
+            elif s.kind == "first":
+                row[q + "first"] = before[p + "first"].iloc[0] if r else None
+            elif s.kind == "prev":
+                row[q + "last"] = before[p + "last"].iloc[-1] if r else None
+            elif s.kind == "next":
+                row[q + "first"] = after[p + "first"].iloc[0] if r < m - 1 else None
+            elif s.kind == "lag":
+                vals = []
+                for t in range(r - 1, -1, -1):
+                    for j in range(min(s.k, int(before[p + "n"].iloc[t]))):
+                        vals.append(before[f"{p}last{j + 1}"].iloc[t])
+                for j in range(s.k):
+                    row[f"{q}last{j + 1}"] = vals[j] if j < len(vals) else None
+                row[q + "n"] = len(vals)
+            elif s.kind in ("last_nonnull", "last_nonnull_excl"):
+                row[q + "lastnn"] = next((x for x in before[p + "lastnn"].iloc[::-1]
+                                          if _present(x)), None)
+            elif s.kind == "next_nonnull":
+                row[q + "firstnn"] = next((x for x in after[p + "firstnn"] if _present(x)), None)
+        out.append(row)
+    return out
+
+
+def apply_carry(c: Cols, pdf: pd.DataFrame, s: Scan, q: str, lhas, rhas) -> dict:
+    """Local scan of one partition with the carries from its neighbours applied."""
+    loc = _local(c, s)
+    o = loc[s.name]
+    if s.kind == "session":
+        v = c.pdf[s.col].to_numpy().astype(np.int64)
+        cmax = pdf[q + "cmax"].to_numpy()
+        gap = v[c.gstart] - cmax
+        cont = lhas & ~((gap > s.gap) if s.strict else (gap >= s.gap))
+        new = _session_breaks(v, c.start, s)
+        m = np.maximum.accumulate(np.where(new, c.pos, -1))
+        first_sess = cont & (m == c.gstart)
+        o = np.where(first_sess, pdf[q + "cstart"].to_numpy(), o)
+        loc[f"{s.name}_pos"] = np.where(first_sess, pdf[q + "ccnt"].to_numpy() + (c.pos - c.gstart + 1),
+                                        loc[f"{s.name}_pos"])
+        loc[s.name] = o
+        return loc
+    if s.kind in ("count", "sum"):
+        f = "cnt" if s.kind == "count" else "sum"
+        o = o + np.where(lhas, pdf[q + f].to_numpy(), 0)
+    elif s.kind in ("max", "max_excl"):
+        o = np.where(lhas, np.maximum(o, pdf[q + "max"].to_numpy()), o)
+    elif s.kind == "argmax":
+        carry = pdf[q + "max"].to_numpy()
+        use = lhas & (carry >= o)
+        o = np.where(use, carry, o)
+        for pl in s.payload:
+            nm = f"{s.name}_{pl}"
+            loc[nm] = np.where(use, pdf[q + pl].to_numpy(), loc[nm])
+    elif s.kind == "first":
+        o = np.where(lhas, pdf[q + "first"].to_numpy(), o)
+    elif s.kind == "prev":
+        o = np.where(lhas & c.start, pdf[q + "last"].to_numpy(), o)
+    elif s.kind == "next":
+        o = np.where(rhas & c.end, pdf[q + "first"].to_numpy(), o)
+    elif s.kind == "lag":
+        j = c.pos - c.gstart
+        o = o.copy()
+        for t in range(1, s.k + 1):
+            sel = lhas & (s.k - j == t)
+            if sel.any():
+                o[sel] = pdf[f"{q}last{t}"].to_numpy()[sel]
+    elif s.kind in ("last_nonnull", "last_nonnull_excl"):
+        o = np.where(lhas & ~_valid(o), pdf[q + "lastnn"].to_numpy(), o)
+    elif s.kind == "next_nonnull":
+        o = np.where(rhas & ~_valid(o), pdf[q + "firstnn"].to_numpy(), o)
+    loc[s.name] = o
+    return loc

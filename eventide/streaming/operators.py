@@ -79,7 +79,8 @@ def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[
     from pyspark.sql import types as T
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    from eventide.operators import scan as sc
+    from eventide.operators.scan import Scan
+    from eventide.streaming import folds
 
     keys, order, scans = list(keys), list(order), list(scans)
     if any(s.kind in ("next", "next_nonnull", "min") for s in scans):
@@ -95,18 +96,18 @@ def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[
     num_cols = [c for c in work.columns if c in used
                 and isinstance(work.schema[c].dataType, T.IntegralType)]
     if num_cols:
-        work = work.withColumns({c: F.coalesce(F.col(c).cast("bigint"), F.lit(sc.LONG_MIN))
+        work = work.withColumns({c: F.coalesce(F.col(c).cast("bigint"), F.lit(folds.LONG_MIN))
                                  for c in num_cols})
     sum_cols = sorted({s.col for s in scans if s.kind == "sum"})
     if sum_cols:
-        work = work.withColumns({f"_sum_{c}": F.when(F.col(c) == sc.LONG_MIN, F.lit(0))
+        work = work.withColumns({f"_sum_{c}": F.when(F.col(c) == folds.LONG_MIN, F.lit(0))
                                  .otherwise(F.col(c)) for c in sum_cols})
-    scans = [sc.Scan(s.name, s.kind, f"_sum_{s.col}", s.payload, s.k, s.gap, s.strict)
+    scans = [Scan(s.name, s.kind, f"_sum_{s.col}", s.payload, s.k, s.gap, s.strict)
              if s.kind == "sum" else s for s in scans]
     schema = work.schema
     outs = {}
     for s in scans:
-        outs.update(sc._out_types(s, schema))
+        outs.update(folds.out_types(s, schema))
     out_schema = T.StructType(list(schema.fields) + [T.StructField(k, t) for k, t in outs.items()])
     names = [f.name for f in out_schema.fields]
 
@@ -121,21 +122,21 @@ def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[
 
     carry_fields = []
     for i, s in enumerate(scans):
-        for f, t in sc._field_types(s, schema).items():
+        for f, t in folds.field_types(s, schema).items():
             carry_fields.append((f"c{i}_{f}", isinstance(t, T.IntegralType)))
 
     def update(key, batches, state):
         pdfs = [b for b in batches if len(b)]
         if not pdfs:
             return
-        pdf = sc._sort(pd.concat(pdfs, ignore_index=True), gkeys, order, dedup)
+        pdf = folds.sort_rows(pd.concat(pdfs, ignore_index=True), gkeys, order, dedup)
         carry = json.loads(state.get[0]) if state.exists else None
         n = len(pdf)
-        c = sc._Cols(pdf, gkeys)
+        c = folds.Cols(pdf, gkeys)
         for name, integral in carry_fields:
             v = carry.get(name) if carry else None
             if integral:
-                pdf[name] = np.full(n, sc.LONG_MIN if v is None else int(v), dtype=np.int64)
+                pdf[name] = np.full(n, folds.LONG_MIN if v is None else int(v), dtype=np.int64)
             else:
                 pdf[name] = pd.Series([v] * n, dtype=object)
         lhas = np.full(n, carry is not None)
@@ -143,10 +144,10 @@ def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[
         out = pdf.copy()
         batch = {}
         for i, s in enumerate(scans):
-            for k2, v2 in sc._apply(c, pdf, s, f"c{i}_", lhas, rhas).items():
+            for k2, v2 in folds.apply_carry(c, pdf, s, f"c{i}_", lhas, rhas).items():
                 out[k2] = v2
             v = pdf[s.col].to_numpy() if s.col else np.zeros(n, dtype=np.int64)
-            for f, val in sc._summary(v, pdf, s).items():
+            for f, val in folds.summary(v, pdf, s).items():
                 batch[f"s{i}_{f}"] = val
         rows = []
         if carry is not None:
@@ -159,7 +160,7 @@ def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[
         frame["_b"] = list(range(len(rows)))
         for k2 in gkeys:
             frame[k2] = [pdf[k2].iloc[0]] * len(rows)
-        new = sc._fold_rows(frame, gkeys, scans)[-1]
+        new = folds.fold_rows(frame, gkeys, scans)[-1]
         keep = {name: new.get(name) for name, _ in carry_fields}
         state.update((json.dumps(keep, default=lambda o: o.item() if hasattr(o, "item") else o),))
         yield out[names]
@@ -167,10 +168,10 @@ def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[
     res = work.groupBy(*gkeys).applyInPandasWithState(
         update, out_schema, T.StructType([T.StructField("carry", T.StringType())]),
         "append", GroupStateTimeout.NoTimeout)
-    restore = {nm: F.when(F.col(nm) != sc.LONG_MIN, F.col(nm))
+    restore = {nm: F.when(F.col(nm) != folds.LONG_MIN, F.col(nm))
                for nm, t in outs.items() if isinstance(t, T.IntegralType)}
     for c in num_cols:
-        back = F.when(F.col(c) != sc.LONG_MIN, F.col(c))
+        back = F.when(F.col(c) != folds.LONG_MIN, F.col(c))
         restore[c] = back if c in ts_cols or c == "_k0" else back.cast(stream.schema[c].dataType)
     res = res.withColumns(restore)
     if ts_cols:

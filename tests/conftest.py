@@ -25,7 +25,6 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     # small scan buckets, so the tests cross bucket edges on small tables too
     s.conf.set("eventide.scan.rowsPerBucket", "700")
-    s.conf.set("eventide.scan.smallInputBytes", "0")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-tests-"))
     yield s
