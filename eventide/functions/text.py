@@ -29,6 +29,20 @@ def length_tag(text: Column, sep: str = "--") -> Column:
     return F.concat(text, F.lit(sep), F.char_length(text).cast("string"))
 
 
+def one_line(text: Column) -> Column:
+    """``text`` with line breaks and per cent signs written as ``%0A``, ``%0D`` and ``%25``."""
+    for plain, code in (("%", "%25"), ("\n", "%0A"), ("\r", "%0D")):
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return text
+
+
+def from_one_line(text: Column) -> Column:
+    """The inverse of ``one_line``."""
+    for plain, code in (("\n", "%0A"), ("\r", "%0D"), ("%", "%25")):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return text
+
+
 def sequence_tag(text: Column, n: Column) -> Column:
     """``[TEXT][n]``: the upper-cased text and a running number."""
     return F.concat(F.lit("["), F.upper(text), F.lit("]["), n.cast("string"), F.lit("]"))

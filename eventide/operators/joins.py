@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 from eventide.operators import windows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    Above the bound the join falls back to a shuffle join chosen by Spark.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str,
                   right_ts: str, lower_s: float, upper_s: float) -> DataFrame:
     """Pairs with equal keys and ``left_ts + lower <= right_ts <= left_ts + upper``.
@@ -64,28 +56,19 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
     return lw.join(rw, cond, "inner").drop("_rws", "_rwe")
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str,
-                   max_dim_rows: int = 2_000_000) -> DataFrame:
-    """Join a large fact table to a small dimension on one key, any join type.
-
-    A hot key in the fact table would put a third of the rows into one task of
-    a shuffle join, and Spark can neither broadcast nor split the fact side of
-    a right or full outer join. With a dimension under ``max_dim_rows`` rows
-    (counted, then broadcast):
-
-    * inner and left joins stream the fact table against the broadcast dimension;
-    * right and full joins add the dimension rows no fact row matches, found by
-      an anti-join against the fact table's distinct keys (a map-side aggregate).
+def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                   how: str) -> DataFrame:
+    """Join a large fact table to a smaller dimension on one key, any join type.
 
-    A larger dimension falls back to Spark's own join with adaptive skew handling.
-    Null keys never match.
+    Spark broadcasts the dimension if its size in bytes allows it, and splits a
+    hot key of the fact table otherwise; but it can do neither for the fact side
+    of a right or full outer join. So these run as an inner or left join, plus
+    the dimension rows that no fact row matches, found by an anti-join against
+    the fact table's distinct keys (a map-side aggregate). Null keys never match.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(how)
-    if dim.count() > max_dim_rows:
-        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    small = F.broadcast(dim)
-    base = fact.join(small, fact[fact_key] == small[dim_key],
+    base = fact.join(dim, fact[fact_key] == dim[dim_key],
                      "left" if how in ("left", "full") else "inner")
     if how in ("inner", "left"):
         return base

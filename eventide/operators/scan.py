@@ -15,7 +15,8 @@ of a key into one task, and with no key puts the whole table into one task.
 3. The last row of a key in a bucket knows all that other buckets need. Only the
    first and last key of a bucket can go on in a neighbour, so at most two such
    rows per bucket are folded, by window functions again, into what each bucket
-   has to add to its own results, and joined back.
+   has to add to its own results, and joined back. They are stored too, so Spark
+   knows their size when it plans that join.
 
 Kinds of scan (``Scan.kind``):
 
@@ -192,6 +193,11 @@ def _session_carry(last: DataFrame, s: Scan, own: str, told: str, carry: str, ke
                                            (F.col("_sum") - F.col("_rn") - began["skip"]).alias("n"))).drop("_on", "_sum")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  scans: Sequence[Scan], num_partitions: int | None = None,
                  dedup: bool = False, rows_per_bucket: int | None = None) -> DataFrame:
@@ -225,9 +231,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             began = F.last(began, True).over(bucket.rowsBetween(START, 0))
             rows = rows.withColumn(f"_own{i}", F.struct(began["v"].alias("v"), began["at"].alias("at"), F.col(f"_own{i}.v").alias("end")))
     rows = rows.withColumns({f"_told{i}": F.when(F.col("_end"), F.col(f"_told{i}")) for i in range(len(scans))})
-    path = f"{work_dir(spark, 'ordered-scan')}/rows"
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
+    folder = work_dir(spark, "ordered-scan")
+    rows = _stored(rows, f"{folder}/rows")
 
     last = rows.where("_end").withColumn("_buckets", F.count("*").over(key)).where("_buckets > 1")
     for i, s in enumerate(scans):
@@ -237,11 +242,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             last = last.withColumn(f"_carry{i}", _carried(s, F.col(f"_told{i}"), key))
     carries = last.select(F.col("_b").alias("_in"), *[F.col(k).alias(f"_key{j}") for j, k in enumerate(keys)],
                           *[f"_carry{i}" for i in range(len(scans))])
+    carries = _stored(carries, f"{folder}/carries")
     same = F.col("_b") == F.col("_in")
     for j, k in enumerate(keys):
         same &= F.col(k).eqNullSafe(F.col(f"_key{j}"))
-    # at most two rows per bucket of a million
-    whole = rows.join(F.broadcast(carries), same, "left")
+    whole = rows.join(carries, same, "left")
     out = {}
     for i, s in enumerate(scans):
         out |= _joined(s, F.col(f"_own{i}"), F.col(f"_carry{i}"))

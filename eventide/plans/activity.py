@@ -89,6 +89,22 @@ SELECT seq, act_id, b.seq AS max_seq, b.u AS max_user_id, b.a AS max_amount FROM
 """
 
 
+def activity_running_min_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, the whole line holding the smallest amount so far (earliest on ties)."""
+    s = ordered_scan(activities(spark, data_dir), ["act_id"], ["seq"],
+                     [Scan("_best", "argmin", "amount", payload=("seq", "user_id"))])
+    return s.select("seq", "act_id", F.col("_best_seq").alias("min_seq"),
+                    F.col("_best_user_id").cast("int").alias("min_user_id"),
+                    F.col("_best").cast("int").alias("min_amount"))
+
+
+ACTIVITY_RUNNING_MIN_BY_SQL = ACTIVITY_ROWS_SQL + """,
+r AS (SELECT seq, act_id, min({'a': amount, 'seq': seq, 'u': user_id}) OVER
+             (PARTITION BY act_id ORDER BY seq) AS b FROM act)
+SELECT seq, act_id, b.seq AS min_seq, b.u AS min_user_id, b.a AS min_amount FROM r
+"""
+
+
 def activity_totals(lines: DataFrame) -> DataFrame:
     """Per line, the campaign's running line count and running amount."""
     s = ordered_scan(lines, ["act_id"], ["seq"],

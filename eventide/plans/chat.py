@@ -584,32 +584,28 @@ FROM beh
 
 # ------------------------------------------------------------ encryption
 
-def encrypt_values(records: DataFrame, key: Column) -> DataFrame:
-    """``topic_partition, record_offset`` and the value as AES-GCM ciphertext in
-    base64 without line breaks. ``aes_encrypt`` raises on a bad key, so a failed
-    encryption fails the job instead of writing plaintext."""
-    b64 = F.regexp_replace(F.base64(F.aes_encrypt(F.col("value"), key, F.lit("GCM"))),
-                           r"[\r\n]", "")
-    return records.select("topic_partition", "record_offset", b64.alias("cipher"))
+def encrypt_records(records: DataFrame, key: Column) -> DataFrame:
+    """Each record, its position and value together, as AES-GCM ciphertext in
+    base64 without line breaks (``cipher``). ``aes_encrypt`` raises on a bad key,
+    so a failed encryption fails the job instead of writing plaintext."""
+    plain = F.concat_ws("\t", F.col("topic_partition").cast("string"),
+                        F.col("record_offset").cast("string"), "value")
+    b64 = F.regexp_replace(F.base64(F.aes_encrypt(plain, key, F.lit("GCM"))), r"[\r\n]", "")
+    return records.select(b64.alias("cipher"))
 
 
 def write_encrypted(records: DataFrame, key: Column, path: str) -> None:
-    """Write one line ``partition<TAB>offset<TAB>base64 ciphertext`` per record."""
-    e = encrypt_values(records, key)
-    (e.select(F.concat_ws("\t", F.col("topic_partition").cast("string"),
-                          F.col("record_offset").cast("string"), "cipher").alias("value"))
-     .write.mode("overwrite").text(path))
+    """Write one line of base64 ciphertext per record."""
+    encrypt_records(records, key).write.mode("overwrite").text(path)
 
 
 def read_encrypted(spark: SparkSession, path: str, key: Column) -> DataFrame:
-    """Read the lines back and decrypt them; a line that fails gives a null value."""
-    parts = F.split(F.col("value"), "\t", 3)
-    plain = F.try_aes_decrypt(F.try_to_binary(F.get(parts, 2), F.lit("base64")), key,
-                              F.lit("GCM"))
-    return spark.read.text(path).select(
+    """Read the lines back and decrypt them; a line that fails gives a row of nulls."""
+    plain = F.try_aes_decrypt(F.try_to_binary("value", F.lit("base64")), key, F.lit("GCM"))
+    parts = F.split("plain", "\t", 3)
+    return spark.read.text(path).select(plain.cast("string").alias("plain")).select(
         F.get(parts, 0).cast("int").alias("topic_partition"),
-        F.get(parts, 1).cast("bigint").alias("record_offset"),
-        plain.cast("string").alias("value"))
+        F.get(parts, 1).cast("bigint").alias("record_offset"), F.get(parts, 2).alias("value"))
 
 
 def encrypted_relay_job(spark: SparkSession, data_dir: str, key_hex: str | None = None) -> DataFrame:

@@ -65,12 +65,10 @@ FROM g QUALIFY rn <= 3
 def top_category_names_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three categories by name in each 5 s window.
 
-    Each category takes the name of its latest row (the newest rename). The
-    category table is small and its size is checked before it is broadcast.
+    Each category takes the name of its latest row (the newest rename).
     """
     names = (_types(spark, data_dir).groupBy("type")
              .agg(F.max_by("tname", "ts").alias("tname")))
-    names = joins.broadcast_if_small(names)
     p = _prices(spark, data_dir).where(F.col("price").isNotNull()).select("type", "price", "ts")
     g = (windows.tumble(p.join(names.select("type"), "type", "left_semi"), "ts", 5)
          .groupBy("window_start", "window_end", "type").agg(F.sum("price").alias("total")))
@@ -295,7 +293,7 @@ _JOIN_COLS = ["gid", "type", "price", "ts", "tname", "type_ts"]
 
 
 def _type_join(spark, data_dir, how: str) -> DataFrame:
-    """Price events joined to the (small, size-checked) category table; a hot
+    """Price events joined to the category table; a hot
     goods type never meets in one shuffle task."""
     p = _prices(spark, data_dir)
     t = _types(spark, data_dir).select(F.col("type").alias("t_type"), "tname",

@@ -13,6 +13,8 @@ replaces its earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
+import logging
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from eventide.functions import text
 from eventide.operators import changelog
 from eventide.sources.feeds import behavior_rows, chat_fields
 
+log = logging.getLogger(__name__)
+
 TOPIC_SCHEMA = ("topic_partition INT, record_offset BIGINT, record_time TIMESTAMP, "
                 "msg_key STRING, value STRING")
 GOODS_SCHEMA = "gid STRING, type INT, price INT, ts TIMESTAMP"
@@ -53,12 +57,16 @@ def batch_writer(path: str, fmt: str = "parquet"):
 
 
 def _run(query, timeout_s: float | None) -> None:
+    """Wait for a query to end; log how many rows came too late for its watermark."""
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     if query.exception():
         raise query.exception()
+    late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    if late:
+        log.warning("%s: %d rows were older than the watermark and left out", query.name or query.id, late)
 
 
 # ------------------------------------------------------------ word count
@@ -223,7 +231,8 @@ def run_hourly_sink(spark: SparkSession, source_dir: str, checkpoint_dir: str, o
                     timeout_s: float | None = None) -> None:
     """Write each valid chat record's value as a text line under its event hour
     ``y=yyyy/m=MM/dh=dd-HH`` (UTC), exactly once across restarts, and records
-    that do not parse to a quarantine.
+    that do not parse to a quarantine. Line breaks inside a value are escaped
+    (``text.one_line``); ``read_hourly_values`` undoes that.
 
     The file sink commits files through its metadata log, so readers of
     ``out_dir`` see every line once; a new file part starts after
@@ -233,7 +242,8 @@ def run_hourly_sink(spark: SparkSession, source_dir: str, checkpoint_dir: str, o
     f = chat_fields(F.col("value"))
     valid = once_per_record(raw.where(f["error"].isNull()).select(
         "topic_partition", "record_offset", "record_time", "value", f["ts"].alias("ts")))
-    lines = valid.select("value", F.date_format("ts", "yyyy").alias("y"),
+    lines = valid.select(text.one_line(F.col("value")).alias("value"),
+                         F.date_format("ts", "yyyy").alias("y"),
                          F.date_format("ts", "MM").alias("m"),
                          F.date_format("ts", "dd-HH").alias("dh"))
     bad = raw.where(f["error"].isNotNull()).select(
@@ -257,6 +267,11 @@ def read_hourly_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
     return t.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def read_hourly_values(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written values as they were, with their bucket columns."""
+    return spark.read.text(out_dir).withColumn("value", text.from_one_line(F.col("value")))
+
+
 # ---------------------------------------------------- running totals stream
 
 ACTIVITY_SCHEMA = "seq BIGINT, received_at TIMESTAMP, line STRING"
@@ -516,12 +531,10 @@ def run_watermark_audit(spark: SparkSession, source_dir: str, checkpoint_dir: st
 def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,
                        checkpoint_dir: str, out_dir: str, timeout_s: float | None = None) -> None:
     """Price events joined, as they stream in, to the static category table,
-    keeping events without a category (a stream-static left join; the table is
-    broadcast after a size check)."""
-    from eventide.operators.joins import broadcast_if_small
+    keeping events without a category (a stream-static left join; Spark
+    broadcasts the table if its size allows it)."""
     prices = read_folder(spark, source_dir, GOODS_SCHEMA)
-    t = broadcast_if_small(types.select(F.col("type").alias("t_type"), "tname",
-                                        F.col("ts").alias("type_ts")))
+    t = types.select(F.col("type").alias("t_type"), "tname", F.col("ts").alias("type_ts"))
     out = prices.join(t, prices["type"] == t["t_type"], "left").select(
         "gid", "type", "price", "ts", "tname", "type_ts")
     q = (out.writeStream.format("parquet").option("path", out_dir)

@@ -12,6 +12,7 @@ CASES = [
     (activity.activity_running_sum, activity.ACTIVITY_RUNNING_SUM_SQL),
     (activity.activity_running_max, activity.ACTIVITY_RUNNING_MAX_SQL),
     (activity.activity_running_max_by, activity.ACTIVITY_RUNNING_MAX_BY_SQL),
+    (activity.activity_running_min_by, activity.ACTIVITY_RUNNING_MIN_BY_SQL),
     (activity.activity_totals_job, activity.ACTIVITY_TOTALS_JOB_SQL),
     (activity.activity_count_tumble, activity.ACTIVITY_COUNT_TUMBLE_SQL),
     (activity.activity_count_slide, activity.ACTIVITY_COUNT_SLIDE_SQL),

@@ -214,15 +214,19 @@ def test_pandas_udf_registration(spark):
     assert spark.sql("SELECT twice_len('abc') AS n").first().n == 6
 
 
-def test_dimension_join_fallback_matches_broadcast(spark):
+def test_dimension_join_matches_sparks_join_with_and_without_broadcast(spark):
     from eventide.operators.joins import join_dimension
     fact = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")],
                                  "k int, v string")
     dim = spark.createDataFrame([(1, "one"), (3, "three"), (3, "three again")],
                                 "dk int, name string")
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     for how in ("inner", "left", "right", "full"):
-        fast = join_dimension(fact, dim, "k", "dk", how).collect()
-        slow = join_dimension(fact, dim, "k", "dk", how, max_dim_rows=0).collect()
-        def key(r):
-            return tuple((x is None, str(x)) for x in r)
-        assert sorted(fast, key=key) == sorted(slow, key=key), how
+        expected = fact.join(dim, fact.k == dim.dk, how).collect()
+        for most in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            got = join_dimension(fact, dim, "k", "dk", how).collect()
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            assert sorted(got, key=key) == sorted(expected, key=key), (how, most)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventide.plans import catalog
+from eventide.functions import text
+from eventide.plans import catalog, chat
 from eventide.sources import feeds, jdbc
 from eventide.streaming import jobs
 
@@ -49,3 +50,27 @@ def test_word_count_keeps_records_of_a_lagging_partition(spark, tmp_path):
     land([(1, 1, "00:00:00", "lagging"), (0, 2, "04:00:00", "late"), (0, 1, "03:00:00", "early")])
     jobs.run_word_count(spark, source, checkpoint, out)
     assert {r.word: r.n for r in jobs.read_word_counts(spark, out).collect()} == {"early": 1, "lagging": 1, "late": 1}
+
+
+def test_lines_and_ciphertext_keep_line_breaks(spark, tmp_path):
+    values = ["a\nb", "50%0A\r\n%25", "", "\t x"]
+    rows = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)] + [(1, 9, None)],
+                                 "topic_partition int, record_offset long, value string")
+    lines = rows.select(text.one_line(F.col("value")).alias("line"))
+    assert lines.where(F.col("line").rlike("[\\r\\n]")).isEmpty()
+    assert [r[0] for r in lines.select(text.from_one_line(F.col("line"))).collect()] == [*values, None]
+    key, path = F.lit(b"0123456789abcdef"), str(tmp_path / "lines")
+    chat.write_encrypted(rows, key, path)
+    assert spark.read.text(path).where("value not rlike '^[A-Za-z0-9+/]+=*$'").isEmpty()
+    back = chat.read_encrypted(spark, path, key).orderBy("topic_partition", "record_offset")
+    assert list(map(tuple, back.collect())) == list(map(tuple, rows.collect()))
+
+
+def test_hourly_files_hold_one_line_per_message(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    values = ["u:one\ntwo:1772409600000", "u:three:1772409600000"]
+    rows = [(0, i, None, None, v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, jobs.TOPIC_SCHEMA).write.parquet(source)
+    jobs.run_hourly_sink(spark, source, str(tmp_path / "ck"), out, str(tmp_path / "bad"))
+    assert [r.n_lines for r in jobs.read_hourly_buckets(spark, out).collect()] == [2]
+    assert {r.value for r in jobs.read_hourly_values(spark, out).collect()} == set(values)

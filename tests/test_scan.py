@@ -138,3 +138,20 @@ def test_string_keys_with_unicode_and_nulls(spark):
         c, s = seen.get((k, k2), (0, 0))
         seen[(k, k2)] = (c + 1, s + v)
         assert got[o] == seen[(k, k2)]
+
+
+def test_large_nullable_numbers_stay_exact(spark):
+    rows = [(i, 2 ** 53 + 1 if i % 2 else None) for i in range(20)]
+    df = spark.createDataFrame(rows, "o long, big long")
+    got = ordered_scan(df, [], ["o"], [Scan("n", "count")], num_partitions=3).orderBy("o")
+    assert [(r.o, r.big) for r in got.collect()] == rows
+
+
+def test_running_best_rows_are_the_earliest(spark):
+    values = [None, 3, 5, 3, 5, 1, None, 1]
+    df = spark.createDataFrame(list(enumerate(values)), "o long, v int")
+    scans = [Scan("hi", "argmax", "v", payload=("o",)), Scan("lo", "argmin", "v", payload=("o",))]
+    for buckets in (1, 5):
+        got = ordered_scan(df, [], ["o"], scans, num_partitions=buckets).orderBy("o").collect()
+        assert [r.hi_o for r in got] == [None, 1, 2, 2, 2, 2, 2, 2]
+        assert [r.lo_o for r in got] == [None, 1, 1, 1, 1, 5, 5, 5]
