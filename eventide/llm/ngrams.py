@@ -1,4 +1,4 @@
-"""Join documents whose word n-grams overlap: a lossless split into small groups, then signature trees."""
+"""Join documents whose word n-grams overlap: search keys form small groups, then signature trees find the links."""
 
 from __future__ import annotations
 
