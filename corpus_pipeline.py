@@ -13,9 +13,14 @@ from eventide.llm import bpe, exact, mixing, ngrams, toxicity
 from eventide.llm.common import stored, table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is among the kept ones."""
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+def _only(docs: DataFrame, kept: DataFrame, digest: str) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and text digest in ``kept``.
+
+    ``digest`` is the SQL for it. Ids may repeat or be null, so the text takes part; rows equal in both are reduced before they are shuffled.
+    """
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2 ** 63))).alias("id")
+    rows = docs.select(doc_id, F.expr(digest).alias("digest"), F.struct("*").alias("row")).dropDuplicates(["id", "digest"])
+    return rows.join(kept.select(doc_id, "digest"), ["id", "digest"], "left_semi").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,12 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with the same text keep the one with the largest id."""
-    return _only(docs, exact.duplicates(docs).where("kept"))
+    kept = exact.duplicates(docs).where("kept").withColumnRenamed("text_sha256", "digest")
+    return _only(docs, kept, "sha2(ifnull(string(text), ''), 256)")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by at least 80 % common five-word shingles keep the one with the smallest id."""
-    return _only(docs, ngrams.jaccard_join(docs, words=5, percent=80).where("doc_id <=> component_id"))
+    kept = ngrams.jaccard_join(docs, words=5, percent=80).where("kept").withColumnRenamed("text_hash", "digest")
+    return _only(docs, kept, "xxhash64(ifnull(string(text), ''))")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

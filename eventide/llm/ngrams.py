@@ -177,10 +177,11 @@ def tree_links(words: int, percent: int):
 def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", block_sets: int = BLOCK_SETS) -> DataFrame:
     """Connect texts whose sets of ``words``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
-    Returns per input row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links. A text
-    with fewer words is one shingle; null, empty and blank texts have none and link with nothing. Ids must be
-    integers; a row without an id is compared too, and named after its group if that has an id. Equal
-    texts always link; of repeated rows each gets a row. Sets are compared by 64-bit hashes.
+    Returns per input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links), ``kept``
+    (true for one row of each group, the first by id) and ``text_hash``. A text with fewer words is one shingle;
+    null, empty and blank texts have none and link with nothing. Ids must be integers; a row without an id is
+    compared too, and named after its group if that has an id. Equal texts always link; of repeated rows each
+    gets a row, and those equal in id and text are kept together. Sets are compared by 64-bit hashes.
 
     Texts that share a search key form a group, and signature trees find the true links inside it. Equal sets
     are one node throughout, so copies cost nothing. A group of more than ``block_sets`` sets is dealt to several
@@ -239,9 +240,12 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     visited = guests.union(hosts).groupBy("group", "block").applyInArrow(link, "node long, root long")
     reach = components(linked.union(visited))
 
-    named = members.where("node is not null").groupBy("node").agg(F.min("id").alias("low")).join(reach, "node", "left").withColumn("top", F.coalesce("component", "node"))
-    named = named.join(named.groupBy("top").agg(F.min("low").alias("component_id")), "top").select("node", "component_id")
-    return members.join(named, "node", "left").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "code"))
+    named = members.where("node is not null").groupBy("node").agg(first.alias("low")).join(reach, "node", "left").withColumn("top", F.coalesce("component", "node"))
+    named = named.join(named.groupBy("top").agg(F.min("low").alias("best")), "top").select("node", "best")
+    return members.join(named, "node", "left").select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.when(F.col("best").isNull(), F.col("id")).otherwise(F.col("best.id")).alias("component_id"),
+        (F.col("best").isNull() | F.col("id").eqNullSafe(F.col("best.id")) & (F.col("code") == F.col("best.code"))).alias("kept"), F.col("code").alias("text_hash"))
 
 
 def _linked(node: np.ndarray, low: np.ndarray) -> list[np.ndarray]:
