@@ -26,8 +26,8 @@ def register_sql_functions(spark: SparkSession) -> None:
     """Make the sample functions callable from SQL as temporary functions.
 
     ``length_tag(s)``: ``s`` + ``--`` + its length; ``genre_scores(types)``: the
-    valid ``genre:score`` pairs as an array of structs (use with ``inline`` or
-    ``LATERAL VIEW``).
+    valid ``genre:score`` pairs as an array of structs. Spark takes no SQL function
+    inside ``inline``, so select the array in a subquery and expand it outside.
     """
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION length_tag(s STRING) RETURNS STRING "
               "RETURN concat(s, '--', CAST(char_length(s) AS STRING))")

@@ -343,3 +343,34 @@ v AS (SELECT *, lag(record_offset) OVER ({_SEQ}) AS pv FROM n WHERE behavior = '
 SELECT user_id, [pv, record_offset] AS view_offsets, no AS buy_offset FROM v
 WHERE pv IS NOT NULL AND nb = 'buy'
 """
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered, missing and out-of-order records of both topics, per partition.
+
+    Every record counts, whether or not its value parses.
+    """
+    topics = [read_table(spark, data_dir, f"{t}_feed").select(F.lit(t).alias("topic"), *ARRIVAL_ORDER)
+              for t in ("chat", "behavior")]
+    key = ["topic", "topic_partition"]
+    records = topics[0].unionByName(topics[1]).groupBy(*key, "record_offset").agg(
+        F.min("record_time").alias("record_time"), F.count(F.lit(1)).alias("n"))
+    s = ordered_scan(records, key, ["record_offset"], [Scan("_before", "prev", "record_time")])
+    first, last, n = F.min("record_offset"), F.max("record_offset"), F.count(F.lit(1))
+    return s.groupBy(*key).agg(
+        first.alias("first_offset"), last.alias("last_offset"), n.alias("n_records"),
+        (F.sum("n") - n).alias("n_copies"), (last - first + 1 - n).alias("n_missing"),
+        F.count_if(F.unix_micros("record_time") < F.col("_before")).alias("n_backward"))
+
+
+TOPIC_DELIVERY_AUDIT_SQL = """
+WITH r AS (SELECT 'chat' AS topic, topic_partition, record_offset, record_time FROM chat_feed
+           UNION ALL SELECT 'behavior', topic_partition, record_offset, record_time FROM behavior_feed),
+d AS (SELECT topic, topic_partition, record_offset AS o, min(record_time) AS t, count(*) AS n
+      FROM r GROUP BY 1, 2, 3),
+p AS (SELECT *, lag(t) OVER (PARTITION BY topic, topic_partition ORDER BY o) AS before FROM d)
+SELECT topic, topic_partition, min(o) AS first_offset, max(o) AS last_offset, count(*) AS n_records,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_copies, max(o) - min(o) + 1 - count(*) AS n_missing,
+       count(*) FILTER (t < before) AS n_backward
+FROM p GROUP BY 1, 2
+"""

@@ -109,3 +109,23 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_ROUNDTRIP_SQL = """
 SELECT movie_id, name, nullif(types, '') AS types FROM movie_scores
 """
+
+
+def sql_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre report written in SQL that calls the registered functions by name."""
+    from eventide.functions.udfs import register_sql_functions
+    register_sql_functions(spark)
+    read_table(spark, data_dir, "movie_scores").createOrReplaceTempView("scored_movies")
+    return spark.sql("""
+        SELECT genre, length_tag(genre) AS label, count(DISTINCT movie_id) AS n_movies,
+               count(*) AS n_scores, avg(score) AS avg_score
+        FROM (SELECT movie_id, genre_scores(types) AS pairs FROM scored_movies)
+        LATERAL VIEW inline(pairs) p AS genre, score
+        GROUP BY genre""")
+
+
+SQL_GENRE_REPORT_SQL = "WITH " + GENRE_PAIRS_CTES + """
+SELECT genre, genre || '--' || length(genre) AS label, count(DISTINCT movie_id) AS n_movies,
+       count(*) AS n_scores, avg(score) AS avg_score
+FROM mv GROUP BY 1
+"""

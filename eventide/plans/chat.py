@@ -224,13 +224,15 @@ def late_window_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[s
 
     Writes three tables under ``out_dir``: ``quarantine`` (records that do not
     parse, with their position), ``too_late`` (the side output of rows that came
-    after their window closed for good) and ``windows`` (the results).
+    after their window closed for good) and ``windows`` (the results). Both come from
+    ``classified``, where every row is stored once with its watermark and class.
     """
     status = chat_parse_status(raw)
     (status.where(F.col("error").isNotNull())
      .select("topic_partition", "record_offset", "record_time", "value", "error")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    rows = _late_rows(chat_rows(raw, dedup=False))
+    _late_rows(chat_rows(raw, dedup=False)).write.mode("overwrite").parquet(f"{out_dir}/classified")
+    rows = raw.sparkSession.read.parquet(f"{out_dir}/classified")
     (rows.where(F.col("_class") == TOO_LATE)
      .select("topic_partition", "record_offset", "user", "message", "ts", "wm",
              "window_start", "window_end")
@@ -258,6 +260,44 @@ FROM k GROUP BY 1, 2, 3
 """
 
 
+def add_late_rows(published: DataFrame, too_late: DataFrame) -> DataFrame:
+    """Published window counts with the rows that came too late added, each once.
+
+    ``n_added`` says how many of ``n_msgs`` were added, so a repeated correction
+    replaces the earlier one.
+    """
+    key = ["user", "window_start", "window_end"]
+    late = too_late.groupBy(*key).agg(F.count(F.lit(1)).alias("n_late"))
+    first = F.coalesce(F.col("n_msgs") - F.col("n_added"), F.lit(0))
+    added = F.coalesce("n_late", F.lit(0))
+    return published.join(late, key, "full").select(*key, (first + added).alias("n_msgs"), added.alias("n_added"))
+
+
+def chat_late_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the counts of the late-data job, then correct the published table with
+    its side output of rows that came too late."""
+    from eventide.session import work_dir
+    from eventide.sources import versions
+    folder = work_dir(spark, "late-backfill")
+    out = late_window_job(spark, _raw(spark, data_dir), folder)
+    counts = spark.read.parquet(out["windows"]).select(
+        "user", "window_start", "window_end", F.col("n_rows").alias("n_msgs"), F.lit(0).cast("bigint").alias("n_added"))
+    versions.write_next(counts, f"{folder}/published")
+    corrected = add_late_rows(versions.read_current(spark, f"{folder}/published"), spark.read.parquet(out["too_late"]))
+    versions.write_next(corrected, f"{folder}/published")
+    return versions.read_current(spark, f"{folder}/published")
+
+
+CHAT_LATE_BACKFILL_JOB_SQL = CHAT_ROWS_SQL + f""",
+w AS (SELECT "user", {_wstart('ts', 10)} AS window_start,
+             {_wstart('ts', 10)} + INTERVAL 10 SECOND AS window_end,
+             make_timestamp({_WM} - 1000000) AS wm FROM chat)
+SELECT "user", window_start, window_end, count(*) AS n_msgs,
+       count(*) FILTER (wm >= window_end + INTERVAL 5 SECOND) AS n_added
+FROM w GROUP BY 1, 2, 3
+"""
+
+
 def chat_lateness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival: rows on time, late but accepted and too late
     (1 s delay, 10 s windows, 5 s lateness)."""

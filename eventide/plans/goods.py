@@ -466,3 +466,63 @@ SELECT gid, {_wstart('ts', 5)} AS window_start,
        coalesce(list_sort(list(price) FILTER (WHERE price IS NOT NULL)), []) AS prices
 FROM u GROUP BY 1, 2, 3
 """
+
+
+# ------------------------------------------------------- prices over time
+
+def goods_lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per price event, the whole event that holds the lowest price of the same goods so far.
+
+    Events are in the order of ``ts``, ``price`` and ``type``, nulls last; the
+    earliest event wins a tie.
+    """
+    last = F.lit((1 << 63) - 1)
+    p = _prices(spark, data_dir).select("gid", "type", "price", "ts").withColumns({
+        "_o_ts": F.coalesce(F.unix_micros("ts"), last),
+        "_o_price": F.coalesce(F.col("price").cast("bigint"), last),
+        "_o_type": F.coalesce(F.col("type").cast("bigint"), last)})
+    s = ordered_scan(p, ["gid"], ["_o_ts", "_o_price", "_o_type"],
+                     [Scan("_low", "argmin", "price", payload=("type", "ts"))])
+    return s.select("gid", "type", "price", "ts", F.col("_low").cast("int").alias("low_price"),
+                    F.col("_low_type").cast("int").alias("low_type"),
+                    F.timestamp_micros("_low_ts").alias("low_ts"))
+
+
+GOODS_LOWEST_PRICE_SQL = """
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY gid ORDER BY ts ASC NULLS LAST,
+                  price ASC NULLS LAST, type ASC NULLS LAST) AS rn FROM goods_prices),
+b AS (SELECT *, min(CASE WHEN price IS NOT NULL THEN {'p': price, 'rn': rn, 'type': type, 'ts': ts} END)
+             OVER (PARTITION BY gid ORDER BY rn) AS low FROM n)
+SELECT gid, type, price, ts, low.p AS low_price, low.type AS low_type, low.ts AS low_ts FROM b
+"""
+
+
+def category_sales_as_of_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price totals per category name, each event under the name its type had then.
+
+    Names and events of a type form one ordered stream in which the latest name is
+    carried on to the events after it, so a type with many names or most of all
+    events needs no join of every event with every name.
+    """
+    us = F.unix_micros("ts")
+    names = (_types(spark, data_dir).where("type IS NOT NULL AND ts IS NOT NULL")
+             .groupBy("type", us.alias("at")).agg(F.max("tname").alias("tname"))
+             .select("type", "at", F.lit(0).alias("is_event"), F.col("at").alias("since"), "tname",
+                     F.lit(None).cast("int").alias("price")))
+    events = _prices(spark, data_dir).select(
+        "type", F.coalesce(us, F.lit(-(1 << 63))).alias("at"), F.lit(1).alias("is_event"),
+        F.lit(None).cast("bigint").alias("since"), F.lit(None).cast("string").alias("tname"), "price")
+    s = ordered_scan(names.unionByName(events), ["type"], ["at", "is_event"],
+                     [Scan("_name", "argmax", "since", payload=("tname",))])
+    day = F.when(F.col("at") > -(1 << 63), F.to_date(F.timestamp_micros("at")))
+    return (s.where("is_event = 1").groupBy(day.alias("day"), F.col("_name_tname").alias("category"))
+            .agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n_rows")))
+
+
+CATEGORY_SALES_AS_OF_DAILY_SQL = """
+WITH n AS (SELECT type, ts, max(tname) AS tname FROM goods_types WHERE type IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(p.ts AS DATE) AS day, n.tname AS category, CAST(sum(p.price) AS BIGINT) AS total,
+       count(*) AS n_rows
+FROM goods_prices p ASOF LEFT JOIN n ON p.type = n.type AND p.ts >= n.ts
+GROUP BY 1, 2
+"""

@@ -133,7 +133,7 @@ def salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
           & _fits(F.col("_t_sal"), "number") & _fits(F.col("_t_deptno"), "integer"))
     rows = d.where(ok).select(
         F.try_variant_get(F.col("_v"), "$.deptno", "bigint").alias("deptno"),
-        F.try_variant_get(F.col("_v"), "$.sal", "decimal(10,2)").alias("sal"))
+        F.try_variant_get(F.col("_v"), "$.sal", "decimal(20,2)").alias("sal"))
     return rows.groupBy("deptno").agg(F.sum("sal").cast("decimal(20,2)").alias("total_sal"),
                                       F.count(F.lit(1)).alias("n_staff"))
 
@@ -144,7 +144,7 @@ j AS (SELECT line FROM d WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
 t AS (SELECT line, json_type(line, '$.empno') AS te, json_type(line, '$.sal') AS ts,
              json_type(line, '$.deptno') AS td FROM j),
 v AS (SELECT CAST(json_extract_string(line, '$.deptno') AS BIGINT) AS deptno,
-             CAST(json_extract_string(line, '$.sal') AS DECIMAL(10,2)) AS sal
+             CAST(json_extract_string(line, '$.sal') AS DECIMAL(20,2)) AS sal
       FROM t WHERE te IN ('BIGINT', 'UBIGINT')
         AND coalesce(ts, 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
         AND coalesce(td, 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL'))
@@ -177,3 +177,99 @@ def pattern_group_repeat(spark: SparkSession, data_dir: str, dept: int = 20,
            & F.col("_p2").isNotNull())
     return s2.where(hit).select(F.array("_p2", "_e2").alias("dept_empnos"),
                                 F.array("_e1", "empno").alias("rich_empnos"))
+
+
+def department_payroll_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write head count and payroll per department, current or not, and read them back.
+
+    The current departments are those that the change records leave behind. Staff is
+    summed up per department first; people without a current department stay.
+    """
+    from eventide.plans.tables import apply_changes
+    from eventide.session import work_dir
+    out = work_dir(spark, "payroll") + "/departments"
+    changes = read_table(spark, data_dir, "dept_changes").dropDuplicates(["seq"])
+    current = apply_changes(None, changes).where("NOT deleted AND deptno IS NOT NULL").select(
+        F.col("deptno").cast("bigint").alias("current_no"), "dname", "loc")
+    pay = salary_by_department(spark, data_dir)
+    (pay.join(current, F.col("deptno") == F.col("current_no"), "full")
+     .select(F.coalesce("deptno", "current_no").alias("deptno"), F.col("current_no").isNotNull().alias("is_current"),
+             "dname", "loc", F.coalesce("n_staff", F.lit(0)).cast("bigint").alias("n_staff"), "total_sal")
+     .write.parquet(out))
+    return spark.read.parquet(out)
+
+
+DEPARTMENT_PAYROLL_JOB_SQL = "WITH pay AS (" + SALARY_BY_DEPARTMENT_SQL + """),
+c AS (SELECT DISTINCT ON (seq) * FROM dept_changes WHERE op IN ('+I', '+U', '-D')),
+l AS (SELECT deptno, max({'s': seq, 'op': op, 'd': dname, 'l': loc}) AS b FROM c GROUP BY 1),
+cur AS (SELECT deptno, b.d AS dname, b.l AS loc FROM l WHERE b.op <> '-D')
+SELECT CAST(coalesce(pay.deptno, cur.deptno) AS BIGINT) AS deptno, cur.deptno IS NOT NULL AS is_current,
+       dname, loc, coalesce(n_staff, 0) AS n_staff, total_sal
+FROM pay FULL JOIN cur ON pay.deptno = cur.deptno
+"""
+
+
+def staff_reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who heads every employee's chain of managers, and how many steps up.
+
+    ``status`` is ``top`` (the chain ends at someone without a manager), ``missing``
+    (at someone whose manager is no employee) or ``loop``.
+    """
+    lines = read_table(spark, data_dir, "staff_json").select("line").distinct()
+    d = lines.select(F.try_parse_json(F.col("line")).alias("_v")).select(
+        "_v", F.schema_of_variant(F.col("_v")).alias("_t"),
+        *[_json_type(F.col("_v"), f).alias(f"_t_{f}") for f in ("empno", "mgr")])
+    ok = F.col("_t").startswith("OBJECT") & (F.col("_t_empno") == "BIGINT") & _fits(F.col("_t_mgr"), "integer")
+    return chain_heads(d.where(ok).select(
+        F.try_variant_get(F.col("_v"), "$.empno", "bigint").alias("empno"),
+        F.try_variant_get(F.col("_v"), "$.mgr", "bigint").alias("mgr")))
+
+
+def chain_heads(managers: DataFrame) -> DataFrame:
+    """Follow ``(empno, mgr)`` to the end of every chain: ``empno, status, head, depth``.
+
+    Every pass replaces the employee each one points at by whoever that one points
+    at, so a chain of n steps takes log2(n) passes, each a join stored as a table. A
+    pass that ends no chain leaves only those that run into a loop.
+    """
+    from eventide.session import work_dir
+    spark = managers.sparkSession
+    folder = work_dir(spark, "chains")
+    staff = managers.groupBy("empno").agg(F.min("mgr").alias("mgr"))
+    known = staff.select(F.col("empno").alias("boss"))
+    end = F.when(F.col("mgr").isNull(), "top").when(F.col("boss").isNull(), "missing")
+    step = staff.join(known, F.col("mgr") == F.col("boss"), "left").select(
+        "empno", end.alias("status"), F.when(end.isNull(), F.col("mgr")).otherwise(F.col("empno")).alias("head"),
+        F.when(end.isNull(), 1).otherwise(0).cast("bigint").alias("depth"))
+    passes, open_before = 0, None
+    while True:
+        path = f"{folder}/pass-{passes}"
+        step.write.parquet(path)
+        now = spark.read.parquet(path)
+        still_open = now.where("status IS NULL").count()
+        if still_open in (0, open_before):
+            done = F.col("status").isNotNull()
+            return now.select("empno", F.coalesce("status", F.lit("loop")).alias("status"),
+                              F.when(done, F.col("head")).alias("head"), F.when(done, F.col("depth")).cast("int").alias("depth"))
+        passes, open_before = passes + 1, still_open
+        ahead = now.select(F.col("empno").alias("at"), F.col("status").alias("status_2"),
+                           F.col("head").alias("head_2"), F.col("depth").alias("depth_2"))
+        going = now.where("status IS NULL").join(ahead, F.col("head") == F.col("at")).select(
+            "empno", F.col("status_2").alias("status"), F.col("head_2").alias("head"), (F.col("depth") + F.col("depth_2")).alias("depth"))
+        step = now.where("status IS NOT NULL").unionByName(going)
+
+
+STAFF_REPORTING_LINES_SQL = """
+WITH RECURSIVE j AS (SELECT DISTINCT line FROM staff_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+e AS (SELECT CAST(json_extract_string(line, '$.empno') AS BIGINT) AS empno,
+             min(CAST(json_extract_string(line, '$.mgr') AS BIGINT)) AS mgr
+      FROM j WHERE json_type(line, '$.empno') IN ('BIGINT', 'UBIGINT')
+        AND coalesce(json_type(line, '$.mgr'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL') GROUP BY 1),
+w AS (SELECT empno, empno AS head, mgr, 0 AS depth FROM e
+      UNION ALL
+      SELECT w.empno, e.empno, e.mgr, w.depth + 1 FROM w JOIN e ON w.mgr = e.empno
+      WHERE w.depth <= (SELECT count(*) FROM e)),
+f AS (SELECT empno, head, depth, CASE WHEN mgr IS NULL THEN 'top' ELSE 'missing' END AS status
+      FROM w WHERE mgr IS NULL OR mgr NOT IN (SELECT empno FROM e))
+SELECT e.empno, coalesce(status, 'loop') AS status, head, depth FROM e LEFT JOIN f USING (empno)
+"""

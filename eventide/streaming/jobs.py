@@ -590,3 +590,46 @@ def run_interval_join(spark: SparkSession, prices_dir: str, infos_dir: str, chec
     q = (out.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+# ------------------------------------------------------------ window totals
+
+def _price_windows(ts):
+    """All windows that hold ``ts``, as ``(kind, window_start, window_end)``: 5 s tumbling,
+    10 s sliding by 5 s, and cumulative ones growing by 5 s up to 30 s."""
+    step = 5_000_000
+    us = F.unix_micros(ts)
+    five, period = us - F.pmod(us, F.lit(step)), us - F.pmod(us, F.lit(6 * step))
+
+    def window(kind, start, end):
+        return F.struct(F.lit(kind).alias("kind"), F.timestamp_micros(start).alias("window_start"),
+                        F.timestamp_micros(end).alias("window_end"))
+
+    fixed = F.array(window("tumble", five, five + step), window("hop", five - step, five + step),
+                    window("hop", five, five + 2 * step))
+    ends = F.sequence(five + step, period + 6 * step, F.lit(step).cast("bigint"))
+    return F.concat(fixed, F.transform(ends, lambda end: window("cumulate", period, end)))
+
+
+def run_window_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                      timeout_s: float | None = None) -> None:
+    """Price totals per goods in tumbling, sliding and cumulative windows, as a stream.
+
+    Totals that a micro-batch changed are written under ``out_dir`` while the stream
+    runs. No window ever closes, so an event counts however late it is read; the state
+    keeps one total per goods and window.
+    """
+    p = read_folder(spark, source_dir, GOODS_SCHEMA).where("ts IS NOT NULL")
+    totals = (p.select("gid", "price", F.explode(_price_windows(F.col("ts"))).alias("w"))
+              .groupBy("w.kind", "gid", "w.window_start", "w.window_end")
+              .agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n_rows")))
+    q = (totals.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir))
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
+
+
+def read_window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current totals: those of the latest batch that updated each window."""
+    key = ["kind", "gid", "window_start", "window_end"]
+    last = F.max_by(F.struct("total", "n_rows"), "batch_id").alias("last")
+    return spark.read.parquet(out_dir).groupBy(*key).agg(last).select(*key, "last.total", "last.n_rows")

@@ -27,6 +27,8 @@ CASES = [
     (goods.goods_interval_join, goods.GOODS_INTERVAL_JOIN_SQL),
     (goods.goods_window_join_tumble, goods.GOODS_WINDOW_JOIN_TUMBLE_SQL),
     (goods.goods_window_join_hop, goods.GOODS_WINDOW_JOIN_HOP_SQL),
+    (goods.goods_lowest_price, goods.GOODS_LOWEST_PRICE_SQL),
+    (goods.category_sales_as_of_daily, goods.CATEGORY_SALES_AS_OF_DAILY_SQL),
     (goods.goods_session_join, goods.GOODS_SESSION_JOIN_SQL),
     (goods.goods_cogroup_window, goods.GOODS_COGROUP_WINDOW_SQL),
 ]

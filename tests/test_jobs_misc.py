@@ -144,3 +144,25 @@ def test_observed_metric_matches_aggregate(spark, mid):
     agg = chat.chats(spark, mid).agg(
         F.sum(F.size(F.filter(toks, lambda t: t == ""))).alias("e")).first().e
     assert obs.get["n_words"] == n and obs.get["n_empty"] == agg
+
+
+def test_manager_chains_end_or_loop(spark):
+    """A long chain, a missing manager, a loop and someone who leads into it."""
+    from eventide.plans.staff import chain_heads
+    rows = [(1, None), *((i, i - 1) for i in range(2, 41)), (50, 99), (51, 50), (60, 61), (61, 60), (62, 61), (70, 70), (51, 60)]
+    found = {r.empno: tuple(r)[1:] for r in chain_heads(spark.createDataFrame(rows, "empno long, mgr long")).collect()}
+    assert all(found[i] == ("top", 1, i - 1) for i in range(1, 41))
+    assert found[50] == ("missing", 50, 0)
+    assert found[51] == ("missing", 50, 1)
+    assert all(found[i] == ("loop", None, None) for i in (60, 61, 62, 70))
+
+
+def test_late_rows_are_added_once(spark):
+    from eventide.plans.chat import add_late_rows
+    schema = "user string, window_start string, window_end string"
+    published = spark.createDataFrame([("a", "0", "1", 3, 0), ("b", "0", "1", 1, 0)], schema + ", n_msgs long, n_added long")
+    late = spark.createDataFrame([("a", "0", "1"), ("a", "0", "1"), ("c", "5", "6")], schema)
+    once = add_late_rows(published, late)
+    expected = {("a", 5, 2), ("b", 1, 0), ("c", 1, 1)}
+    for table in (once, add_late_rows(once, late)):
+        assert {(r.user, r.n_msgs, r.n_added) for r in table.collect()} == expected
