@@ -633,3 +633,45 @@ def read_window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     key = ["kind", "gid", "window_start", "window_end"]
     last = F.max_by(F.struct("total", "n_rows"), "batch_id").alias("last")
     return spark.read.parquet(out_dir).groupBy(*key).agg(last).select(*key, "last.total", "last.n_rows")
+
+
+# ---------------------------------------------------------- expiring counters
+
+def _idle_counter(ttl_us: int):
+    """State update of a counter ``(latest time, count)`` that starts again after ``ttl_us``."""
+    def update(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(
+            ["at_us", "topic_partition", "record_offset"], ignore_index=True)
+        last, before = state.get if state.exists else (None, 0)
+        fresh = rows["at_us"].diff() >= ttl_us
+        fresh[0] = last is None or rows["at_us"][0] - last >= ttl_us
+        run = fresh.cumsum()
+        count = rows.groupby(run).cumcount() + 1 + (run == 0) * before
+        latest = int(rows["at_us"].iloc[-1])
+        state.update((latest, int(count.iloc[-1])))
+        state.setTimeoutTimestamp((latest + ttl_us) // 1000 + 1)
+        yield rows[["topic_partition", "record_offset"]].assign(user=key[0], count=count)
+
+    return update
+
+
+def run_idle_counter(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
+                     ttl_s: int = 10, delay: str = "1 hour", timeout_s: float | None = None) -> None:
+    """Number each user's messages, starting again ``ttl_s`` after the user's latest one.
+
+    Gaps are judged by ``record_time``, so neither a stop nor the speed of a run changes
+    a count. Idle counters leave the state once the watermark has passed them; ``delay``
+    is how far a topic partition may lag behind the others.
+    """
+    f = chat_fields(F.col("value"))
+    rows = once_per_record(read_folder(spark, source_dir, TOPIC_SCHEMA).where(f["error"].isNull())).select(
+        "topic_partition", "record_offset", "record_time", F.unix_micros("record_time").alias("at_us"), f["user"].alias("user"))
+    counts = rows.withWatermark("record_time", delay).groupBy("user").applyInPandasWithState(
+        _idle_counter(ttl_s * 1_000_000), "topic_partition int, record_offset long, user string, count long",
+        "latest long, count long", "append", GroupStateTimeout.EventTimeTimeout)
+    q = (counts.writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
