@@ -675,3 +675,58 @@ def run_idle_counter(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     q = (counts.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q, timeout_s)
+
+
+# ------------------------------------------------- full join of two streams
+
+TYPES_SCHEMA = "type INT, tname STRING, ts TIMESTAMP"
+_JOINED = ["gid", "type", "price", "ts", "tname", "type_ts"]
+
+
+def run_full_type_join(spark: SparkSession, prices_dir: str, types_dir: str, checkpoint_dir: str,
+                       out_dir: str, timeout_s: float | None = None) -> None:
+    """Full outer join of the price and the category stream on ``type``, as a changelog.
+
+    Partners may arrive at any distance, which no watermark allows, so the rows seen so
+    far are tables under ``out_dir``. Each micro-batch joins only its new rows: matches
+    are inserted; a row without a partner is inserted with nulls and withdrawn by the
+    batch that brings one. A batch reads earlier batches and overwrites its own files.
+    """
+    prices = read_folder(spark, prices_dir, GOODS_SCHEMA).select(
+        F.lit("prices").alias("side"), "gid", "type", "price", "ts",
+        F.lit(None).cast("string").alias("tname"), F.lit(None).cast("timestamp").alias("type_ts"))
+    types = read_folder(spark, types_dir, TYPES_SCHEMA).select(
+        F.lit("types").alias("side"), F.lit(None).cast("string").alias("gid"), "type",
+        F.lit(None).cast("int").alias("price"), F.lit(None).cast("timestamp").alias("ts"),
+        "tname", F.col("ts").alias("type_ts"))
+    own = {"prices": ["gid", "type", "price", "ts"], "types": ["type", "tname", "type_ts"]}
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("side").parquet(f"{out_dir}/rows/batch_id={batch_id:012d}")
+        rows = sp.read.schema(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema) + ", batch_id LONG").parquet(f"{out_dir}/rows")
+
+        def part(side: str, when: str) -> DataFrame:
+            return rows.where(F.col("side") == side).where(f"batch_id {when} {batch_id}")
+
+        changes = [(part("prices", "=").select(own["prices"]).join(part("types", "<=").select(own["types"]), "type"), "+I"),
+                   (part("prices", "<").select(own["prices"]).join(part("types", "=").select(own["types"]), "type"), "+I")]
+        for side, other in (("prices", "types"), ("types", "prices")):
+            partner = {when: part(other, when).select("type") for when in ("=", "<", "<=")}
+            changes.append((part(side, "=").join(partner["<="], "type", "left_anti"), "+I"))
+            changes.append((part(side, "<").join(partner["<"], "type", "left_anti").join(partner["="], "type", "left_semi"), "-D"))
+        out = None
+        for change, op in changes:
+            tagged = change.select(*_JOINED, F.lit(op).alias("op"))
+            out = tagged if out is None else out.unionByName(tagged)
+        batch_writer(f"{out_dir}/changes")(out, batch_id)
+
+    q = (prices.unionByName(types).writeStream.foreachBatch(process)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q, timeout_s)
+
+
+def read_full_type_join(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The join's present rows: each as often as it was inserted and not withdrawn."""
+    net = changelog.net_counts(spark.read.parquet(f"{out_dir}/changes"), _JOINED)
+    return net.select(*_JOINED, F.explode(F.sequence(F.lit(1).cast("bigint"), "net"))).select(*_JOINED)
