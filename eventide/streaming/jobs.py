@@ -105,8 +105,7 @@ def run_behavior_uv(spark: SparkSession, source_dir: str, checkpoint_dir: str, o
                     timeout_s: float | None = None) -> None:
     """Page views and distinct users of the behavior topic.
 
-    Two queries share the source: one counts each record once (de-duplicated
-    within the redelivery window), the other keeps the set of users seen so far
+    Two queries share the source: one counts each record once, the other keeps the set of users seen so far
     in the state store and counts users the first time they appear. Each writes
     per-batch increments.
     """
@@ -442,8 +441,7 @@ def run_cart_next_buy(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
     The match is found at the buy: the user's previous event (kept in keyed
     state by the streaming ordered scan) must be a cart. Records must reach the
-    stream in arrival order across micro-batches; redelivered copies are
-    dropped within the redelivery window.
+    stream in arrival order across micro-batches; redelivered copies are dropped.
     """
     from eventide.operators.scan import Scan
     from eventide.sources.feeds import ARRIVAL_ORDER
