@@ -97,42 +97,42 @@ def star(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return order, new, node[order][new][np.cumsum(new) - 1]
 
 
-def overlapping(sets: list[np.ndarray], percent: int, ask: np.ndarray | None = None) -> np.ndarray:
+def overlapping(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
     """For each set the smallest index it can reach over pairs of the wanted similarity.
 
     A signature tree holds for each node the union of its sets' bitmaps and the range of their sizes. Two
     trees (here one with itself) are walked together, level by level; a pair of nodes goes on only if some
-    pair of sets below it could overlap enough, and if these are not all connected already. ``ask`` marks
-    sets of which one must be in every pair compared.
+    pair of sets below it could overlap enough, and if these are not all connected already. ``side`` is 1 or 2
+    for sets that are only compared with the other side, and 3 for sets compared with all.
     """
     n = len(sets)
     size = np.array([len(s) for s in sets])
-    order = np.lexsort((size, [int(s[0]) for s in sets]))  # sets that share their smallest hash lie together
+    side = np.full(n, 3) if side is None else side
+    order = np.lexsort((size, [int(s[0]) for s in sets], side))  # sets that share their smallest hash lie together
     bits = np.zeros((n, 64 * SIGNATURE_WORDS), bool)
     for i, s in enumerate(sets):
         bits[i, (s >> np.uint64(20)) & np.uint64(64 * SIGNATURE_WORDS - 1)] = True
     marks = np.packbits(bits, axis=1).view(np.uint64)[order]
     extra = size[order] - np.bitwise_count(marks).sum(1)
-    levels = [(marks, extra, size[order], size[order])]
+    levels = [(marks, extra, size[order], size[order], side[order])]
     while len(levels[-1][0]) > 1:
-        m, e, low, high = levels[-1]
+        m, e, low, high, sides = levels[-1]
         at = np.arange(0, len(m), FAN_OUT)
-        levels.append((np.bitwise_or.reduceat(m, at), np.maximum.reduceat(e, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)))
+        levels.append((np.bitwise_or.reduceat(m, at), np.maximum.reduceat(e, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.bitwise_or.reduceat(sides, at)))
 
     def possible(level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        m, e, low, high = levels[level]
+        m, e, low, high, sides = levels[level]
         shared = np.bitwise_count(m[a] & m[b]).sum(1, dtype=np.int64) + np.minimum(e[a], e[b])
         most = np.minimum(shared, np.minimum(high[a], high[b]))
-        return (100 + percent) * most >= percent * (low[a] + low[b])
+        return ((100 + percent) * most >= percent * (low[a] + low[b])) & ((sides[a] | sides[b]) == 3)
 
     root = np.arange(n)
-    asked = np.ones(n, bool) if ask is None else ask[order]
 
     def walk(level: int, a: np.ndarray, b: np.ndarray) -> None:
         for k in range(0, len(a), 20_000):
             x, y = a[k: k + 20_000], b[k: k + 20_000]
             if level == 0:
-                fresh = (x < y) & (root[x] != root[y]) & (asked[x] | asked[y])
+                fresh = (x < y) & (root[x] != root[y])
                 x, y = x[fresh], y[fresh]
             go = possible(level, x, y)
             x, y = x[go], y[go]
@@ -158,15 +158,14 @@ def overlapping(sets: list[np.ndarray], percent: int, ask: np.ndarray | None = N
 
 
 def tree_links(words: int, percent: int):
-    """The function that links the texts of one tree: rows (group, block, node, text, ask) to links (node, root)."""
+    """The function that links the texts of one tree: rows with a node, text and side to links (node, root)."""
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         data, starts = text_bytes(rows["text"].combine_chunks())
-        found: dict[int, tuple[np.ndarray, bool]] = {}
+        found: dict[int, tuple[np.ndarray, int]] = {}
         for first, last in slices(starts):
             part = shingle_sets(data[starts[first]: starts[last]], starts[first: last + 1] - starts[first], words)
-            for node, ask, s in zip(rows["node"][first:last].to_pylist(), rows["ask"][first:last].to_pylist(), part):
-                found[node] = (s, ask and found.get(node, (s, True))[1])
+            found.update(zip(rows["node"][first:last].to_pylist(), zip(part, rows["side"][first:last].to_pylist())))
         nodes = np.array(sorted(found), np.int64)
         root = overlapping([found[n][0] for n in nodes.tolist()], percent, np.array([found[n][1] for n in nodes.tolist()]))
         return pa.table({"node": nodes, "root": nodes[root]})
@@ -186,7 +185,9 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     Texts that share a search key form a group, and signature trees find the true links inside it. Equal sets
     are one node throughout, so copies cost nothing. A group of more than ``block_sets`` sets is dealt to several
     trees that all hold its smallest one; only sets that their own tree doesn't connect to that one can
-    add links, and these visit the other trees.
+    add links. These are dealt to blocks of their own, and each pair of such a block with another block of the
+    group is one piece of work. No task holds more than two blocks at once; the work grows with the number of
+    these sets times the size of their group.
     """
     rows = docs.select(docs[doc_id].cast("long").alias("id"), F.coalesce(docs[text].cast("string"), F.lit("")).alias("text")).withColumn("code", F.xxhash64("text"))
     factors = np.random.default_rng(0).integers(0, 2 ** 63, key_shape(percent), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -231,13 +232,16 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
 
     link, every = tree_links(words, percent), F.sequence(F.lit(0), F.col("blocks") - 1)
     places = F.when(F.col("node") == F.col("group"), every).otherwise(F.array("home"))
-    own = texts.select("group", F.explode(places).alias("block"), "node", "text", F.lit(True).alias("ask"))
+    own = texts.select("group", F.explode(places).alias("block"), "node", "text", F.lit(3).alias("side"))
     linked = stored(own.groupBy("group", "block").applyInArrow(link, "node long, root long"), "tree-links")
-    split = texts.where("blocks > 1")
-    apart = split.join(linked.select("node", "root").distinct(), "node").where("root <> group")
-    guests = apart.select("group", F.explode(every).alias("block"), "node", "text", F.lit(True).alias("ask"))
-    hosts = split.join(apart.select("group").distinct(), "group", "left_semi").select("group", F.col("home").alias("block"), "node", "text", F.lit(False).alias("ask"))
-    visited = guests.union(hosts).groupBy("group", "block").applyInArrow(link, "node long, root long")
+    split = texts.where("blocks > 1").join(linked.distinct(), "node").select("group", "node", "text", (F.col("root") != F.col("group")).alias("apart"))
+    sizes = split.groupBy("group").agg(*(F.ceil(F.count_if(x) / block_sets).cast("int").alias(k) for k, x in (("guests", F.col("apart")), ("hosts", ~F.col("apart")))))
+    deal = F.when(F.col("apart"), F.pmod(F.xxhash64("node"), "guests")).otherwise(F.col("guests") + F.pmod(F.xxhash64("node"), "hosts"))
+    others = F.sequence(F.lit(0), F.col("guests") + F.when(F.col("apart"), F.col("hosts")).otherwise(0) - 1)
+    dealt = split.join(sizes.where("guests > 0"), "group").select("group", "node", "text", deal.cast("int").alias("block"), F.explode(others).alias("other"))
+    side = F.when(F.col("block") == F.col("other"), 3).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    pairs = dealt.select("group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "node", "text", side.alias("side"))
+    visited = pairs.groupBy("group", "a", "b").applyInArrow(link, "node long, root long")
     reach = components(linked.union(visited))
 
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "code"))

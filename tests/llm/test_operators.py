@@ -66,6 +66,30 @@ def test_near_copies_equal_brute_force(docs, n, percent, block):
     assert found == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_pages_of_one_template_never_meet_in_one_task(spark, monkeypatch):
+    # made-up pages that share half of their words, so that search keys join nearly all of them and few are near copies
+    pick = random.Random(6)
+    frame, *rest = (" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(n)) for n in [60] + [40] * 150)
+    texts = [f"{frame} {x}" for x in rest]
+    texts += [t + " more" for t in texts[:20]]
+    build = ngrams.tree_links
+
+    def bounded(*shape):
+        link = build(*shape)
+
+        def checked(rows):
+            if len(set(rows["node"].to_pylist())) > 60:
+                raise MemoryError("a task got too many texts")
+            return link(rows)
+
+        return checked
+
+    monkeypatch.setattr(ngrams, "tree_links", bounded)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngrams.jaccard_join(rows, 1, 80, block_sets=10).collect()}
+    assert found == {i: i if i < 150 else i - 150 for i in range(170)}
+
+
 def test_repeated_passages_equal_brute_force(docs):
     rows = docs.collect()
     seen = collections.Counter(t[p: p + 400] for r in rows for t in [(r.text or "").encode()] for p in range(len(t) - 399))
