@@ -16,9 +16,16 @@ from eventide.llm.common import table
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
+HEX_KEY = re.compile(r"30[0-9A-Fa-f]{22,}")
+#: How every private key begins in base64: a sequence with its length, or the magic string of an OpenSSH key file.
+OPENING = re.compile(r"M[A-I][A-Za-z0-9+/]{6}|b3BlbnNz")
+#: A line of base64 text after any line breaks, which may be escaped.
+LINE = re.compile(r"(?:\s|\\+[nrt])*([A-Za-z0-9+/]+)")
 SIGNED = re.compile(r"[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s:,-]*?)-----END \1-----")
+ARMOURED = re.compile(r"""-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s:,\\"'-]*?)-----END \1-----""")
+#: What string literals add to an armoured block: escaped characters, line breaks among them, and quotes.
+ESCAPED = re.compile(r"""\\+u([0-9A-Fa-f]{4})|\\+([nrt])|[\\"']""")
+OPENSSH = b"openssh-key-v1\0"
 #: What a text must hold for the assignment pattern to match, in lower case.
 WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 #: Kinds in the order in which spans that start together are listed.
@@ -44,7 +51,7 @@ def is_key(data: bytes) -> bool:
     Either a sequence that fills the data exactly, opens with a version number of 0 to 3 and goes on with
     values whose nested lengths fit inside it; or the magic string of an OpenSSH key file.
     """
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         return True
     outer = der_length(data, 1) if data[:1] == b"\x30" else None
     if not outer or outer[1] != len(data) or data[outer[0]: outer[0] + 2] != b"\x02\x01" or data[outer[0] + 2: outer[0] + 3] > b"\x03":
@@ -67,6 +74,51 @@ def decoded(text: str, url: bool = False) -> bytes | None:
         return None
 
 
+def key_size(data: bytes) -> int | None:
+    """How many bytes the key at the beginning of ``data`` takes by its own length fields."""
+    if data[:1] == b"\x30":
+        outer = der_length(data, 1)
+        return outer and outer[1]
+    if not data.startswith(OPENSSH):
+        return None
+
+    def after(at: int) -> int:
+        return at + 4 + int.from_bytes(data[at: at + 4], "big")
+
+    at = after(after(after(len(OPENSSH))))  # cipher, key derivation and its options
+    public, at = int.from_bytes(data[at: at + 4], "big"), at + 4
+    while public and at < len(data):
+        public, at = public - 1, after(at)
+    return after(at) if after(at) <= len(data) else None
+
+
+def encoded_key_end(text: str, start: int) -> int | None:
+    """Where the private key ends whose base64 text begins at ``start``, or None if there is none.
+
+    The text may be wrapped into lines of one width, the last one shorter; the key's own length tells which is the last.
+    """
+    head = decoded(text[start: start + 8]) or b""
+    outer = der_length(head, 1) if head[:1] == b"\x30" else None
+    if not (outer and b"\x02\x01".startswith(head[outer[0]: outer[0] + 2]) or OPENSSH.startswith(head)):
+        return None
+    lines, ends, have, end = [], {}, 0, start
+    while (m := LINE.match(text, end)) and (not lines or len(lines[-1]) == len(lines[0]) >= len(m[1])):
+        lines.append(m[1])
+        have, end = have + len(m[1]), m.end()
+        ends[have] = end
+    data = decoded("".join(lines) + "A" * (-have % 4)) or b""
+    size, width = key_size(data), len(lines[0])
+    letters = -(-4 * size // 3) if size else width
+    if letters not in ends and data.startswith(OPENSSH):
+        letters = width
+    if letters < 40 or letters not in ends or not is_key(data[:size]):
+        return None
+    if letters > width and re.search(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{%d}\s+$" % width, text[max(0, start - width - 9): start]):
+        return None  # part of longer wrapped data
+    end = ends[letters]
+    return end + len(text[end: end + 2]) - len(text[end: end + 2].lstrip("="))
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part of a dotted token decodes to a header that names a signature algorithm."""
     try:
@@ -80,8 +132,8 @@ def find(text: str) -> list[tuple[int, int, str]]:
     """All secrets of a text as ``(start, end, kind)`` in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` spans are what their patterns match. ``signed`` (a token whose header
-    names its algorithm) and ``key`` (a private key in base64, hex or an armoured block) are reported only
-    after the candidate has been decoded and its structure checked.
+    names its algorithm) and ``key`` (a private key in base64, hex or an armoured block, also with
+    escaped line breaks) are reported only after the candidate has been decoded and its structure checked.
     """
     raw = text.encode("utf-8", "surrogatepass")
     low = raw.lower()
@@ -90,25 +142,26 @@ def find(text: str) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if b"AKIA" in raw:
         found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    for m in HEX.finditer(text):
-        found.append((m.start(), m.end(), "hex"))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
-            found.append((m.start(), m.end(), "key"))
+    runs = [m.span() for m in HEX.finditer(text)]
+    found += [(a, b, "hex") for a, b in runs]
+    runs += [m.span() for m in HEX_KEY.finditer(text) if text[max(0, m.start() - 1): m.start()] not in tuple("0123456789abcdefABCDEF")]
+    found += [(a, b, "key") for a, b in set(runs) if text.startswith("30", a) and (b - a) % 2 == 0 and is_key(bytes.fromhex(text[a:b]))]
     if b"eyJ" in raw or b"ey" in raw and b"." in raw:
         found += [(m.start(), m.end(), "signed") for m in SIGNED.finditer(text) if m[0].startswith("e") and is_signed_token(m[0])]
     blocks = []
     if b"PRIVATE KEY-----" in raw:
         for m in ARMOURED.finditer(text):
-            body = "".join(x for x in m[2].split("\n") if ":" not in x)
+            plain = ESCAPED.sub(lambda e: chr(int(e[1], 16)) if e[1] else "\n" if e[2] else "", m[2])
+            body = "".join(x for x in plain.split("\n") if ":" not in x)
             data = decoded("".join(body.split()))
             if data and (is_key(data) or "Proc-Type" in m[2] or m[1].startswith("ENCRYPTED") and data[:1] == b"\x30"):
                 blocks.append((m.start(), m.end(), "key"))
+    for m in OPENING.finditer(text):
+        a = m.start()
+        inside = a and (text[a - 1].isascii() and text[a - 1].isalnum() or text[a - 1] in "+/") and text[max(0, a - 2): a] not in ("\\n", "\\r", "\\t")
+        if not inside and not any(x <= a < y for x, y, _ in blocks) and (end := encoded_key_end(text, a)):
+            blocks.append((a, end, "key"))
     found += blocks
-    for m in ENCODED.finditer(text):
-        if m[0][:2] in ("MI", "MC", "MH", "b3") and not any(a <= m.start() < b for a, b, _ in blocks):
-            data = decoded(m[0])
-            if data and is_key(data):
-                found.append((m.start(), m.end(), "key"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -208,6 +208,31 @@ def test_secrets_need_structure():
     assert secrets.find("é PassWord: hunter22 token=ab") == [(2, 20, "assign")]
 
 
+def test_private_keys_are_found_however_they_are_written():
+    # invented keys: the right structure around counted bytes
+    def sequence(body):
+        return b"\x30\x82" + len(body).to_bytes(2, "big") + body
+
+    def string(body):
+        return len(body).to_bytes(4, "big") + body
+
+    long = sequence(b"\x02\x01\x00" + b"\x04\x82\x01\x2c" + bytes(k % 251 for k in range(300)))
+    short = b"\x30\x47\x02\x01\x00\x30\x05\x06\x03\x2b\x65\x71\x04\x3b\x04\x39" + bytes(range(57))
+    openssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\x01" + string(bytes(51)) + string(bytes(range(136)))
+    for key in (long, short, openssh):
+        flat = base64.b64encode(key).decode()
+        wrapped = textwrap.fill(flat, 64)
+        armoured = f"-----BEGIN PRIVATE KEY-----\n{wrapped}\n-----END PRIVATE KEY-----\n"
+        forms = [flat, wrapped, wrapped.replace("\n", "\r\n"), wrapped.replace("\n", "\\n"), armoured.strip(), json.dumps(armoured)[1:-3], json.dumps(armoured)[1:-3].replace("/", "\\/")]
+        if key is not openssh:
+            forms += [key.hex(), key.hex().upper()]
+        for form in forms:
+            text = f'the key is "{form}" and more'
+            assert [s for s in secrets.find(text) if s[2] == "key"] == [(12, 12 + len(form), "key")], form
+            assert [s[2] for s in secrets.find(f"so\n{form}\nThanks") if s[2] == "key"] == ["key"], form
+    assert not secrets.find(textwrap.fill(base64.b64encode(bytes(48) + long + bytes(99)).decode(), 64))
+
+
 def test_toxicity_finds_held_out_and_disguised_words(spark):
     # made-up labels: a text is toxic if it holds the invented word "grumblix"
     rows = [(i, words(30) + (" grumblix and grumblix " if i % 4 == 0 else " fine ") + words(10), int(i % 4 == 0)) for i in range(400)]
