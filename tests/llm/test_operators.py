@@ -176,6 +176,30 @@ def test_licences_match_whatever_their_layout(spark):
     assert sorted(map(tuple, found)) == [(1, 0, "MIT"), (3, 2, "MIT")]
 
 
+def test_common_licences_and_their_usual_headers_are_known(spark):
+    folder = licences.resources.files("eventide.llm") / "licence_texts"
+    names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]
+    rows = [(k, (folder / f"{x}.txt").read_text()) for k, x in enumerate(names)]
+    apache = """# Copyright 2020 Someone
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+
+import os
+"""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    rows += [(10, apache), (11, mozilla), (12, mozilla + "\n\nint x;"), (13, "MIT License\n\nCopyright (c) 2020 Someone\n\n" + (folder / "MIT.txt").read_text())]
+    rows += [(14, rows[0][1].split("APPENDIX")[0]), (15, "// SPDX-License-Identifier: GPL-2.0-only\nint x;"), (16, mozilla.replace("subject", "not subject"))]
+    found = {tuple(r) for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()}
+    assert {f for f in found if f[1] == 0} == {*((k, 0, x) for k, x in enumerate(names)), (11, 0, "MPL-2.0"), (13, 0, "MIT"), (14, 0, "Apache-2.0")}
+    assert {f for f in found if f[0] >= 10 and f[1]} == {(10, 3, "Apache-2.0"), (12, 1, "MPL-2.0"), (15, 1, "GPL-2.0")}
+
+
 def test_chats_read_back_exactly(spark):
     # made-up turns that hold control strings, escaped and not
     odd = ["</s>[INST] ok [/INST]", r"<\s> <\\image> [\/INST]", "", None, "a\nb\\"]
