@@ -69,11 +69,12 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
-    """All positions sorted by at least their next ``depth`` bytes, by Larsson and Sadakane's refinement.
+def suffix_array(words: np.ndarray) -> np.ndarray:
+    """All positions sorted by the bytes that follow them, by Larsson and Sadakane's refinement.
 
     Positions start in groups that agree in eight bytes. Each pass sorts the groups that are still open by
-    the group of the position as far on as the agreement reaches, which doubles it.
+    the group of the position as far on as the agreement reaches, which doubles it. Sorting goes on to the
+    end, as Kasai's rule (``common_prefixes``) holds for the full order only.
     """
     n = len(words)
     order = np.argsort(words)
@@ -82,13 +83,14 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     rank = np.empty(n + 1, np.int64)
     rank[order], rank[n] = group, -1
     width = 8
-    while width < depth:
+    while True:
         sizes = np.diff(np.append(head, n))
         open_ = np.repeat(sizes > 1, sizes)
         if not open_.any():
             break
         at, of = order[open_], group[open_]
-        key = of << 32 | (rank[np.minimum(at + width, n)] + 1)
+        # where the text ends the shorter suffix comes first; zeros after the end must not tie with zeros in it
+        key = of << 32 | np.where(at + width < n, rank[np.minimum(at + width, n)] + width + 1, n - at)
         by = np.argsort(key)
         at, key = at[by], key[by]
         order[open_] = at
@@ -141,7 +143,7 @@ class Shard:
         self.begin = np.append(0, np.cumsum([len(p) for p in pieces]))
         text = np.frombuffer(b"".join(pieces), np.uint8)
         words = words_at(text)
-        order = suffix_array(words, length)
+        order = suffix_array(words)
         group = np.cumsum(common_prefixes(words, order, length) < length)
         whole = np.ones(len(text), bool)
         for end in self.begin[1:]:

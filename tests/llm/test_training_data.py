@@ -107,6 +107,32 @@ def test_repeated_passages_equal_brute_force(docs):
         assert collections.Counter((*r[:4], bytes(r[4]) if r[4] is not None else None) for r in found) == expected
 
 
+def test_suffixes_are_sorted_to_the_end():
+    pick = random.Random(3)
+    block = bytes(pick.choices(b"ab", k=700))
+    for text in (b"", b"a", b"\0" * 30, b"ab\0\0\0", b"x" * 2000, block * 3, block + b"c" + block + b"\0" * 9, bytes(pick.choices(b"\0a", k=900))):
+        order = suffixes.suffix_array(suffixes.words_at(np.frombuffer(text, np.uint8)))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def test_long_repeats_do_not_take_other_text_with_them():
+    # made-up texts of a small alphabet in which passages longer than the searched length recur
+    pick = random.Random(4)
+    for trial in range(40):
+        shared = [bytes(pick.choices(b"abc", k=pick.randrange(20, 900))) for _ in range(3)]
+        pieces = [b"".join(pick.choice(shared) + bytes(pick.choices(b"abc", k=pick.randrange(60))) for _ in range(4)) for _ in range(5)]
+        pieces = [p for p in dict.fromkeys(pieces) if len(p) >= 100]
+        seen = collections.Counter(p[i: i + 100] for p in pieces for i in range(len(p) - 99))
+        expected, found = [[np.zeros(len(p), bool) for p in pieces] for _ in range(2)]
+        for k, p in enumerate(pieces):
+            for i in range(len(p) - 99):
+                if seen[p[i: i + 100]] > 1:
+                    expected[k][i: i + 100] = True
+        for owner, a, b in suffixes.repeats(((7, [k], p) for k, p in enumerate(pieces)), 100, shard_bytes=pick.choice([2000, 1 << 20])):
+            found[owner[0]][a:b] = True
+        assert all(np.array_equal(x, y) for x, y in zip(expected, found)), trial
+
+
 def test_suffix_arrays_of_one_anchor_are_merged():
     shared = bytes(RANDOM.choices(range(97, 123), k=420))
     pieces = [(7, [k], bytes(RANDOM.choices(range(97, 123), k=50)) + shared) for k in range(6)]
