@@ -78,11 +78,14 @@ def blocks(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarr
                     yield first, where, np.append(found, np.full(max(0, len(part) - len(found)), BUCKETS)), letter if size == most else np.zeros_like(letter)
 
 
-def sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """Rows ``(key, lang, text)`` thinned by the hash of their key to about so many per language."""
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).select(F.col("lang").alias("_lang"), (F.lit(float(rows_per_language)) / F.col("n")).alias("rate"))
+def sample(labelled: DataFrame, rows: dict[str, int], rows_per_language: int) -> DataFrame:
+    """Rows ``(key, lang, text)`` thinned by the hash of their key to about so many per language.
+
+    ``rows`` is how many each language has; with one row per language that table is small enough to broadcast.
+    """
+    rates = labelled.sparkSession.createDataFrame([(lang, rows_per_language / n) for lang, n in rows.items()], "_lang string, rate double")
     chance = F.pmod(F.xxhash64("key", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(sizes, F.col("lang") == F.col("_lang")).where(chance < F.col("rate")).select("lang", "text")
+    return labelled.join(F.broadcast(rates), F.col("lang") == F.col("_lang")).where(chance < F.col("rate")).select("lang", "text")
 
 
 def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
@@ -107,7 +110,7 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> tupl
 
     shares = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     langs = sorted(shares)
-    found = sample(labelled, rows_per_language).mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = sample(labelled, shares, rows_per_language).mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros((len(langs), BUCKETS))
     seen[np.searchsorted(langs, found["lang"].to_numpy(str)) if len(found) else [], found["bucket"].to_numpy(int)] = found["n"]
     seen += SMOOTHING
