@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventide.llm.common import table
 
 #: A coder remembers the ids of so many words; then it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 def byte_letters() -> list[str]:

@@ -219,7 +219,8 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
             order, _, low = star(key, node)
             yield pa.record_batch(_linked(node[order], low), names=["node", "other"])
 
-    shared = parsed.where("key is not null").select("key", "node").repartition("key").mapInArrow(meet, "node long, other long")
+    # stored, so that no task holds the Python workers of this step and of the next one together
+    shared = stored(parsed.where("key is not null").select("key", "node").repartition("key").mapInArrow(meet, "node long, other long"), "key-links")
     met = components(shared.union(parsed.where("other is not null").select("node", "other")))
     groups = stored(met.union(met.select("component", "component")).distinct().toDF("node", "group"), "groups")
 
@@ -241,7 +242,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     dealt = split.join(sizes.where("guests > 0"), "group").select("group", "node", "text", deal.cast("int").alias("block"), F.explode(others).alias("other"))
     side = F.when(F.col("block") == F.col("other"), 3).when(F.col("block") < F.col("other"), 1).otherwise(2)
     pairs = dealt.select("group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "node", "text", side.alias("side"))
-    visited = pairs.groupBy("group", "a", "b").applyInArrow(link, "node long, root long")
+    visited = stored(pairs.groupBy("group", "a", "b").applyInArrow(link, "node long, root long"), "pair-links")
     reach = components(linked.union(visited))
 
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "code"))

@@ -183,11 +183,14 @@ def lexicon(labelled: DataFrame, model: np.ndarray) -> tuple[np.ndarray, np.ndar
     return best["word"].to_numpy(np.int64), best["told"].to_numpy(float), share
 
 
-def evidence(rows: DataFrame, model: np.ndarray, words: np.ndarray, told: np.ndarray, share: float) -> DataFrame:
-    """Per row ``(id, text)``: the log-odds that its most telling word beginning gives."""
+def evidence(rows: DataFrame, model: np.ndarray, words: np.ndarray, told: np.ndarray, share: float, field: int | None = None) -> DataFrame:
+    """Per row ``(id, text)``: the log-odds that its most telling word beginning gives.
+
+    With ``field`` the id is a struct and holds the text in that place, so that no text is sent twice.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = text_bytes(batch.column(1))
+            data, starts = text_bytes(batch.column(1) if field is None else batch.column(0).field(field))
             out = np.full(len(batch), share / 10 + 1e-6)
             for first, last in slices(starts) if len(words) else ():
                 t, c = beginnings(data[starts[first]: starts[last]], starts[first: last + 1] - starts[first], model)
@@ -231,8 +234,8 @@ def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     words, told, share = lexicon(training.where(~aside).select("text", "toxic"), model)
     sample = evidence(training.where(aside).select("toxic", "text"), model, words, told, share).toPandas()  # at most the training rows
     a, b = calibration(sample["evidence"].to_numpy(), sample["id"].to_numpy())
-    asked = docs.select(F.struct("*").alias("row"), docs[text].cast("string").alias("text")) if whole else rows
-    return evidence(asked, model, words, told, share).select(F.col("id").alias(asked.columns[0]), (1 / (1 + F.exp(-(F.lit(a) + F.lit(b) * F.col("evidence"))))).alias("score"))
+    asked = docs.select(F.struct("*").alias("row")) if whole else rows
+    return evidence(asked, model, words, told, share, docs.columns.index(text) if whole else None).select(F.col("id").alias(asked.columns[0]), (1 / (1 + F.exp(-(F.lit(a) + F.lit(b) * F.col("evidence"))))).alias("score"))
 
 
 def held_out(doc_id: str = "doc_id"):
