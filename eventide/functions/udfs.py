@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,26 @@ def register_pandas_udf(spark: SparkSession, name: str, fn: Callable, return_typ
     udf = F.pandas_udf(fn, return_type)
     spark.udf.register(name, udf)
     return udf
+
+
+def register_table_function(spark: SparkSession, name: str, fn: Callable, returns: str) -> None:
+    """Register a user's function of one value that returns a row (a tuple) or None, as a table function for SQL.
+
+    It is called in a lateral join, once per row; Arrow carries the rows to it in batches.
+    """
+    class Rows:
+        def eval(self, value):
+            row = fn(value)
+            if row is not None:
+                yield row
+
+    spark.udtf.register(name, F.udtf(Rows, returnType=returns))
+
+
+def expand(df: DataFrame, function: str, column: str, keep_all: bool = False) -> DataFrame:
+    """Join each row to what the registered table ``function`` returns for ``column``.
+
+    Rows for which it returns nothing drop out, or stay with nulls if ``keep_all`` is set.
+    """
+    join = "LEFT JOIN" if keep_all else "JOIN"
+    return df.sparkSession.sql(f"SELECT * FROM {{rows}} AS r {join} LATERAL {function}(r.`{column}`) ON TRUE", rows=df)

@@ -9,9 +9,12 @@ handful of lines however large the campaign.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.udfs import expand, register_table_function
 from eventide.operators import ranking, windows
 from eventide.operators.scan import Scan, ordered_scan
 from eventide.plans.behavior import BEHAVIOR_CTES
@@ -400,3 +403,50 @@ SELECT act_id, count(*) AS n_lines, count(DISTINCT user_id) AS n_users,
        CAST(sum(amount) AS BIGINT) AS amount_sum, max(amount) AS max_amount
 FROM act GROUP BY act_id
 """
+
+
+# ---------------------------------------------------- lines in several forms
+
+_WHOLE = re.compile(r"-?[0-9]+", re.ASCII)
+_LABELS = ("actId:", "userId:", "amount:")
+
+
+def recovered(line: str) -> tuple | None:
+    """Read ``1,2,3`` or ``actId:1,userId:2,amount:3``: ``(form, act_id, user_id, amount)``, or None.
+
+    Spaces around the parts don't matter; values are 64-bit integers.
+    """
+    parts = [p.strip(" ") for p in line.split(",")] if line is not None else []
+    if len(parts) != 3:
+        return None
+    form = "plain"
+    if all(p.startswith(label) for p, label in zip(parts, _LABELS)):
+        form, parts = "labelled", [p[len(label):] for p, label in zip(parts, _LABELS)]
+    if not all(_WHOLE.fullmatch(p) for p in parts):
+        return None
+    values = [int(p) if len(p.lstrip("-0")) < 20 else 2 ** 64 for p in parts]
+    return (form, *values) if all(-2 ** 63 <= v < 2 ** 63 for v in values) else None
+
+
+def activity_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover campaign records from lines in several forms, keeping lines that cannot be read.
+
+    The reader is plain Python, registered as a table function and called through a lateral join.
+    """
+    register_table_function(spark, "recovered_activity", recovered, "form string, act_id bigint, user_id bigint, amount bigint")
+    return expand(_raw(spark, data_dir).select("seq", "line"), "recovered_activity", "line", keep_all=True).drop("line")
+
+
+ACTIVITY_RECOVERY_JOB_SQL = r"""
+WITH p AS (SELECT seq, string_split(line, ',') AS p FROM activity_lines),
+t AS (SELECT seq, len(p) AS n, trim(p[1]) AS a, trim(p[2]) AS u, trim(p[3]) AS m FROM p),
+l AS (SELECT *, starts_with(a, 'actId:') AND starts_with(u, 'userId:') AND starts_with(m, 'amount:') AS lab FROM t),
+v AS (SELECT seq, n, lab, CASE WHEN lab THEN a[7:] ELSE a END AS a, CASE WHEN lab THEN u[8:] ELSE u END AS u,
+             CASE WHEN lab THEN m[8:] ELSE m END AS m FROM l),
+ok AS (SELECT *, n = 3 AND regexp_full_match(a, '-?[0-9]+') AND regexp_full_match(u, '-?[0-9]+') AND regexp_full_match(m, '-?[0-9]+')
+         AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(u AS BIGINT) IS NOT NULL AND TRY_CAST(m AS BIGINT) IS NOT NULL AS ok FROM v)
+SELECT seq, CASE WHEN ok THEN CASE WHEN lab THEN 'labelled' ELSE 'plain' END END AS form,
+       CASE WHEN ok THEN TRY_CAST(a AS BIGINT) END AS act_id, CASE WHEN ok THEN TRY_CAST(u AS BIGINT) END AS user_id,
+       CASE WHEN ok THEN TRY_CAST(m AS BIGINT) END AS amount
+FROM ok
+"""

@@ -374,3 +374,27 @@ SELECT topic, topic_partition, min(o) AS first_offset, max(o) AS last_offset, co
        count(*) FILTER (t < before) AS n_backward
 FROM p GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------------- retention
+
+def user_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users first seen on a day (UTC) come back on each later day.
+
+    Rows shrink to one per user and day first; the first day then comes from a grouped minimum.
+    """
+    days = behaviors(spark, data_dir).select("user_id", F.to_date("record_time").alias("day")).distinct()
+    first = days.groupBy("user_id").agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days"))
+    seen = first.select("cohort_day", F.explode("days").alias("day"))
+    back = seen.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_no")).agg(F.count("*").alias("n_users"))
+    size = back.where("day_no = 0").select(F.col("cohort_day").alias("_day"), F.col("n_users").alias("cohort_size"))
+    return back.join(size, F.col("cohort_day") == F.col("_day")).select("cohort_day", "day_no", "n_users", "cohort_size")
+
+
+USER_RETENTION_DAILY_SQL = BEHAVIOR_ROWS_SQL + """,
+d AS (SELECT DISTINCT user_id, CAST(record_time AT TIME ZONE 'UTC' AS DATE) AS day FROM beh),
+c AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY 1)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_no, count(*) AS n_users,
+       (SELECT count(*) FROM c AS s WHERE s.cohort_day = c.cohort_day) AS cohort_size
+FROM d JOIN c USING (user_id) GROUP BY 1, 2
+"""

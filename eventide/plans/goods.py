@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import joins, ranking, windows
+from eventide.operators.frames import range_totals
 from eventide.operators.scan import Scan, ordered_scan
 from eventide.operators.sessions import gap_sessions
 from eventide.sources.feeds import read_table
@@ -246,36 +247,12 @@ FROM goods_prices WHERE price IS NOT NULL
 
 
 def goods_over_range_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per type, the mean price over events in the 10 s up to each event (peers included).
-
-    Prices are first summed per ``(type, ts)``. A running sum over each type's
-    time line, with a probe row placed just before ``ts - 10 s``, gives the sums
-    before the frame; the frame is the difference. No type is gathered in one
-    task and no pairs of events are formed.
-    """
+    """Per type, the mean price over events in the 10 s up to each event (peers included)."""
     p = _prices(spark, data_dir).where(F.col("price").isNotNull()).select(
         "gid", "type", "price", "ts")
-    per_t = p.groupBy("type", "ts").agg(F.sum("price").alias("_s"), F.count(F.lit(1)).alias("_c"))
-    pts = per_t.select("type", F.unix_micros("ts").alias("_t"), F.lit(1).alias("_kind"),
-                       "_s", "_c", F.col("ts").alias("_at"))
-    probes = per_t.select("type", (F.unix_micros("ts") - 10_000_000).alias("_t"),
-                          F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_s"),
-                          F.lit(0).cast("bigint").alias("_c"), F.col("ts").alias("_at"))
-    line = pts.unionByName(probes).withColumn("_at", F.unix_micros("_at"))
-    s = ordered_scan(line, ["type"], ["_t", "_kind"],
-                     [Scan("_cs", "sum", "_s"), Scan("_cc", "sum", "_c")])
-    # both running sums of each (type, time) in one aggregate: no self-join,
-    # so the scan runs once
-    frame = s.groupBy("type", "_at").agg(
-        F.max(F.when(F.col("_kind") == 1, F.col("_cs"))).alias("_hs"),
-        F.max(F.when(F.col("_kind") == 1, F.col("_cc"))).alias("_hc"),
-        F.max(F.when(F.col("_kind") == 0, F.col("_cs"))).alias("_ls"),
-        F.max(F.when(F.col("_kind") == 0, F.col("_cc"))).alias("_lc"))
-    frame = frame.select(
-        "type", F.timestamp_micros("_at").alias("ts"),
-        ((F.col("_hs") - F.col("_ls")) / (F.col("_hc") - F.col("_lc"))).alias("avg_price"))
+    frame = range_totals(p, "type", "ts", "price", 10_000_000)
     return (p.join(frame, [p["type"].eqNullSafe(frame["type"]), p["ts"] == frame["ts"]])
-            .select(p["gid"], p["type"], p["price"], p["ts"], frame["avg_price"]))
+            .select(p["gid"], p["type"], p["price"], p["ts"], (frame["total"] / frame["n"]).alias("avg_price")))
 
 
 GOODS_OVER_RANGE_AVG_SQL = """
@@ -526,3 +503,34 @@ SELECT CAST(p.ts AS DATE) AS day, n.tname AS category, CAST(sum(p.price) AS BIGI
 FROM goods_prices p ASOF LEFT JOIN n ON p.type = n.type AND p.ts >= n.ts
 GROUP BY 1, 2
 """
+
+
+# --------------------------------------------------------------- catalog
+
+def goods_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current catalog: latest price, category name and description of every goods code.
+
+    Of rows of the same latest time the highest price (then type), name or description counts.
+    Latest rows come from maxima, which combine before the shuffle, so repeated codes cost little.
+    """
+    from eventide.session import work_dir
+    out = work_dir(spark, "catalog") + "/goods"
+    prices = _prices(spark, data_dir).groupBy("gid").agg(
+        F.max(F.when(F.col("price").isNotNull(), F.struct("ts", "price", "type"))).alias("p"))
+    infos = _infos(spark, data_dir).groupBy("gid").agg(F.max(F.when(F.col("info").isNotNull(), F.struct("ts", "info"))).alias("i"))
+    names = _types(spark, data_dir).groupBy(F.col("type").alias("_type")).agg(F.max(F.struct("ts", "tname")).alias("t"))
+    (prices.join(infos, "gid", "full").join(names, F.col("p.type") == F.col("_type"), "left")
+     .select("gid", "p.type", F.col("t.tname").alias("category"), "p.price", F.col("p.ts").alias("priced_at"), "i.info")
+     .write.parquet(out))
+    return spark.read.parquet(out)
+
+
+GOODS_CATALOG_JOB_SQL = """
+WITH p AS (SELECT gid, price, type, ts, row_number() OVER (PARTITION BY gid ORDER BY ts DESC, price DESC, type DESC NULLS LAST) AS k
+           FROM goods_prices WHERE price IS NOT NULL),
+i AS (SELECT gid, info, row_number() OVER (PARTITION BY gid ORDER BY ts DESC, info DESC) AS k FROM goods_info WHERE info IS NOT NULL),
+t AS (SELECT type, tname, row_number() OVER (PARTITION BY type ORDER BY ts DESC, tname DESC NULLS LAST) AS k FROM goods_types),
+g AS (SELECT gid FROM goods_prices UNION SELECT gid FROM goods_info)
+SELECT g.gid, p.type, t.tname AS category, p.price, make_timestamp(epoch_us(p.ts)) AS priced_at, i.info
+FROM g LEFT JOIN p ON g.gid = p.gid AND p.k = 1 LEFT JOIN i ON g.gid = i.gid AND i.k = 1 LEFT JOIN t ON p.type = t.type AND t.k = 1
+"""

@@ -119,35 +119,38 @@ SELECT empno, ename, job, mgr, hiredate, sal, comm, deptno FROM staff
 """
 
 
-def salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total salary and head count per department over the distinct employee lines.
+def staff_pay(lines: DataFrame) -> DataFrame:
+    """``deptno, sal`` of every distinct employee line.
 
     A line counts when ``empno`` is an integer, ``sal`` a JSON number or null and
     ``deptno`` an integer, null or absent; other fields are not checked.
     """
-    lines = read_table(spark, data_dir, "staff_json").select("line").distinct()
-    d = lines.select(F.try_parse_json(F.col("line")).alias("_v")).select(
+    d = lines.select("line").distinct().select(F.try_parse_json(F.col("line")).alias("_v")).select(
         "_v", F.schema_of_variant(F.col("_v")).alias("_t"),
         *[_json_type(F.col("_v"), f).alias(f"_t_{f}") for f in ("empno", "sal", "deptno")])
     ok = (F.col("_t").startswith("OBJECT") & (F.col("_t_empno") == "BIGINT")
           & _fits(F.col("_t_sal"), "number") & _fits(F.col("_t_deptno"), "integer"))
-    rows = d.where(ok).select(
+    return d.where(ok).select(
         F.try_variant_get(F.col("_v"), "$.deptno", "bigint").alias("deptno"),
         F.try_variant_get(F.col("_v"), "$.sal", "decimal(20,2)").alias("sal"))
-    return rows.groupBy("deptno").agg(F.sum("sal").cast("decimal(20,2)").alias("total_sal"),
-                                      F.count(F.lit(1)).alias("n_staff"))
-
-
-SALARY_BY_DEPARTMENT_SQL = """
-WITH d AS (SELECT DISTINCT line FROM staff_json),
-j AS (SELECT line FROM d WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
-t AS (SELECT line, json_type(line, '$.empno') AS te, json_type(line, '$.sal') AS ts,
-             json_type(line, '$.deptno') AS td FROM j),
-v AS (SELECT CAST(json_extract_string(line, '$.deptno') AS BIGINT) AS deptno,
-             CAST(json_extract_string(line, '$.sal') AS DECIMAL(20,2)) AS sal
-      FROM t WHERE te IN ('BIGINT', 'UBIGINT')
-        AND coalesce(ts, 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
-        AND coalesce(td, 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL'))
+
+
+STAFF_PAY_SQL = """
+SELECT CAST(json_extract_string(line, '$.deptno') AS BIGINT) AS deptno, CAST(json_extract_string(line, '$.sal') AS DECIMAL(20,2)) AS sal
+FROM (SELECT DISTINCT line FROM staff_json WHERE json_valid(line))
+WHERE json_type(line) = 'OBJECT' AND json_type(line, '$.empno') IN ('BIGINT', 'UBIGINT')
+  AND coalesce(json_type(line, '$.sal'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+  AND coalesce(json_type(line, '$.deptno'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+"""
+
+
+def salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total salary and head count per department over the distinct employee lines."""
+    return staff_pay(read_table(spark, data_dir, "staff_json")).groupBy("deptno").agg(
+        F.sum("sal").cast("decimal(20,2)").alias("total_sal"), F.count(F.lit(1)).alias("n_staff"))
+
+
+SALARY_BY_DEPARTMENT_SQL = "WITH v AS (" + STAFF_PAY_SQL + """)
 SELECT deptno, CAST(sum(sal) AS DECIMAL(20,2)) AS total_sal, count(*) AS n_staff
 FROM v GROUP BY 1
 """

@@ -69,36 +69,6 @@ def _run(query, timeout_s: float | None) -> None:
         log.warning("%s: %d rows were older than the watermark and left out", query.name or query.id, late)
 
 
-# ------------------------------------------------------------ word count
-
-def word_count_stream(raw: DataFrame) -> DataFrame:
-    """Running word counts of the valid chat rows of a topic stream."""
-    f = chat_fields(F.col("value"))
-    rows = once_per_record(raw.where(f["error"].isNull()).select(
-        "topic_partition", "record_offset", "record_time", f["message"].alias("message")))
-    return (rows.select(F.explode(text.words(F.col("message"))).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-
-
-def run_word_count(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                   timeout_s: float | None = None) -> None:
-    """Process everything that has landed in ``source_dir`` and stop.
-
-    Updated totals of each micro-batch are appended under ``out_dir``; starting
-    again with the same checkpoint continues where the last run stopped.
-    """
-    counts = word_count_stream(read_folder(spark, source_dir, TOPIC_SCHEMA))
-    q = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
-
-def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current totals: each word's count from the latest batch that updated it."""
-    u = spark.read.parquet(out_dir)
-    return u.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
-
-
 # --------------------------------------------------------- distinct users
 
 def run_behavior_uv(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,

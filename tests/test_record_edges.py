@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventide.functions import text
 from eventide.plans import catalog, chat
 from eventide.sources import feeds, jdbc
-from eventide.streaming import jobs
+from eventide.streaming import jobs, topics
 
 
 def test_behavior_records_have_exactly_two_fields(spark):
@@ -46,10 +46,10 @@ def test_word_count_keeps_records_of_a_lagging_partition(spark, tmp_path):
                   + " AS t(topic_partition, record_offset, record_time, msg_key, value)").coalesce(1).write.mode("append").parquet(source)
 
     land([(0, 1, "03:00:00", "early")])
-    jobs.run_word_count(spark, source, checkpoint, out)
+    topics.run_word_count(spark, source, checkpoint, out)
     land([(1, 1, "00:00:00", "lagging"), (0, 2, "04:00:00", "late"), (0, 1, "03:00:00", "early")])
-    jobs.run_word_count(spark, source, checkpoint, out)
-    assert {r.word: r.n for r in jobs.read_word_counts(spark, out).collect()} == {"early": 1, "lagging": 1, "late": 1}
+    topics.run_word_count(spark, source, checkpoint, out)
+    assert {r.word: r.n for r in topics.read_word_counts(spark, out).collect()} == {"early": 1, "lagging": 1, "late": 1}
 
 
 def test_lines_and_ciphertext_keep_line_breaks(spark, tmp_path):
