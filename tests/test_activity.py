@@ -9,6 +9,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 CASES = [
+    (activity.activity_recovery_job, activity.ACTIVITY_RECOVERY_JOB_SQL),
     (activity.activity_running_sum, activity.ACTIVITY_RUNNING_SUM_SQL),
     (activity.activity_running_max, activity.ACTIVITY_RUNNING_MAX_SQL),
     (activity.activity_running_max_by, activity.ACTIVITY_RUNNING_MAX_BY_SQL),

@@ -9,6 +9,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 CASES = [
+    (behavior.user_retention_daily, behavior.USER_RETENTION_DAILY_SQL),
     (behavior.topic_delivery_audit, behavior.TOPIC_DELIVERY_AUDIT_SQL),
     (behavior.pv_uv_daily, behavior.PV_UV_DAILY_SQL),
     (behavior.cart_to_buy_daily, behavior.CART_TO_BUY_DAILY_SQL),

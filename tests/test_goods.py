@@ -9,6 +9,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 CASES = [
+    (goods.goods_catalog_job, goods.GOODS_CATALOG_JOB_SQL),
     (goods.top_types_per_window, goods.TOP_TYPES_PER_WINDOW_SQL),
     (goods.top_category_names_per_window, goods.TOP_CATEGORY_NAMES_PER_WINDOW_SQL),
     (goods.window_top3_rows, goods.WINDOW_TOP3_ROWS_SQL),
