@@ -93,12 +93,32 @@ def process_rows(df: DataFrame, fn: Callable, schema: str, setup: Callable | Non
 def process_keyed(df: DataFrame, keys: Sequence[str], fn: Callable, schema: str) -> DataFrame:
     """Run a callback that reads its current key over each key's rows.
 
-    ``fn(key_tuple, pandas_frame)`` returns a pandas frame. Each group is
+    ``fn(key_tuple, pandas_frame)`` returns a pandas frame. Rows arrive sorted by key in Arrow
+    batches of many keys; only a key that goes on in the next batch is held back. Each group is
     handed over whole, so callers should pre-aggregate hot keys first.
     """
-    keys = list(keys)
+    import pandas as pd
 
-    def run(key, pdf):
-        return fn(key, pdf)
+    keys = list(keys)
 
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    def run(batches: Iterable[pd.DataFrame]):
+        held: list[pd.DataFrame] = []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            groups = [g for _, g in pdf.groupby(keys, sort=False, dropna=False)]
+            if held and not _key(held[0]) == _key(groups[0]):
+                yield fn(_key(held[0]), pd.concat(held, ignore_index=True))
+                held = []
+            groups[0] = pd.concat([*held, groups[0]], ignore_index=True) if held else groups[0]
+            done = [fn(_key(g), g.reset_index(drop=True)) for g in groups[:-1]]
+            if done:
+                yield pd.concat(done, ignore_index=True)
+            held = [groups[-1]]
+        if held:
+            yield fn(_key(held[0]), pd.concat(held, ignore_index=True))
+
+    def _key(group: pd.DataFrame) -> tuple:
+        return tuple(None if pd.isna(v) else v for v in group[keys].iloc[0])
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)

@@ -293,12 +293,14 @@ def iterate_countdown(spark: SparkSession, data_dir: str, step: int = 10,
     """Subtract ``step`` until the value is ``limit`` or less (at least once).
 
     The feedback loop has a closed form: the number of steps is
-    ``max(1, ceil((amount - limit) / step))``, so no row ever loops.
+    ``max(1, ceil((amount - limit) / step))``, so no row ever loops. A remainder
+    below the smallest 32-bit integer is null.
     """
     a = activities(spark, data_dir)
-    steps = F.greatest(F.lit(1), F.ceil((F.col("amount") - limit) / F.lit(step)).cast("int"))
+    amount = F.col("amount").cast("bigint")
+    steps = F.greatest(F.lit(1).cast("bigint"), F.ceil((amount - limit) / F.lit(step)))
     return a.select("seq", "amount",
-                    (F.col("amount") - steps * step).cast("int").alias("remainder"),
+                    (amount - steps * step).try_cast("int").alias("remainder"),
                     steps.cast("int").alias("steps"))
 
 

@@ -8,13 +8,13 @@ SQL over views named after the tables, and the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import joins, ranking, windows
 from eventide.operators.frames import range_totals
 from eventide.operators.scan import Scan, ordered_scan
-from eventide.operators.sessions import gap_sessions
+from eventide.operators.sessions import assign_sessions
 from eventide.sources.feeds import read_table
 
 
@@ -385,23 +385,19 @@ FROM pw JOIN iw ON pw.gid = iw.gid AND pw.ws = iw.ws
 def goods_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and description events of the same goods inside one 5 s gap session.
 
-    The times of both inputs together form each goods' sessions; every row gets
-    its session start from an ordered scan, and the pairs are an equi-join on
-    ``(gid, session_start)``.
+    Both inputs go through one ordered scan as a single time line, which gives every row
+    its session; the pairs are an equi-join on ``(gid, session_start)``. A session with a pair
+    shows all its rows in the pairs, so its end is the latest time among them.
     """
-    p, i = _pi(spark, data_dir)
-    tl = (p.select("gid", F.col("price_ts").alias("t"))
-          .unionByName(i.select(F.col("i_gid").alias("gid"), F.col("info_ts").alias("t"))))
-    sess = gap_sessions(tl.distinct(), ["gid"], "t", 5)
-    ps = p.join(sess, (p["gid"] == sess["gid"]) & (p["price_ts"] == sess["t"])).select(
-        p["gid"], "price", "price_ts", "session_start", "session_end")
-    isess = sess.withColumnsRenamed({"gid": "s_gid", "session_start": "s_start",
-                                     "session_end": "s_end"})
-    is_ = i.join(isess, (i["i_gid"] == isess["s_gid"]) & (i["info_ts"] == isess["t"])).select(
-        "i_gid", "info", "info_ts", "s_start")
-    j = ps.join(is_, (ps["gid"] == is_["i_gid"]) & (ps["session_start"] == is_["s_start"]))
-    return j.select("gid", "price", "price_ts", "info", "info_ts", "session_start",
-                    "session_end")
+    price, info = F.struct("price"), F.struct("info")
+    p = _prices(spark, data_dir).select("gid", "ts", price.alias("p"))
+    i = _infos(spark, data_dir).select("gid", "ts", info.alias("i"))
+    rows = assign_sessions(p.unionByName(i, allowMissingColumns=True), ["gid"], "ts", 5)
+    prices = rows.where("p IS NOT NULL").select("gid", "session_start", "p.price", F.col("ts").alias("price_ts"))
+    infos = rows.where("i IS NOT NULL").select("gid", "session_start", "i.info", F.col("ts").alias("info_ts"))
+    latest = F.max(F.greatest("price_ts", "info_ts")).over(Window.partitionBy("gid", "session_start"))
+    return prices.join(infos, ["gid", "session_start"]).select(
+        "gid", "price", "price_ts", "info", "info_ts", "session_start", (latest + F.expr("INTERVAL 5 SECONDS")).alias("session_end"))
 
 
 GOODS_SESSION_JOIN_SQL = """

@@ -57,9 +57,12 @@ def parse_staff(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("_v").isNull() | ~F.col("_t").startswith("OBJECT"),
                     F.lit("not_json_object"))
     reason = reason.when(~_present(F.col("_t_empno")), F.lit("missing_empno"))
+    typed = {f: F.try_variant_get(F.col("_v"), f"$.{f}", t) for f, t, _ in STAFF_SCHEMA}
     for f, _, want in STAFF_SCHEMA:
-        reason = reason.when(~_fits(F.col(f"_t_{f}"), want), F.lit(f"bad_{f}"))
-    cols = [F.try_variant_get(F.col("_v"), f"$.{f}", t).alias(f) for f, t, _ in STAFF_SCHEMA]
+        # a value of the right kind may still be too large for the column
+        lost = _present(F.col(f"_t_{f}")) & typed[f].isNull()
+        reason = reason.when(~_fits(F.col(f"_t_{f}"), want) | lost, F.lit(f"bad_{f}"))
+    cols = [c.alias(f) for f, c in typed.items()]
     return d.select("line", *cols, reason.alias("reason"))
 
 

@@ -49,8 +49,9 @@ class CarriedTables:
         The one before the present batch is what a replay of it needs.
         """
         new = self.write(table, name, batch_id)
-        own = self.own.setdefault(name, [])
-        own.append(f"{self.folder}/{name}/batch_id={batch_id:012d}")
+        own, path = self.own.setdefault(name, []), f"{self.folder}/{name}/batch_id={batch_id:012d}"
+        if path not in own:
+            own.append(path)
         while len(own) > 2:
             fs, path = versions._fs(table.sparkSession, own.pop(0))
             fs.delete(path, True)

@@ -241,31 +241,9 @@ def read_hourly_values(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.text(out_dir).withColumn("value", text.from_one_line(F.col("value")))
 
 
-# ---------------------------------------------------- running totals stream
-
 ACTIVITY_SCHEMA = "seq BIGINT, received_at TIMESTAMP, line STRING"
 
 
-def run_activity_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                        timeout_s: float | None = None) -> None:
-    """Per activity line, the campaign's running line count and amount, as a stream.
-
-    Lines must land in ``seq`` order across micro-batches. Each campaign's
-    carry (count and sum so far) lives in the state store; results go to an
-    exactly-once Parquet file sink.
-    """
-    from eventide.operators.scan import Scan
-    from eventide.sources.feeds import activity_rows
-    from eventide.streaming.operators import ordered_scan_stream
-    lines = activity_rows(read_folder(spark, source_dir, ACTIVITY_SCHEMA))
-    totals = ordered_scan_stream(lines, ["act_id"], ["seq"],
-                                 [Scan("user_cnt", "count"), Scan("amount_cnt", "sum", "amount")])
-    q = (totals.select("seq", "act_id", "user_cnt", "amount_cnt").writeStream
-         .format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
-
 # ------------------------------------------------ exact late-data windows
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int):
@@ -403,53 +381,7 @@ def run_top_types(spark: SparkSession, source_dir: str, checkpoint_dir: str, out
     _run(q, timeout_s)
 
 
-# ----------------------------------------------------------- pattern stream
-
-def run_cart_next_buy(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      timeout_s: float | None = None) -> None:
-    """Cart events immediately followed by a buy of the same user, as a stream.
-
-    The match is found at the buy: the user's previous event (kept in keyed
-    state by the streaming ordered scan) must be a cart. Records must reach the
-    stream in arrival order across micro-batches; redelivered copies are dropped.
-    """
-    from eventide.operators.scan import Scan
-    from eventide.sources.feeds import ARRIVAL_ORDER
-    from eventide.streaming.operators import ordered_scan_stream
-    rows = behavior_rows(once_per_record(read_folder(spark, source_dir, TOPIC_SCHEMA)),
-                         dedup=False)
-    s = ordered_scan_stream(rows.select("user_id", "behavior", *ARRIVAL_ORDER), ["user_id"],
-                            list(ARRIVAL_ORDER),
-                            [Scan("_pb", "prev", "behavior"), Scan("_po", "prev", "record_offset")],
-                            dedup=True)
-    hits = s.where((F.col("behavior") == "buy") & (F.col("_pb") == "cart")).select(
-        "user_id", F.col("_po").alias("cart_offset"), F.col("record_offset").alias("buy_offset"))
-    q = (hits.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
-
-# --------------------------------------------------- over-window and sessions
-
-def run_over_rows_avg(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      timeout_s: float | None = None) -> None:
-    """Per goods type, the mean price of each event and the two before it, as a
-    stream; the two previous prices of each type live in keyed state. Events
-    must arrive in time order across micro-batches."""
-    from eventide.operators.scan import Scan
-    from eventide.streaming.operators import ordered_scan_stream
-    p = read_folder(spark, source_dir, GOODS_SCHEMA).where(F.col("price").isNotNull())
-    s = ordered_scan_stream(p.select("gid", "type", "price", "ts"), ["type"],
-                            ["ts", "gid", "price"],
-                            [Scan("_l1", "lag", "price", k=1), Scan("_l2", "lag", "price", k=2)])
-    vals = [F.col("price"), F.col("_l1"), F.col("_l2")]
-    total = sum((F.coalesce(v, F.lit(0)) for v in vals), F.lit(0))
-    cnt = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in vals), F.lit(0))
-    out = s.select("gid", "type", "price", "ts", (total / cnt).alias("avg_price"))
-    q = (out.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
+# ---------------------------------------------------------------- sessions
 
 def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
                       gap_s: int = 5, delay: str = "13 hours",
@@ -471,30 +403,7 @@ def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     _run(q, timeout_s)
 
 
-# ------------------------------------------------ progress audit and joins
-
-def run_watermark_audit(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                        delay_ms: int = 3001, timeout_s: float | None = None) -> None:
-    """Each chat row's watermark (greatest earlier event time minus the delay)
-    and whether the row is behind it, as a stream. The greatest event time so
-    far is the state; records must arrive in arrival order across batches, and
-    the whole stream is one key, so each micro-batch is scanned by one task."""
-    from eventide.operators.scan import Scan
-    from eventide.sources.feeds import ARRIVAL_ORDER
-    from eventide.streaming.operators import ordered_scan_stream
-    f = chat_fields(F.col("value"))
-    raw = read_folder(spark, source_dir, TOPIC_SCHEMA)
-    rows = once_per_record(raw.where(f["error"].isNull()).select(
-        "topic_partition", "record_offset", "record_time", f["ts"].alias("ts")))
-    s = ordered_scan_stream(rows.withColumn("_us", F.unix_micros("ts")), [], list(ARRIVAL_ORDER),
-                            [Scan("_mx", "max_excl", "_us")], dedup=True)
-    wm = F.timestamp_micros(F.col("_mx") - F.lit(int(delay_ms) * 1000))
-    out = s.select("topic_partition", "record_offset", "ts", wm.alias("wm")).withColumn(
-        "behind", F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False)))
-    q = (out.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
+# -------------------------------------------------------------------- joins
 
 def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,
                        checkpoint_dir: str, out_dir: str, timeout_s: float | None = None) -> None:
@@ -510,35 +419,6 @@ def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,
     _run(q, timeout_s)
 
 
-def run_activity_count_tumble(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                              out_dir: str, size: int = 3,
-                              timeout_s: float | None = None) -> None:
-    """Per campaign, one result for every ``size`` lines, as a stream.
-
-    Each campaign's line count and its last ``size - 1`` lines live in keyed
-    state; the line that completes a window emits it at once, and an
-    incomplete tail never emits. Lines must land in ``seq`` order.
-    """
-    from eventide.operators.scan import Scan
-    from eventide.sources.feeds import activity_rows
-    from eventide.streaming.operators import ordered_scan_stream
-    lines = activity_rows(read_folder(spark, source_dir, ACTIVITY_SCHEMA))
-    scans = [Scan("rn", "count")]
-    for k in range(1, size):
-        scans += [Scan(f"_a{k}", "lag", "amount", k=k), Scan(f"_s{k}", "lag", "seq", k=k)]
-    s = ordered_scan_stream(lines, ["act_id"], ["seq"], scans)
-    total = F.col("amount").cast("bigint")
-    for k in range(1, size):
-        total = total + F.col(f"_a{k}")
-    first = F.col(f"_s{size - 1}") if size > 1 else F.col("seq")
-    out = s.where(F.col("rn") % size == 0).select(
-        "act_id", (F.col("rn") / size).cast("bigint").alias("window_no"),
-        first.alias("first_seq"), F.col("seq").alias("last_seq"), total.alias("amount_sum"))
-    q = (out.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
-
 INFO_SCHEMA = "gid STRING, info STRING, ts TIMESTAMP"
 
 
@@ -603,48 +483,6 @@ def read_window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).groupBy(*key).agg(last).select(*key, "last.total", "last.n_rows")
 
 
-# ---------------------------------------------------------- expiring counters
-
-def _idle_counter(ttl_us: int):
-    """State update of a counter ``(latest time, count)`` that starts again after ``ttl_us``."""
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["at_us", "topic_partition", "record_offset"], ignore_index=True)
-        last, before = state.get if state.exists else (None, 0)
-        fresh = rows["at_us"].diff() >= ttl_us
-        fresh[0] = last is None or rows["at_us"][0] - last >= ttl_us
-        run = fresh.cumsum()
-        count = rows.groupby(run).cumcount() + 1 + (run == 0) * before
-        latest = int(rows["at_us"].iloc[-1])
-        state.update((latest, int(count.iloc[-1])))
-        state.setTimeoutTimestamp((latest + ttl_us) // 1000 + 1)
-        yield rows[["topic_partition", "record_offset"]].assign(user=key[0], count=count)
-
-    return update
-
-
-def run_idle_counter(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                     ttl_s: int = 10, delay: str = "1 hour", timeout_s: float | None = None) -> None:
-    """Number each user's messages, starting again ``ttl_s`` after the user's latest one.
-
-    Gaps are judged by ``record_time``, so neither a stop nor the speed of a run changes
-    a count. Idle counters leave the state once the watermark has passed them; ``delay``
-    is how far a topic partition may lag behind the others.
-    """
-    f = chat_fields(F.col("value"))
-    rows = once_per_record(read_folder(spark, source_dir, TOPIC_SCHEMA).where(f["error"].isNull())).select(
-        "topic_partition", "record_offset", "record_time", F.unix_micros("record_time").alias("at_us"), f["user"].alias("user"))
-    counts = rows.withWatermark("record_time", delay).groupBy("user").applyInPandasWithState(
-        _idle_counter(ttl_s * 1_000_000), "topic_partition int, record_offset long, user string, count long",
-        "latest long, count long", "append", GroupStateTimeout.EventTimeTimeout)
-    q = (counts.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
-
 # ------------------------------------------------- full join of two streams
 
 TYPES_SCHEMA = "type INT, tname STRING, ts TIMESTAMP"

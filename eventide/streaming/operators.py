@@ -61,126 +61,6 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
     return lw.join(rw, c, "inner")
 
 
-def ordered_scan_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
-                        scans, dedup: bool = False) -> DataFrame:
-    """The ordered scan on a stream: per key, the scan's carry is the state.
-
-    Each micro-batch's rows of a key are sorted by ``order`` and scanned with
-    the carry of everything the key saw before; the carry is then extended with
-    the batch and stored. Rows must reach the stream in ``order`` across
-    micro-batches (each batch may be unordered). Kinds that look ahead
-    (``next``, ``next_nonnull``) need future rows and are not available; with
-    no keys the whole stream is one key (one task per batch).
-    """
-    import json
-
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from eventide.operators.scan import Scan
-    from eventide.streaming import folds
-
-    keys, order, scans = list(keys), list(order), list(scans)
-    if any(s.kind in ("next", "next_nonnull", "min") for s in scans):
-        raise ValueError("look-ahead and min kinds have no streaming form")
-    gkeys = keys or ["_k0"]
-    work = stream.withColumn("_k0", F.lit(0)) if not keys else stream
-    ts_cols = [f.name for f in work.schema if isinstance(f.dataType, T.TimestampType)]
-    if ts_cols:
-        work = work.withColumns({c: F.unix_micros(F.col(c)) for c in ts_cols})
-    used = set(gkeys) | set(order)
-    for s in scans:
-        used |= set(([s.col] if s.col else []) + list(s.payload))
-    num_cols = [c for c in work.columns if c in used
-                and isinstance(work.schema[c].dataType, T.IntegralType)]
-    if num_cols:
-        work = work.withColumns({c: F.coalesce(F.col(c).cast("bigint"), F.lit(folds.LONG_MIN))
-                                 for c in num_cols})
-    sum_cols = sorted({s.col for s in scans if s.kind == "sum"})
-    if sum_cols:
-        work = work.withColumns({f"_sum_{c}": F.when(F.col(c) == folds.LONG_MIN, F.lit(0))
-                                 .otherwise(F.col(c)) for c in sum_cols})
-    scans = [Scan(s.name, s.kind, f"_sum_{s.col}", s.payload, s.k, s.gap, s.strict)
-             if s.kind == "sum" else s for s in scans]
-    schema = work.schema
-    outs = {}
-    for s in scans:
-        outs.update(folds.out_types(s, schema))
-    out_schema = T.StructType(list(schema.fields) + [T.StructField(k, t) for k, t in outs.items()])
-    names = [f.name for f in out_schema.fields]
-
-    def as_summary(carry: dict, s, i) -> dict:
-        """A carry read as the summary of everything before it."""
-        p, q = f"s{i}_", f"c{i}_"
-        if s.kind == "session":
-            return {p + "first": carry[q + "cmax"], p + "last": carry[q + "cmax"],
-                    p + "lstart": carry[q + "cstart"], p + "ntail": carry[q + "ccnt"],
-                    p + "brk": 1}
-        return {p + f[len(q):]: v for f, v in carry.items() if f.startswith(q)}
-
-    carry_fields = []
-    for i, s in enumerate(scans):
-        for f, t in folds.field_types(s, schema).items():
-            carry_fields.append((f"c{i}_{f}", isinstance(t, T.IntegralType)))
-
-    def update(key, batches, state):
-        pdfs = [b for b in batches if len(b)]
-        if not pdfs:
-            return
-        pdf = folds.sort_rows(pd.concat(pdfs, ignore_index=True), gkeys, order, dedup)
-        carry = json.loads(state.get[0]) if state.exists else None
-        n = len(pdf)
-        c = folds.Cols(pdf, gkeys)
-        for name, integral in carry_fields:
-            v = carry.get(name) if carry else None
-            if integral:
-                pdf[name] = np.full(n, folds.LONG_MIN if v is None else int(v), dtype=np.int64)
-            else:
-                pdf[name] = pd.Series([v] * n, dtype=object)
-        lhas = np.full(n, carry is not None)
-        rhas = np.zeros(n, dtype=bool)
-        out = pdf.copy()
-        batch = {}
-        for i, s in enumerate(scans):
-            for k2, v2 in folds.apply_carry(c, pdf, s, f"c{i}_", lhas, rhas).items():
-                out[k2] = v2
-            v = pdf[s.col].to_numpy() if s.col else np.zeros(n, dtype=np.int64)
-            for f, val in folds.summary(v, pdf, s).items():
-                batch[f"s{i}_{f}"] = val
-        rows = []
-        if carry is not None:
-            prior = {}
-            for i, s in enumerate(scans):
-                prior.update(as_summary(carry, s, i))
-            rows.append(prior)
-        rows += [batch, {}]
-        frame = pd.DataFrame(rows, dtype=object)
-        frame["_b"] = list(range(len(rows)))
-        for k2 in gkeys:
-            frame[k2] = [pdf[k2].iloc[0]] * len(rows)
-        new = folds.fold_rows(frame, gkeys, scans)[-1]
-        keep = {name: new.get(name) for name, _ in carry_fields}
-        state.update((json.dumps(keep, default=lambda o: o.item() if hasattr(o, "item") else o),))
-        yield out[names]
-
-    res = work.groupBy(*gkeys).applyInPandasWithState(
-        update, out_schema, T.StructType([T.StructField("carry", T.StringType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    restore = {nm: F.when(F.col(nm) != folds.LONG_MIN, F.col(nm))
-               for nm, t in outs.items() if isinstance(t, T.IntegralType)}
-    for c in num_cols:
-        back = F.when(F.col(c) != folds.LONG_MIN, F.col(c))
-        restore[c] = back if c in ts_cols or c == "_k0" else back.cast(stream.schema[c].dataType)
-    res = res.withColumns(restore)
-    if ts_cols:
-        res = res.withColumns({c: F.timestamp_micros(F.col(c)) for c in ts_cols
-                               if c in stream.columns})
-    drop = [c for c in res.columns if c.startswith("_sum_")] + ([] if keys else ["_k0"])
-    return res.drop(*drop)
-
-
 def top_groups_per_window(stream: DataFrame, group: str, value: str, time_col: str, size, delay,
                           n: int = 3) -> DataFrame:
     """Sum ``value`` per ``group`` and tumbling window, then keep the ``n`` groups

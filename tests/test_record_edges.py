@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventide.functions import text
-from eventide.plans import catalog, chat
+from eventide.operators import dataflow
+from eventide.plans import activity, catalog, chat, staff
 from eventide.sources import feeds, jdbc
 from eventide.streaming import jobs, topics
 
@@ -30,6 +31,30 @@ def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     assert sorted(map(tuple, catalog.read_csv(spark, str(tmp_path / "m"), catalog.MOVIE_SCHEMA).collect())) == rows
 
 
+def test_salaries_too_large_for_the_column_are_quarantined(spark):
+    lines = ['{"empno": 1, "sal": 12.5}', '{"empno": 2, "sal": 123456789012.0}', '{"empno": 3, "comm": 99999999999}', '{"empno": 4, "sal": null}']
+    found = staff.parse_staff(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert {r.empno: r.reason for r in found} == {1: None, 2: "bad_sal", 3: "bad_comm", 4: None}
+
+
+def test_smallest_amounts_do_not_stop_the_countdown(spark, tmp_path):
+    rows = [(1, "1,1,-2147483648"), (2, "1,1,2147483647"), (3, "1,1,51")]
+    spark.createDataFrame(rows, "seq long, line string").selectExpr("seq", "timestamp'2026-03-02' AS received_at", "line").write.parquet(str(tmp_path / "activity_lines.parquet"))
+    found = {r.seq: (r.remainder, r.steps) for r in activity.iterate_countdown(spark, str(tmp_path)).collect()}
+    assert found == {1: (None, 1), 2: (7, 214748364), 3: (1, 5)}
+
+
+def test_keyed_callbacks_get_whole_groups_across_batches(spark):
+    import pandas as pd
+    rows = spark.range(5000).selectExpr("nullif(id % 7, 3) AS k", "id AS v")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        found = dataflow.process_keyed(rows, ["k"], lambda key, g: pd.DataFrame({"k": [key[0]], "n": [len(g)], "total": [g["v"].sum()]}), "k long, n long, total long").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(str, found)) == sorted(map(str, rows.groupBy("k").agg(F.count("*").alias("n"), F.sum("v").alias("total")).collect()))
+
+
 def test_database_slices_follow_the_ids(spark):
     url = jdbc.process_local_url("slices")
     jdbc.append(spark.range(5000, 9000), url, "IDS")

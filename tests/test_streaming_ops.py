@@ -88,29 +88,21 @@ def test_stream_interval_join_matches_batch(spark, tmp_path):
     assert sorted(out.collect()) == sorted(exp.collect())
 
 
-def test_stream_scan_matches_batch_scan(spark, tmp_path):
+def test_scans_of_micro_batches_equal_one_scan(spark, tmp_path):
     from eventide.operators.scan import Scan, ordered_scan
-    # made-up activity rows, landed in seq order over several micro-batches
-    rows = [(i, [1, 1, 2, 7][i % 4], (i * 37) % 11 - 3, f"u{i % 5}") for i in range(1, 161)]
-    schema = "seq long, k int, v int, u string"
-    for c in range(4):
-        (spark.createDataFrame(rows[c * 40:(c + 1) * 40], schema).coalesce(1)
-         .write.parquet(f"{tmp_path}/in/c={c}"))
-    scans = [Scan("cnt", "count"), Scan("sm", "sum", "v"), Scan("mx", "max", "v"),
-             Scan("mxe", "max_excl", "v"), Scan("fs", "first", "u"), Scan("pv", "prev", "v"),
-             Scan("lg", "lag", "v", k=2), Scan("am", "argmax", "v", payload=("seq",)),
-             Scan("se", "session", "seq", gap=3, strict=False)]
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .parquet(f"{tmp_path}/in"))
-    q = (so.ordered_scan_stream(stream, ["k"], ["seq"], scans).writeStream
-         .format("parquet").option("path", f"{tmp_path}/out")
-         .option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start())
-    q.awaitTermination(300)
-    assert q.exception() is None
-    got = spark.read.parquet(f"{tmp_path}/out")
-    exp = ordered_scan(spark.createDataFrame(rows, schema), ["k"], ["seq"], scans)
-    cols = sorted(exp.columns)
-    assert _sorted(got.select(cols).collect()) == _sorted(exp.select(cols).collect())
+    from eventide.streaming.carried import CarriedTables
+    from eventide.streaming.ordered import scan_with_past
+    # made-up rows in seq order; key 7 starts late, key 1 has most rows, the third batch is empty and the last one is replayed
+    rows = [(i, 7 if i > 90 and i % 5 == 0 else [1, 1, 2, None][i % 4], (i * 37) % 11 - 3, 1) for i in range(1, 161)]
+    schema = "seq long, k int, v long, one long"
+    scans = [Scan("cnt", "sum", "one"), Scan("top", "max", "v"), Scan("before", "max_excl", "v"), Scan("lag2", "lag", "seq", k=2)]
+    tables = CarriedTables(str(tmp_path))
+    for batch_id, (a, b) in enumerate([(0, 3), (3, 70), (70, 70), (70, 120), (120, 160), (120, 160)]):
+        batch = spark.createDataFrame(rows[a:b], schema)
+        tables.write(scan_with_past(batch, tables, min(batch_id, 4), ["k"], ["seq"], scans, {"one": "cnt", "v": "top"}, keep=2), "results", min(batch_id, 4))
+    expected = ordered_scan(spark.createDataFrame(rows, schema), ["k"], ["seq"], scans)
+    cols = ["seq", "k", "cnt", "top", "before", "lag2"]
+    assert _sorted(tables.all(spark, "results").select(cols).collect()) == _sorted(expected.select(cols).collect())
 
 
 def test_stream_top_groups_per_window_matches_batch(spark, tmp_path):
