@@ -29,12 +29,18 @@ def text_part(text: Column) -> Column:
 
 
 def flattened(parts: Column) -> Column:
-    """Visit the parts in order: text is escaped, a medium becomes its placeholder, unknown kinds count as text."""
-    def visit(part: Column) -> Column:
-        medium = part["kind"].isin(*TOKENS_PER_UNIT)
-        return F.when(medium, F.concat(F.lit("<"), part["kind"], F.lit(">"))).otherwise(escaped(F.coalesce(part["text"], F.lit(""))))
+    """Visit the parts in order: text is escaped, a medium becomes its placeholder, unknown kinds count as text.
 
-    return F.array_join(F.transform(F.coalesce(parts, F.array().cast(PARTS)), visit), "")
+    Neighbouring texts are joined before they are escaped, as a control string may begin in one and end in the next.
+    """
+    def visit(seen: Column, part: Column) -> Column:
+        medium = F.coalesce(part["kind"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        closed = F.concat(seen["done"], escaped(seen["text"]), F.lit("<"), part["kind"], F.lit(">"))
+        return F.struct(F.when(medium, closed).otherwise(seen["done"]).alias("done"),
+                        F.when(medium, F.lit("")).otherwise(F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))).alias("text"))
+
+    return F.aggregate(F.coalesce(parts, F.array().cast(PARTS)), F.struct(F.lit("").alias("done"), F.lit("").alias("text")), visit,
+                       lambda seen: F.concat(seen["done"], escaped(seen["text"])))
 
 
 def attachments(parts: Column) -> Column:
