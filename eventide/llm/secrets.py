@@ -21,8 +21,9 @@ HEX_KEY = re.compile(r"30[0-9A-Fa-f]{22,}")
 OPENING = re.compile(r"M[A-I][A-Za-z0-9+/]{6}|b3BlbnNz")
 #: A line of base64 text after any line breaks, which may be escaped.
 LINE = re.compile(r"(?:\s|\\+[nrt])*([A-Za-z0-9+/]+)")
-SIGNED = re.compile(r"[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"""-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s:,\\"'-]*?)-----END \1-----""")
+#: These two give nothing back once taken, and a token begins where its letters do: so time grows with the length of a text only.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{4,}+\.[A-Za-z0-9_-]*+")
+ARMOURED = re.compile(r"""-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s:,\\"']|-(?!----(?:BEGIN|END)))*+)-----END \1-----""")
 #: What string literals add to an armoured block: escaped characters, line breaks among them, and quotes.
 ESCAPED = re.compile(r"""\\+u([0-9A-Fa-f]{4})|\\+([nrt])|[\\"']""")
 OPENSSH = b"openssh-key-v1\0"
