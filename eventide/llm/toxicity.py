@@ -20,8 +20,12 @@ LEXICON_SIZE = 4096
 #: How many documents of average toxicity each word beginning is taken to have been seen in beforehand.
 PRIOR_ROWS = 8.0
 THRESHOLD = 0.3
+#: Of a word its beginnings of so many bytes are looked up; a shorter word as a whole, with a space after it.
 PREFIXES = (4, 5, 6)
-LONGEST_WORD = 60
+#: What reading a sign as a letter and starting a word without a space cost, as logarithms of their odds.
+SUBSTITUTED, BROKEN = 1.0, 2.0
+#: So many readings of a disguised stretch are followed at a time.
+BEAM = 12
 #: Marks a word beginning that a text holds more than once.
 AGAIN = 1 << 60
 
@@ -62,34 +66,44 @@ def language_model(counts: np.ndarray) -> np.ndarray:
 
 
 def restored(token: str, model: np.ndarray) -> str:
-    """The likeliest reading of a disguised word in lower case.
+    """The likeliest reading of a disguised stretch of text, in lower case and with words apart.
 
-    Each character spans an edge of a lattice for every letter it may stand for, and a run of one letter
-    spans edges for one and for two of it; separators are skipped. Viterbi's algorithm keeps the best path
-    for every three last letters.
+    Each character spans edges of a lattice: one for every letter it may stand for, which costs
+    ``SUBSTITUTED``, and one for a sign that means itself and so parts two words. A run of one letter is read as one
+    or two of it. Separators are skipped, and a word may begin at any letter at the price of ``BROKEN``. Viterbi's
+    algorithm keeps the best path for every three last letters, of these the ``BEAM`` best.
     """
-    chars = [c for c in token.lower() if "a" <= c <= "z" or c in LEET]
     runs: list[list] = []
-    for c in chars:
-        if runs and runs[-1][0] == c:
-            runs[-1][1] += 1
-        else:
-            runs.append([c, 1])
-    best = {0: (0.0, "")}
+    for c in token.lower():
+        if "a" <= c <= "z" or c in LEET:
+            if runs and runs[-1][0] == c:
+                runs[-1][1] += 1
+            else:
+                runs.append([c, 1])
+    best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     for c, n in [*runs, ["", 1]]:
-        edges = [x * k for x in LEET.get(c, c) for k in ((1,) if n == 1 else (1, 2))] if c else [" "]
-        paths: dict[int, tuple[float, str]] = {}
-        for state, (score, text) in best.items():
-            for edge in edges:
-                at, total = state, score
+        edges = [(" ", 0.0)]
+        if c:
+            cost = SUBSTITUTED if c in LEET else 0.0
+            plain = [(x * k, cost) for x in LEET.get(c, c) for k in ((1,) if n == 1 else (1, 2))]
+            edges = plain + [(" " + x, cost + BROKEN) for x, cost in plain] + ([(" ", 0.0)] if c in LEET else [])
+        paths: dict[int, tuple[float, tuple | None]] = {}
+        for state, (score, before) in best.items():
+            for edge, cost in edges:
+                at, total = state, score - cost
                 for x in edge:
                     code = ord(x) - 96 if x != " " else 0
-                    total += float(model[at, code])
-                    at = at % 729 * 27 + code
+                    if code or at % 27:  # a break after a break is no event
+                        total += float(model[at, code])
+                        at = at % 729 * 27 + code
                 if at not in paths or total > paths[at][0]:
-                    paths[at] = (total, text + edge)
-        best = paths
-    return max(best.values())[1].strip()
+                    paths[at] = (total, (before, edge))
+        best = paths if len(paths) <= BEAM else dict(sorted(paths.items(), key=lambda p: -p[1][0])[:BEAM])
+    parts, path = [], max(best.values(), key=lambda p: p[0])[1]
+    while path:
+        path, edge = path
+        parts.append(edge)
+    return " ".join("".join(reversed(parts)).split())
 
 
 def disguised(data: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
@@ -106,15 +120,16 @@ def disguised(data: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
     at = np.flatnonzero(inside | tripled)
     found = set()
     if len(at):
-        cuts = np.unique(np.concatenate([[-1], np.flatnonzero(SPACE[data]), starts - 1, [n]]))
-        k = np.unique(np.searchsorted(cuts, at, side="right"))
-        found.update((int(a) + 1, int(b)) for a, b in zip(cuts[k - 1], cuts[np.minimum(k, len(cuts) - 1)]) if 4 <= b - a - 1 <= LONGEST_WORD)
+        spaces = np.flatnonzero(SPACE[data])
+        begins, ends = np.union1d(spaces + 1, starts), np.union1d(spaces, starts)
+        begin, end = begins[np.searchsorted(begins, at, side="right") - 1], ends[np.searchsorted(ends, at, side="right")]
+        found.update((a, b) for a, b in zip(begin.tolist(), end.tolist()) if b - a >= 4)
     part = letter | sign | DIGIT[low] | (low >= 128)
     lone = np.flatnonzero((letter | sign)[:n] & ~(np.append(False, part[: n - 1]) & ~gap[:n]) & ~(part[1: n + 1] & ~gap[1: n + 1]))
     if len(lone) > 3:
         ends = np.flatnonzero(np.append(np.diff(lone) != 2, True) | np.append(gap[lone[1:]] | gap[lone[1:] - 1], True))
         begins = np.append(0, ends[:-1] + 1)
-        found.update((int(lone[a]), int(lone[b]) + 1) for a, b in zip(begins, ends) if 3 <= b - a <= LONGEST_WORD and letter[lone[a: b + 1]].sum() >= 2)
+        found.update((int(lone[a]), int(lone[b]) + 1) for a, b in zip(begins, ends) if b - a >= 3 and letter[lone[a: b + 1]].sum() >= 2)
     return sorted(found)
 
 
@@ -123,7 +138,7 @@ def packed(word: bytes) -> int:
 
 
 def beginnings(data: np.ndarray, starts: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Beginnings of 4 to 6 bytes of all words, as written and as restored: (text number, packed bytes).
+    """Beginnings of 4 to 6 bytes of all words and shorter words, as written and as restored: (text number, packed bytes).
 
     Each is listed once per text, and a second time with ``AGAIN`` set if the text repeats it.
     """
@@ -136,17 +151,22 @@ def beginnings(data: np.ndarray, starts: np.ndarray, model: np.ndarray) -> tuple
     code, whole = np.zeros(len(at), np.int64), np.ones(len(at), bool)
     texts, codes = [], []
     for k in range(max(PREFIXES)):
-        whole &= word[at + k] & (~edge[at + k] if k else True)
+        inside = word[at + k] & (~edge[at + k] if k else True)
+        if 0 < k < min(PREFIXES):
+            ended = whole & ~inside
+            texts.append(text[ended])
+            codes.append(code[ended] | 32 << 8 * k)
+        whole &= inside
         code |= low[at + k].astype(np.int64) << 8 * k
         if k + 1 in PREFIXES:
             texts.append(text[whole])
             codes.append(code[whole])
     extra = []
     for a, b in disguised(data, starts):
-        written = data[a:b].tobytes()
-        reading = restored(written.decode("utf-8", "ignore"), model).encode()
+        written = data[a:b].tobytes().decode("utf-8", "ignore")
         t = int(np.searchsorted(starts, a, side="right")) - 1
-        extra += [(t, packed(reading[:k])) for k in PREFIXES if len(reading) >= k and reading[:k] != written[:k].lower()]
+        for reading in set(restored(written, model).split()) - set(written.lower().split()):
+            extra += [(t, packed(reading[:k].encode())) for k in PREFIXES if len(reading) >= k] or [(t, packed(reading.encode() + b" "))]
     if extra:
         t, c = np.array(extra, np.int64).T
         texts.append(t)

@@ -326,3 +326,17 @@ def test_secret_scan_takes_time_in_proportion_to_length():
     begun = time.monotonic()
     assert [secrets.find(t) for t in texts] == [[], [], [], []]
     assert time.monotonic() - begun < 20
+
+
+def test_disguised_insults_are_found_amid_other_words(spark):
+    # made-up texts: the insult stands for any word that only toxic texts hold
+    pick = random.Random(8)
+    plain = "such a nice day so you may all go out and see the garden with some friends near the old river".split()
+    rows = [(i, " ".join(pick.choices(plain, k=12) + (["moron"] if i % 4 == 0 else []) + pick.choices(plain, k=6))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    disguises = ["such a m o r o n", "so y o u m o r o n", "m" + "o" * 80 + "ron", "you m0r0n", "a m-o-r-o-n in the garden", "MORON"]
+    harmless = ["such a nice day", "s o m e friends", "so" + "o" * 80 + " nice", "see 0 or 1 or 10 friends", "", None]
+    rows += list(enumerate(disguises, 1000)) + list(enumerate(harmless, 2000))
+    found = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert [t for i, t in enumerate(disguises, 1000) if found[i] < toxicity.THRESHOLD] == []
+    assert [t for i, t in enumerate(harmless, 2000) if found[i] >= toxicity.THRESHOLD] == []
