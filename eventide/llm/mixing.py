@@ -8,8 +8,9 @@ from pyspark.sql.window import Window
 
 from eventide.llm.common import stored, table
 
-#: Up to so many sources the table of rates is sent to every task; beyond it the join shuffles.
-BROADCAST_SOURCES = 10_000
+#: Greatest mean that one distribution table covers. A higher rate is the sum of equal draws below it,
+#: so a source's row stays small however often its documents repeat.
+LARGEST_MEAN = 64
 
 
 def uniform(*keys: Column | str) -> Column:
@@ -23,7 +24,9 @@ def tempered_weights(docs: DataFrame, power: float = 0.5, source: str = "source"
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame, size: int | None = None, source: str = "source") -> DataFrame:
-    """Per source ``(source, rate, steps)``: the mean number of copies and its Poisson distribution function.
+    """Per source ``(source, rate, draws, steps)``: the mean number of copies, and how to draw one.
+
+    The number of copies is the sum of ``draws`` Poisson numbers, whose distribution function is ``steps``.
 
     ``weights`` has one row ``(source, weight)`` for each source that takes part; weights need not sum to
     one, and ``size`` is the expected number of rows of the mix (default: as many as there are documents).
@@ -32,15 +35,17 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, size: int | None = Non
     known = counts.join(weights.where("weight > 0"), F.col("s").eqNullSafe(F.col("source"))).select("s", "n", "weight")
     n, w = known.agg(F.sum("n"), F.sum("weight")).first()
     if not n:
-        return known.select(F.col("s").alias("source"), F.lit(0.0).alias("rate"), F.array().cast("array<double>").alias("steps"))
+        return known.select(F.col("s").alias("source"), F.lit(0.0).alias("rate"), F.lit(1).alias("draws"), F.array().cast("array<double>").alias("steps"))
     rates = known.select("s", (F.col("weight") / F.lit(w) * F.lit(float(size or n)) / F.col("n")).alias("rate"))
-    upto = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 30).cast("int")
-    terms = rates.select("s", "rate", F.explode(F.sequence(F.lit(0), upto)).alias("k"))
-    run = Window.partitionBy("s", "rate").orderBy("k")
+    rates = rates.withColumn("draws", F.ceil(F.col("rate") / LARGEST_MEAN).cast("int")).withColumn("mean", F.col("rate") / F.col("draws"))
+    upto = F.ceil(F.col("mean") + 12 * F.sqrt("mean") + 30).cast("int")
+    terms = rates.withColumn("k", F.explode(F.sequence(F.lit(0), upto)))
+    source_key = ["s", "rate", "draws"]
+    run = Window.partitionBy(*source_key).orderBy("k")
     log_factorial = F.sum(F.log(F.greatest(F.col("k"), F.lit(1)).cast("double"))).over(run)
-    chance = terms.withColumn("p", F.exp(F.col("k") * F.log("rate") - F.col("rate") - log_factorial))
-    steps = chance.withColumn("c", F.sum("p").over(run)).groupBy("s", "rate").agg(F.sort_array(F.collect_list("c")).alias("steps"))
-    return steps.select(F.col("s").alias("source"), "rate", "steps")
+    chance = terms.withColumn("p", F.exp(F.col("k") * F.log("mean") - F.col("mean") - log_factorial))
+    steps = chance.withColumn("c", F.sum("p").over(run)).groupBy(*source_key).agg(F.sort_array(F.collect_list("c")).alias("steps"))
+    return steps.select(F.col("s").alias("source"), "rate", "draws", "steps")
 
 
 def mix(docs: DataFrame, weights: DataFrame, size: int | None = None, seed: int = 0,
@@ -56,13 +61,11 @@ def mix(docs: DataFrame, weights: DataFrame, size: int | None = None, seed: int
     equal ids are told apart by text, and rows equal in both get equal counts. Empty input gives no rows.
     """
     rates = stored(repetition_rates(docs, weights, size, source), "rates")
-    rates = rates.select(F.struct("source", "steps").alias("_rate"))
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
+    rates = rates.select(F.struct("source", "draws", "steps").alias("_rate"))
     whole = docs.select(F.struct("*").alias("_doc"))
     drawn = whole.join(rates, F.col(f"_doc.`{source}`").eqNullSafe(F.col("_rate.source")))
-    at = uniform(F.col(f"_doc.`{doc_id}`"), F.col(f"_doc.`{text}`"), F.lit(seed))
-    times = F.size(F.filter("_rate.steps", lambda c: c <= F.col("_at")))
+    at = F.transform(F.sequence(F.lit(1), F.col("_rate.draws")), lambda draw: uniform(F.col(f"_doc.`{doc_id}`"), F.col(f"_doc.`{text}`"), F.lit(seed), draw))
+    times = F.aggregate("_at", F.lit(0), lambda n, x: n + F.size(F.filter("_rate.steps", lambda c: c <= x)))
     copies = (drawn.withColumn("_at", at).withColumn("_n", times).where("_n > 0")
               .select("_doc", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
               .withColumn("_key", F.xxhash64(f"_doc.`{doc_id}`", "_copy", F.lit(seed + 1), f"_doc.`{text}`")))

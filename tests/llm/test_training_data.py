@@ -181,6 +181,16 @@ def test_mix_reaches_target_shares(spark):
     assert mixing.mix(rows.limit(0), weights).count() == 0
 
 
+def test_mix_repeats_a_tiny_source_very_often(spark):
+    rows = spark.range(1_010).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"), F.when(F.col("id") < 10, "tiny").alias("source"))
+    weights = spark.createDataFrame([("tiny", 99.0), (None, 1.0)], "source string, weight double")
+    assert mixing.repetition_rates(rows, weights, 20_000).agg(F.max(F.size("steps"))).first()[0] < 300
+    copies = mixing.mix(rows, weights, 20_000).groupBy("source", "doc_id").count().where("source = 'tiny'")
+    counts = [r["count"] for r in copies.collect()]
+    assert len(counts) == 10  # each is drawn from a Poisson distribution with mean 1,980
+    assert all(abs(n - 1_980) < 6 * 1_980 ** 0.5 for n in counts) and len(set(counts)) > 1
+
+
 def test_tokens_equal_the_library(docs):
     from tokenizers import Tokenizer
 
