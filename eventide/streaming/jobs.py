@@ -40,15 +40,6 @@ def read_folder(spark: SparkSession, path: str, schema: str,
     return r.parquet(path)
 
 
-def once_per_record(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies, however late they or other records arrive.
-
-    The state keeps the id of every record seen (RocksDB holds it on disk): a time
-    limit would also drop first deliveries from partitions that lag behind it.
-    """
-    return stream.dropDuplicates(["topic_partition", "record_offset"])
-
-
 def batch_writer(path: str, fmt: str = "parquet"):
     """``foreachBatch`` function writing each batch to ``path/batch_id=<n>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -75,36 +66,33 @@ def run_behavior_uv(spark: SparkSession, source_dir: str, checkpoint_dir: str, o
                     timeout_s: float | None = None) -> None:
     """Page views and distinct users of the behavior topic.
 
-    Two queries share the source: one counts each record once, the other keeps the set of users seen so far
-    in the state store and counts users the first time they appear. Each writes
-    per-batch increments.
+    Two queries share the source: one counts each record once, going by the offset ranges
+    read so far; the other keeps the set of users seen so far in the state store and counts
+    users the first time they appear. Each writes per-batch increments.
     """
+    from eventide.streaming.carried import CarriedTables, first_copies, received, run_batches
     raw = read_folder(spark, source_dir, TOPIC_SCHEMA)
-    rows = behavior_rows(raw, dedup=False)
-    views = once_per_record(rows).agg(F.count(F.lit(1)).alias("pv"))
-    new_users = rows.select("user_id").dropDuplicates(["user_id"])
-    q1 = (views.writeStream.outputMode("update")
-          .foreachBatch(batch_writer(f"{out_dir}/pv"))
-          .option("checkpointLocation", f"{checkpoint_dir}/pv").trigger(availableNow=True).start())
+    tables = CarriedTables(out_dir)
+
+    def count_views(batch: DataFrame, batch_id: int) -> None:
+        new = behavior_rows(first_copies(batch, tables, batch_id), dedup=False)
+        tables.write(new.agg(F.count(F.lit(1)).alias("pv")), "pv", batch_id)
+        received(batch, tables, batch_id)
+
+    new_users = behavior_rows(raw, dedup=False).select("user_id").dropDuplicates(["user_id"])
     q2 = (new_users.writeStream.outputMode("append")
           .foreachBatch(lambda b, i: batch_writer(f"{out_dir}/uv")(
               b.agg(F.count(F.lit(1)).alias("uv")), i))
           .option("checkpointLocation", f"{checkpoint_dir}/uv").trigger(availableNow=True).start())
-    _run(q1, timeout_s)
+    run_batches(raw.withColumn("topic", F.lit("behavior")), count_views, f"{checkpoint_dir}/pv", timeout_s)
     _run(q2, timeout_s)
 
 
 def read_behavior_uv(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final ``pv`` (the running total of the last batch) and ``uv`` (sum of new users)."""
-    pv = spark.read.parquet(f"{out_dir}/pv").select(
-        "batch_id", F.col("pv").cast("bigint"), F.lit(None).cast("bigint").alias("uv"))
-    uv = spark.read.parquet(f"{out_dir}/uv").select(
-        "batch_id", F.lit(None).cast("bigint").alias("pv"), F.col("uv").cast("bigint"))
-    both = pv.unionByName(uv)
-    return both.agg(
-        F.coalesce(F.max_by("pv", F.when(F.col("pv").isNotNull(), F.col("batch_id"))),
-                   F.lit(0)).cast("bigint").alias("pv"),
-        F.coalesce(F.sum("uv"), F.lit(0)).cast("bigint").alias("uv"))
+    """``pv`` and ``uv`` so far: the sums of what the batches counted."""
+    pv = spark.read.parquet(f"{out_dir}/pv").select("pv", F.lit(0).cast("bigint").alias("uv"))
+    uv = spark.read.parquet(f"{out_dir}/uv").select(F.lit(0).cast("bigint").alias("pv"), "uv")
+    return pv.unionByName(uv).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("pv", "uv")])
 
 
 # -------------------------------------------------------- top-n changelog
@@ -203,33 +191,33 @@ def run_hourly_sink(spark: SparkSession, source_dir: str, checkpoint_dir: str, o
     that do not parse to a quarantine. Line breaks inside a value are escaped
     (``text.one_line``); ``read_hourly_values`` undoes that.
 
-    The file sink commits files through its metadata log, so readers of
-    ``out_dir`` see every line once; a new file part starts after
-    ``max_records_per_file`` lines and at every micro-batch.
+    Each micro-batch has its own folder ``batch_id=<n>`` above the hours, which a replay
+    overwrites; a new file part starts after ``max_records_per_file`` lines. Records read
+    before are known by their offset ranges, kept beside the checkpoint.
     """
-    raw = read_folder(spark, source_dir, TOPIC_SCHEMA)
-    f = chat_fields(F.col("value"))
-    valid = once_per_record(raw.where(f["error"].isNull()).select(
-        "topic_partition", "record_offset", "record_time", "value", f["ts"].alias("ts")))
-    lines = valid.select(text.one_line(F.col("value")).alias("value"),
-                         F.date_format("ts", "yyyy").alias("y"),
-                         F.date_format("ts", "MM").alias("m"),
-                         F.date_format("ts", "dd-HH").alias("dh"))
-    bad = raw.where(f["error"].isNotNull()).select(
-        "topic_partition", "record_offset", "record_time", "value", f["error"].alias("error"))
-    q1 = (lines.writeStream.format("text").partitionBy("y", "m", "dh")
-          .option("path", out_dir).option("checkpointLocation", f"{checkpoint_dir}/lines")
-          .option("maxRecordsPerFile", str(max_records_per_file))
-          .trigger(availableNow=True).start())
-    q2 = (bad.writeStream.format("parquet").option("path", quarantine_dir)
-          .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-          .trigger(availableNow=True).start())
-    _run(q1, timeout_s)
-    _run(q2, timeout_s)
+    from eventide.streaming.carried import CarriedTables, first_copies, received, run_batches
+    tables = CarriedTables(f"{checkpoint_dir}/records")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        f = chat_fields(F.col("value"))
+        new = first_copies(batch, tables, batch_id).select(
+            "topic_partition", "record_offset", "record_time", "value", f["ts"].alias("ts"), f["error"].alias("error")).persist()
+        try:
+            lines = new.where("error IS NULL").select(
+                text.one_line(F.col("value")).alias("value"), F.date_format("ts", "yyyy").alias("y"),
+                F.date_format("ts", "MM").alias("m"), F.date_format("ts", "dd-HH").alias("dh"))
+            (lines.write.mode("overwrite").partitionBy("y", "m", "dh").option("maxRecordsPerFile", str(max_records_per_file))
+             .text(f"{out_dir}/batch_id={batch_id:012d}"))
+            batch_writer(quarantine_dir)(new.where("error IS NOT NULL").drop("ts"), batch_id)
+        finally:
+            new.unpersist()
+        received(batch, tables, batch_id)
+
+    run_batches(read_folder(spark, source_dir, TOPIC_SCHEMA).withColumn("topic", F.lit("chat")), process, f"{checkpoint_dir}/lines", timeout_s)
 
 
 def read_hourly_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Lines per hour bucket ``yyyy/MM/dd-HH`` as committed by the file sink."""
+    """Lines per hour bucket ``yyyy/MM/dd-HH`` over all batches."""
     t = spark.read.text(out_dir)
     bucket = F.concat_ws("/", F.lpad(F.col("y").cast("string"), 4, "0"),
                          F.lpad(F.col("m").cast("string"), 2, "0"), F.col("dh").cast("string"))
@@ -278,7 +266,8 @@ def run_late_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     * ``too_late``: rows that arrived after their window closed for good;
     * ``open``: the current results of windows that can still change;
     * ``closed``: windows past their allowed lateness, appended once;
-    * ``progress``: the greatest event time so far.
+    * ``progress``: the greatest event time so far;
+    * ``ranges``: the offsets read so far, by which redelivered copies are known.
 
     Every output is written under ``batch_id=<n>`` and each batch reads only the
     outputs of earlier batches, so a replayed batch rewrites the same files.
@@ -288,14 +277,22 @@ def run_late_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     from eventide.operators.lateness import LATE, TOO_LATE, lateness
     from eventide.operators.scan import Scan, ordered_scan
     from eventide.sources.feeds import ARRIVAL_ORDER, chat_parse_status
+    from eventide.streaming.carried import CarriedTables, first_copies, received, run_batches
 
+    tables = CarriedTables(out_dir)
     order = list(ARRIVAL_ORDER)
     delay_us = int(delay_ms) * 1000
-    raw = once_per_record(read_folder(spark, source_dir, TOPIC_SCHEMA))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        status = chat_parse_status(batch)
+        status = chat_parse_status(first_copies(batch, tables, batch_id)).persist()
+        try:
+            write_windows(status, batch_id)
+        finally:
+            status.unpersist()
+        received(batch, tables, batch_id)
+
+    def write_windows(status: DataFrame, batch_id: int) -> None:
+        sp = status.sparkSession
         (status.where(F.col("error").isNotNull())
          .select("topic_partition", "record_offset", "record_time", "value", "error")
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id:012d}"))
@@ -344,9 +341,7 @@ def run_late_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str,
         (sp.createDataFrame([(top,)], "max_us bigint")
          .write.mode("overwrite").parquet(f"{out_dir}/progress/batch_id={batch_id:012d}"))
 
-    q = (raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    _run(q, timeout_s)
+    run_batches(read_folder(spark, source_dir, TOPIC_SCHEMA).withColumn("topic", F.lit("chat")), process, checkpoint_dir, timeout_s)
 
 
 def read_late_windows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -366,43 +361,6 @@ def read_late_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------- flagship stream
-
-def run_top_types(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                  size_s: int = 5, delay_s: int = 0, n: int = 3,
-                  timeout_s: float | None = None) -> None:
-    """Top ``n`` goods types by total price in each tumbling window, as a stream
-    appending each window's ranking once the watermark has passed it."""
-    from eventide.streaming.operators import top_groups_per_window
-    prices = read_folder(spark, source_dir, GOODS_SCHEMA)
-    top = top_groups_per_window(prices, "type", "price", "ts", size_s, delay_s, n)
-    q = (top.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
-
-# ---------------------------------------------------------------- sessions
-
-def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      gap_s: int = 5, delay: str = "13 hours",
-                      timeout_s: float | None = None) -> None:
-    """Per-user chat sessions closing after a ``gap_s`` gap in event time, as a
-    stream. ``delay`` must cover how far event time runs behind arrival; a
-    session is appended once the watermark passes its end."""
-    from eventide.streaming.operators import sessions
-    f = chat_fields(F.col("value"))
-    raw = read_folder(spark, source_dir, TOPIC_SCHEMA)
-    rows = (raw.where(f["error"].isNull())
-            .select("topic_partition", "record_offset", f["user"].alias("user"),
-                    f["ts"].alias("ts"))
-            .withWatermark("ts", delay)
-            .dropDuplicates(["topic_partition", "record_offset", "ts"]))
-    out = sessions(rows, ["user"], "ts", gap_s, None, [F.count(F.lit(1)).alias("n_msgs")])
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q, timeout_s)
-
-
 # -------------------------------------------------------------------- joins
 
 def run_type_join_left(spark: SparkSession, source_dir: str, types: DataFrame,

@@ -1,11 +1,13 @@
-"""Streaming jobs that measure events against those shortly before them."""
+"""Streaming jobs that measure events against those shortly before them or in the same window."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators import windows
 from eventide.operators.frames import range_totals
+from eventide.operators.ranking import top_n
 from eventide.operators.scan import Scan, ordered_scan
 from eventide.sources.feeds import activity_rows
 from eventide.streaming.carried import CarriedTables, run_batches
@@ -86,3 +88,26 @@ def run_last_lines(spark: SparkSession, source_dir: str, checkpoint_dir: str, ou
 def read_last_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All reports so far."""
     return CarriedTables(out_dir).all(spark, "reports").drop("batch_id")
+
+
+# ------------------------------------------------------- totals per window
+
+def run_top_types(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str, size_s: int = 5, timeout_s: float | None = None) -> None:
+    """Total price per goods type and tumbling window, for the ranking of ``read_top_types``.
+
+    Each micro-batch writes the totals of its own events. No window ever closes, so an
+    event counts however late it is read.
+    """
+    tables = CarriedTables(out_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prices = windows.tumble(batch.where("ts IS NOT NULL").select("type", "price", "ts"), "ts", size_s)
+        tables.write(prices.groupBy("window_start", "window_end", "type").agg(F.sum("price").alias("total")), "totals", batch_id)
+
+    run_batches(read_folder(spark, source_dir, GOODS_SCHEMA), process, checkpoint_dir, timeout_s)
+
+
+def read_top_types(spark: SparkSession, out_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` types with the highest totals in each window so far (ties: smaller type; null totals and the null type last)."""
+    totals = CarriedTables(out_dir).all(spark, "totals").groupBy("window_start", "window_end", "type").agg(F.sum("total").alias("total"))
+    return top_n(totals, ["window_start", "window_end"], [F.desc_nulls_last("total"), F.asc_nulls_last("type")], n)

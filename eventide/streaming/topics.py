@@ -98,6 +98,33 @@ def read_site_sessions(spark: SparkSession, out_dir: str, gap_s: int = 5) -> Dat
         F.timestamp_micros("first").alias("session_start"), F.timestamp_micros(F.col("last") + gap_s * 1_000_000).alias("session_end"), "n_chat", "n_behavior")
 
 
+# ----------------------------------------------------------- chat sessions
+
+def run_chat_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str, gap_s: int = 5, timeout_s: float | None = None) -> None:
+    """Per-user chat sessions, which end after ``gap_s`` without a message.
+
+    A message extends, joins or adds to the user's sessions however late it is read, so
+    none is left out and no delay has to be guessed.
+    """
+    tables, n_msgs = CarriedTables(out_dir), F.sum("n_msgs").alias("n_msgs")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        chats = chat_rows(first_copies(batch, tables, batch_id), dedup=False).where("ts IS NOT NULL")
+        spans = chats.groupBy("user", F.unix_micros("ts").alias("first")).agg(F.count("*").alias("n_msgs")).withColumn("last", F.col("first"))
+        old = tables.before(batch.sparkSession, "sessions", batch_id)
+        spans = spans if old is None else spans.unionByName(old.drop("batch_id"))
+        tables.replace(merged(spans, ["user"], gap_s * 1_000_000, [n_msgs], TIME_BITS), "sessions", batch_id)
+        received(batch, tables, batch_id)
+
+    run_batches(_topics(spark, {"chat": source_dir}), process, checkpoint_dir, timeout_s)
+
+
+def read_chat_sessions(spark: SparkSession, out_dir: str, gap_s: int = 5) -> DataFrame:
+    """The sessions so far; each ends ``gap_s`` after its last message."""
+    return CarriedTables(out_dir).latest(spark, "sessions").select(
+        "user", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros(F.col("last") + gap_s * 1_000_000).alias("session_end"), "n_msgs")
+
+
 # ------------------------------------------------------------- cart outcomes
 
 def _latest_time(rows: DataFrame) -> int | None:

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventide.operators import spans
-from eventide.streaming import archive, topics
+from eventide.streaming import archive, measures, topics
 
 
 def test_merged_spans_equal_brute_force(spark):
@@ -58,6 +58,23 @@ def test_late_records_close_gaps_and_join_sessions(spark, tmp_path):
     assert seen == [({(1, 1, 0), (3, 3, 0)}, [(0, 1), (1, 0), (1, 0)]), ({(1, 3, 1)}, [(0, 1), (3, 0)])]
 
 
+def test_late_messages_and_prices_still_count(spark, tmp_path):
+    source, prices = str(tmp_path / "chat"), str(tmp_path / "prices")
+    # made-up records; the second run brings what is a day behind, and one copy
+    chats = [[(0, 1, "00:00:00", "u:a:1772409600000"), (0, 2, "00:00:08", "u:b:1772409608000"), (0, 3, "23:00:00", "v:c:1772492400000")],
+             [(0, 4, "23:00:01", "u:late:1772409604000"), (0, 1, "00:00:00", "u:a:1772409600000")]]
+    events = [[("g", 1, 5, 0), ("g", 2, 7, 1), ("g", 1, 1, 80_000)], [("g", 1, 3, 2), ("g", None, None, 3)]]
+    for new_chats, new_events in zip(chats, events):
+        _land(spark, source, new_chats)
+        spark.createDataFrame(new_events, "gid string, type int, price int, at long").selectExpr(
+            "gid", "type", "price", "timestamp_seconds(1772409600 + at) AS ts").write.mode("append").parquet(prices)
+        topics.run_chat_sessions(spark, source, str(tmp_path / "c1"), str(tmp_path / "sessions"))
+        measures.run_top_types(spark, prices, str(tmp_path / "c2"), str(tmp_path / "totals"))
+    assert sorted((r.user, r.n_msgs) for r in topics.read_chat_sessions(spark, str(tmp_path / "sessions")).collect()) == [("u", 3), ("v", 1)]
+    ranked = measures.read_top_types(spark, str(tmp_path / "totals")).orderBy("window_start", "rn").collect()
+    assert [(r.type, r.total, r.rn) for r in ranked] == [(1, 8, 1), (2, 7, 2), (None, None, 3), (1, 1, 1)]
+
+
 def test_files_roll_by_size_age_and_idle_time():
     times = iter([0, 1, 2, 3, 9, 10, 14, 18, 22, 26])
     rows = [4, 4, 4, 1, 1, 1, 1, 1, 1, 1]
