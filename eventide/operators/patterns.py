@@ -14,10 +14,13 @@ stages is one of
 
 Instead of a per-key automaton, each relation is computed with an ordered scan
 (previous/next event, next matching event, rank among matching events). Runs
-and pairs are generated from ranks: a match ending at rank ``r`` and starting at
-rank ``i`` is found with an equi-join on ``(key, rank)``, which is unique, so
-no key is gathered in one task and no join enumerates all pairs of a key. The
-number of output rows is the number of matches.
+of limited length are generated from ranks: a match ending at rank ``r`` and
+starting at rank ``i`` is found with an equi-join on ``(key, rank)``, which is
+unique. Runs of any length and pairs at any distance can be many more than the
+events, up to the square of a key's events. There the events are packed into
+blocks; pairs of blocks are dealt to the tasks and unfolded there, so the matches
+themselves are never shuffled, stored or held in memory, and a key with many
+events is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scan import Scan, ordered_scan
 
+#: Events of a key that are packed into one row before they are paired.
+BLOCK_EVENTS = 512
+
 
 def next_event(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                cols: Sequence[str], prefix: str = "next_") -> DataFrame:
@@ -60,16 +66,23 @@ def runs(matching: DataFrame, keys: Sequence[str], rank_col: str, id_col: str,
     ``matching`` holds the matching events with their rank per key. Each event
     ends the runs that start at the ranks ``rank - n + 1``; the start event is
     found by an equi-join on ``(keys, rank)``. ``max_len=None`` means no limit:
-    an event of rank ``r`` then ends ``r - min_len + 1`` runs.
+    an event of rank ``r`` then ends ``r - min_len + 1`` runs, which are unfolded
+    from pairs of blocks.
     Returns ``keys, first_<id>, last_<id>, n``.
     """
     keys = list(keys)
     r = F.col(rank_col)
-    hi = r - min_len + 1
-    lo = F.lit(1) if max_len is None else F.greatest(F.lit(1), r - max_len + 1)
+    if max_len is None:
+        starts = matching.select(*keys, r.alias("_no"), F.col(id_col).alias("_first"))
+        ends = matching.select(*keys, r.alias("_no"), F.col(id_col).alias("_last"), r.alias("_end"),
+                               (r - min_len + 1).alias("_upto"))
+        j = _pairs_up_to(starts, ends, keys)
+        return j.select(*keys, F.col("_first").alias(f"first_{id_col}"), F.col("_last").alias(f"last_{id_col}"),
+                        (F.col("_end") - F.col("_start") + 1).cast("int").alias("n"))
+    lo = F.greatest(F.lit(1), r - max_len + 1)
     ends = matching.where(r >= min_len).select(
         *keys, r.alias("_end"), F.col(id_col).alias("_last"),
-                           F.explode(F.sequence(lo, hi)).alias("_start"))
+                           F.explode(F.sequence(lo, r - min_len + 1)).alias("_start"))
     ends = ends.where(F.col("_start") <= F.col("_end") - min_len + 1)
     starts = matching.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
                              r.alias("_srank"), F.col(id_col).alias("_first"))
@@ -80,6 +93,26 @@ def runs(matching: DataFrame, keys: Sequence[str], rank_col: str, id_col: str,
                     (F.col("_end") - F.col("_start") + 1).cast("int").alias("n"))
 
 
+def _pairs_up_to(starts: DataFrame, ends: DataFrame, keys: list[str]) -> DataFrame:
+    """Every start with every end of the same key whose ``_upto`` is not below the start's number.
+
+    Both sides are numbered per key by ``_no``. Returns the keys, the start's number as
+    ``_start`` and the other columns of both sides.
+    """
+    def packed(rows: DataFrame, out: str, bound: Column) -> DataFrame:
+        event = F.struct(*[c for c in rows.columns if c not in keys])
+        return (rows.groupBy(*keys, F.floor(F.col("_no") / BLOCK_EVENTS).alias("_block"))
+                .agg(F.collect_list(event).alias(out), bound).drop("_block"))
+
+    starts = packed(starts, "_starts", F.min("_no").alias("_from"))
+    ends = packed(ends, "_ends", F.max("_upto").alias("_to"))
+    n = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # the number is given, as Spark would merge partitions by the size of the blocks, not of the pairs
+    blocks = starts.join(ends, keys).where("_from <= _to").repartition(n)
+    return (blocks.select(*keys, "_starts", F.inline("_ends")).drop("_no")
+            .select("*", F.inline("_starts")).drop("_starts").withColumnRenamed("_no", "_start").where("_start <= _upto"))
+
+
 def pairs_followed_by_any(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                           first: Column, then: Column, id_col: str) -> DataFrame:
     """Every pair (an event meeting ``first``, a later event meeting ``then``).

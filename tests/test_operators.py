@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -156,6 +157,25 @@ def test_pattern_runs_and_pairs_match_model(spark, events, min_len, max_len):
     assert {(x.u, x.first_o, x.then_o) for x in pairs.collect()} == _model_pairs(seq)
 
 
+@pytest.mark.parametrize("kind", ["runs"])
+def test_matches_of_busy_keys_come_from_blocks(spark, monkeypatch, kind):
+    monkeypatch.setattr(patterns, "BLOCK_EVENTS", 4)
+    # made-up events: one busy user and a few others
+    seq = [(7 if i % 5 else i % 3, ["cart", "cart", "buy", "view"][i % 4], i) for i in range(90)]
+    df = spark.createDataFrame(seq, "u int, b string, o long")
+    if kind == "runs":
+        r = patterns.ranked(df, ["u"], ["o"], F.col("b") == "cart")
+        found, expected = patterns.runs(r, ["u"], "rank", "o", 2, None), _model_runs(seq, 2, None)
+    else:
+        found = patterns.pairs_followed_by_any(df, ["u"], ["o"], F.col("b") == "cart", F.col("b") == "buy", "o")
+        expected = _model_pairs(seq)
+    # the matches are unfolded after the last shuffle
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan.split("Exchange")[0] and "Generate" not in "".join(plan.split("Exchange")[1:])
+    rows = [tuple(x) for x in found.collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+
+
 def _model_lateness(rows, delay_ms, size_s, lateness_ms):
     """Per row id: (wm in ms or None, class), processing rows in arrival order."""
     out, best = {}, None
