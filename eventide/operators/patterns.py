@@ -118,19 +118,13 @@ def pairs_followed_by_any(df: DataFrame, keys: Sequence[str], order: Sequence[st
     """Every pair (an event meeting ``first``, a later event meeting ``then``).
 
     Each ``then`` event knows how many ``first`` events came before it (a
-    running count), explodes that many ranks and finds them with an equi-join
-    on ``(keys, rank)``. Returns ``keys, first_<id>, then_<id>``.
+    running count) and is paired with those numbers. Returns ``keys, first_<id>, then_<id>``.
     """
     keys = list(keys)
-    d = df.withColumns({"_is_a": F.when(first, 1).otherwise(0), "_is_b": then})
-    s = ordered_scan(d, keys, order, [Scan("_a_before", "sum", "_is_a")])
-    a = s.where(F.col("_is_a") == 1).select(*[F.col(k).alias(f"_a_{k}") for k in keys],
-                                            F.col("_a_before").alias("_arank"),
-                                            F.col(id_col).alias("_aid"))
-    b = (s.where(F.col("_is_b") & (F.col("_a_before") - F.col("_is_a") > 0))
-         .select(*keys, F.col(id_col).alias("_bid"),
-                 F.explode(F.sequence(F.lit(1), F.col("_a_before") - F.col("_is_a")))
-                 .alias("_arank")))
-    cond = [b[k] == a[f"_a_{k}"] for k in keys] + [b["_arank"] == a["_arank"]]
-    return b.join(a, cond).select(*[b[k] for k in keys], F.col("_aid").alias(f"first_{id_col}"),
-                                  F.col("_bid").alias(f"then_{id_col}"))
+    d = df.withColumns({"_is_a": F.when(first, 1).otherwise(0), "_is_b": F.when(then, 1).otherwise(0)})
+    s = ordered_scan(d, keys, order, [Scan("_a_upto", "sum", "_is_a"), Scan("_b_upto", "sum", "_is_b")])
+    a = s.where("_is_a = 1").select(*keys, F.col("_a_upto").alias("_no"), F.col(id_col).alias("_aid"))
+    b = s.where("_is_b = 1").select(*keys, F.col("_b_upto").alias("_no"), F.col(id_col).alias("_bid"),
+                                    (F.col("_a_upto") - F.col("_is_a")).alias("_upto"))
+    return _pairs_up_to(a, b, keys).select(*keys, F.col("_aid").alias(f"first_{id_col}"),
+                                           F.col("_bid").alias(f"then_{id_col}"))

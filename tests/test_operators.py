@@ -157,7 +157,7 @@ def test_pattern_runs_and_pairs_match_model(spark, events, min_len, max_len):
     assert {(x.u, x.first_o, x.then_o) for x in pairs.collect()} == _model_pairs(seq)
 
 
-@pytest.mark.parametrize("kind", ["runs"])
+@pytest.mark.parametrize("kind", ["runs", "pairs"])
 def test_matches_of_busy_keys_come_from_blocks(spark, monkeypatch, kind):
     monkeypatch.setattr(patterns, "BLOCK_EVENTS", 4)
     # made-up events: one busy user and a few others
