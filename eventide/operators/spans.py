@@ -7,7 +7,7 @@ as many rows as there are gaps, however many records there were.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +32,13 @@ def merged(spans: DataFrame, keys: Sequence[str], reach: int, aggs: Sequence[Col
     return spans
 
 
-def outside(rows: DataFrame, at: str, spans: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+def outside(rows: DataFrame, at: str, spans: DataFrame, keys: Sequence[str], bits: int,
+            store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The rows whose position ``at`` lies in no span of their key.
 
     Spans are cut at multiples of ``2 ** bits`` where there are rows, so the join is one on
-    equal keys and stretches.
+    equal keys and stretches. ``store`` may write the cut spans and read them back: then Spark
+    knows their size when it plans that join and need not shuffle the rows to meet a few spans.
     """
     rows = rows.withColumn("_stretch", F.shiftright(at, bits))
     width = 1 << bits
@@ -45,4 +47,5 @@ def outside(rows: DataFrame, at: str, spans: DataFrame, keys: Sequence[str], bit
     met = rows.select(*keys, "_stretch").distinct().join(
         known, [*same, F.col("_first") < (F.col("_stretch") + 1) * width, F.col("_last") >= F.col("_stretch") * width]).select(
         *[f"_{k}" for k in keys], F.col("_stretch").alias("_in"), "_first", "_last")
+    met = store(met) if store else met
     return rows.join(met, [*same, F.col("_stretch") == F.col("_in"), F.col(at).between(F.col("_first"), F.col("_last"))], "left_anti").drop("_stretch")

@@ -100,6 +100,12 @@ def chat_rows(raw: DataFrame, dedup: bool = True) -> DataFrame:
                     event_time(F.substring_index(v, ":", -1)).alias("ts")))
 
 
+def chat_rejects(raw: DataFrame) -> DataFrame:
+    """Records that are no chat rows, each once, with their position and the first rule they break."""
+    bad = raw.where(~F.col("value").rlike(_CHAT_ROW))
+    return chat_parse_status(bad).select("topic_partition", "record_offset", "record_time", "value", "error")
+
+
 # ----------------------------------------------------------- behavior topic
 
 _END = "\u0002"

@@ -90,6 +90,12 @@ def received(batch: DataFrame, tables: CarriedTables, batch_id: int) -> DataFram
 
 def first_copies(batch: DataFrame, tables: CarriedTables, batch_id: int) -> DataFrame:
     """The records of a batch that no earlier batch has read, one copy of each."""
-    once = batch.dropDuplicates([*RECORD, "record_offset"])
+    return unread(batch.dropDuplicates([*RECORD, "record_offset"]), tables, batch_id)
+
+
+def unread(batch: DataFrame, tables: CarriedTables, batch_id: int) -> DataFrame:
+    """The records of a batch that no earlier batch has read, with their copies."""
     old = tables.before(batch.sparkSession, "ranges", batch_id)
-    return once if old is None else outside(once, "record_offset", old, RECORD, OFFSET_BITS)
+    if old is None:
+        return batch
+    return outside(batch, "record_offset", old, RECORD, OFFSET_BITS, lambda met: tables.replace(met, "ranges_met", batch_id))

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventide.operators import spans
-from eventide.streaming import archive, measures, topics
+from eventide.streaming import archive, carried, jobs, measures, topics
 
 
 def test_merged_spans_equal_brute_force(spark):
@@ -43,6 +43,33 @@ def _land(spark, folder, rows):
               + " AS t(topic_partition, record_offset, record_time, msg_key, value)").coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_new_records_are_not_shuffled_to_find_those_read_before(spark, tmp_path):
+    tables = carried.CarriedTables(str(tmp_path))
+    read = spark.range(1000).select(F.lit("chat").alias("topic"), F.lit(0).alias("topic_partition"), F.col("id").alias("record_offset"))
+    carried.received(read, tables, 0)
+    batch = tables.write(read.unionByName(read.withColumn("record_offset", F.col("record_offset") + 900)), "landed", 1)
+    new = carried.unread(batch, tables, 1)
+    assert sorted(r.record_offset for r in new.collect()) == list(range(1000, 1900))
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_windows_take_each_redelivered_record_once(spark, tmp_path):
+    # made-up chat records; the second landing brings some of the first again
+    start = 1_700_000_000_000
+    first = [(0, k, start + k * 1000, f"ann:hi {k}:{start + k * 1000}") for k in range(20)] + [(1, 0, start + 500, "no chat row"), (1, 1, start + 600, "bob:hm:")]
+    second = [(0, k, start + k * 1000, f"ann:hi {k}:{start + k * 1000}") for k in range(20, 30)] + [(1, 2, start + 29_500, f"ann:late:{start}")]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for name, rows in (("chunk=0", first + first[-5:]), ("chunk=1", first[10:] + second + second)):
+        landed = spark.createDataFrame(rows, "topic_partition int, record_offset long, at long, value string")
+        landed.select("topic_partition", "record_offset", F.timestamp_millis("at").alias("record_time"), F.lit(None).cast("string").alias("msg_key"), "value").write.parquet(f"{source}/{name}")
+        jobs.run_late_windows(spark, source, str(tmp_path / "checkpoint"), out)
+    found = jobs.read_late_windows(spark, out).orderBy("window_start").collect()
+    assert [(r.user, r.n_rows, r.n_late, r.last_message) for r in found] == [("ann", 10, 0, "hi 9"), ("ann", 10, 0, "hi 19"), ("ann", 10, 0, "hi 29")]
+    rejects = spark.read.parquet(f"{out}/quarantine").orderBy("record_offset").collect()
+    assert [(r.topic_partition, r.record_offset, r.error) for r in rejects] == [(1, 0, "field_count"), (1, 1, "bad_millis")]
+    assert [r.message for r in spark.read.parquet(f"{out}/too_late").collect()] == ["late"]
+
+
 def test_late_records_close_gaps_and_join_sessions(spark, tmp_path):
     chat, behavior = str(tmp_path / "chat"), str(tmp_path / "behavior")
     runs = [([(0, 1, "00:00:00", "u:x:1772409600000"), (0, 3, "00:00:08", "u:x:1772409608000")], [(0, 7, "00:01:00", "1,view")]),
