@@ -107,6 +107,16 @@ def test_repeated_passages_equal_brute_force(docs):
         assert collections.Counter((*r[:4], bytes(r[4]) if r[4] is not None else None) for r in found) == expected
 
 
+def test_words_said_over_and_over_give_few_runs(spark):
+    # made-up texts that repeat a few words, alone, amid others, shared or with a change on the way
+    again = "so it goes. " * 400
+    texts = [again, words(30) + again + words(90), again[:2000] + "but " + again[5:1500], "a" * 3000, "ab" * 250 + words(80), words(20) + "never twice " * 40, "é" * 450, "x" * 401, "y" * 400]
+    for t in texts:
+        data = np.frombuffer(t.encode(), np.uint8)
+        assert len(suffixes.anchors(data, np.array([0, len(data)]), 400)[0]) < 25
+    test_repeated_passages_equal_brute_force(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS))
+
+
 def test_suffixes_are_sorted_to_the_end():
     pick = random.Random(3)
     block = bytes(pick.choices(b"ab", k=700))
