@@ -117,6 +117,36 @@ def test_words_said_over_and_over_give_few_runs(spark):
     test_repeated_passages_equal_brute_force(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS))
 
 
+def test_passage_of_very_many_texts_never_meets_in_one_task(spark, monkeypatch):
+    # made-up texts that all share one passage, amid words of their own; some share more than the passage
+    passage, search = words(75), suffixes.repeats
+    texts = [f"{words(1 + i % 4)} {'and so' * (i % 3)} {passage} {words(1 + i % 5)}" for i in range(1100)]
+
+    def bounded(groups, *sizes):
+        def counted():
+            met = collections.Counter()
+            for anchor, owner, piece in groups:
+                met[anchor] += 1
+                if met[anchor] > 1000:
+                    raise MemoryError("a task got too many pieces of one anchor")
+                yield anchor, owner, piece
+
+        return search(counted(), *sizes)
+
+    monkeypatch.setattr(suffixes, "repeats", bounded)
+    test_repeated_passages_equal_brute_force(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS))
+
+
+@pytest.mark.parametrize("shard_bytes", [300, 5000, 1 << 20])
+def test_spread_anchors_give_the_same_remains(docs, spark, shard_bytes):
+    # made-up texts that repeat a few words, alone or amid others, besides the shared passages and copies
+    again = "so it goes. " * 200
+    more = [again, words(30) + again + words(90), again[:1500] + "but " + again[5:900], "a" * 1500, words(20) + "never twice " * 40 + words(9)]
+    rows = docs.union(spark.createDataFrame([(100 + i, t, None, None) for i, t in enumerate(more)], DOCS))
+    together, spread = (sorted(suffixes.without_repeats(rows, shard_bytes=shard_bytes, anchor_pieces=n).collect(), key=repr) for n in (10**6, 0))
+    assert together == spread
+
+
 def test_suffixes_are_sorted_to_the_end():
     pick = random.Random(3)
     block = bytes(pick.choices(b"ab", k=700))
