@@ -134,7 +134,11 @@ def test_passage_of_very_many_texts_never_meets_in_one_task(spark, monkeypatch):
         return search(counted(), *sizes)
 
     monkeypatch.setattr(suffixes, "repeats", bounded)
-    test_repeated_passages_equal_brute_force(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS))
+    seen = collections.Counter(t[p: p + 400] for t in texts for p in range(len(t) - 399))
+    gone = [{q for p in range(len(t) - 399) if seen[t[p: p + 400]] > 1 for q in range(p, p + 400)} for t in texts]
+    found = suffixes.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    kept = {r.doc_id: (r.n_removed, bytes(r.kept or b"").decode()) for r in found}
+    assert kept == {i: (len(g), "".join(c for q, c in enumerate(t) if q not in g)) for i, (t, g) in enumerate(zip(texts, gone))}
 
 
 @pytest.mark.parametrize("shard_bytes", [300, 5000, 1 << 20])
